@@ -79,3 +79,8 @@ def get(v: Column, field: str, kind: str) -> Column:
 def present(v: Column, field: str) -> Column:
     """True when the field exists in the object, even as JSON null."""
     return type_of(v, field).isNotNull()
+
+
+def is_void(v: Column, field: str) -> Column:
+    """True when the field is present as JSON null."""
+    return F.coalesce(type_of(v, field) == F.lit("VOID"), F.lit(False))
