@@ -7,6 +7,8 @@ the rows the table keeps plus error rows for rejected ones.
 
 from __future__ import annotations
 
+from typing import Callable, NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,45 +24,24 @@ def _cols(table: str) -> list[str]:
     return TABLE_COLUMNS[table]
 
 
-def ingest_prices(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_G_PRICES")
-    return keyed.first_wins(rows, ["ts", "coin"], "prices", _cols("prices"))
-
-
-def ingest_exchange_prices(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_G_PRICE_VOLA")
-    return keyed.first_wins(rows, ["ts", "coin", "stock_market"], "exchange_prices",
-                            _cols("exchange_prices"))
+def _price_rows(raw):
+    return records(raw, "RAW_G_PRICES")
 
 
-def ingest_eth_blocks(raw: DataFrame) -> Ingested:
-    """Blocks keyed by number: a repeated block replaces the stored one."""
-    rows = records(raw, "RAW_E_BLOCK")
-    return keyed.last_wins(rows, ["identifier"], "eth_blocks", _cols("eth_blocks"))
-
+def _exchange_price_rows(raw):
+    return records(raw, "RAW_G_PRICE_VOLA")
 
-def ingest_btc_stats(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_B_BLOCK")
-    return keyed.first_wins(rows, ["ts"], "btc_stats", _cols("btc_stats"))
 
+def _btc_stat_rows(raw):
+    return records(raw, "RAW_B_BLOCK")
 
-def ingest_gas_quotes(raw: DataFrame) -> Ingested:
-    """Gas quotes keyed by block: the first quote wins, repeats are skipped silently."""
-    rows = records(raw, "RAW_E_GASSTATION")
-    return keyed.first_wins(rows, ["block_number"], "gas_quotes", _cols("gas_quotes"),
-                            log_conflicts=False)
 
+def _gas_rows(raw):
+    return records(raw, "RAW_E_GASSTATION")
 
-def ingest_token_metrics(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_E_TOKEN").fillna(0.0, subset=["market_cap_usd", "available_supply"])
-    return keyed.first_wins(rows, ["ts", "token"], "token_metrics", _cols("token_metrics"))
 
-
-def ingest_token_dimension(raw: DataFrame) -> DataFrame:
-    """Each new symbol once, with the address and name of its first message."""
-    rows = (records(raw, "RAW_E_TOKEN").filter(F.col("token").isNotNull())
-            .select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS))
-    return keyed.pick_per_key(rows, ["symbol"]).select(*_cols("tokens"))
+def _token_metric_rows(raw):
+    return records(raw, "RAW_E_TOKEN").fillna(0.0, subset=["market_cap_usd", "available_supply"])
 
 
 def node_country_rows(raw: DataFrame) -> DataFrame:
@@ -71,54 +52,96 @@ def node_country_rows(raw: DataFrame) -> DataFrame:
         "nodes", F.col("nodes_text").try_cast("double").try_cast("bigint")).drop("nodes_text")
 
 
-def ingest_node_countries(raw: DataFrame) -> Ingested:
-    rows = node_country_rows(raw)
-    return keyed.first_wins(rows, ["ts", "country", "coin"], "node_countries", _cols("node_countries"))
-
-
-def ingest_node_totals(raw: DataFrame) -> Ingested:
+def _node_total_rows(raw):
     """Totals from node distribution messages and from the node total topic, one key space."""
     dist = records(raw, "RAW_G_NODE_DISTRIBUTION").select(
         *ORDER_COLS, "ts", "coin", F.col("node_count").alias("num_of_nodes"))
     per_time = records(raw, "RAW_G_N_PER_TIME").select(*ORDER_COLS, "ts", "coin", "num_of_nodes")
-    return keyed.first_wins(dist.unionByName(per_time), ["ts", "coin"], "node_totals",
-                            _cols("node_totals"))
+    return dist.unionByName(per_time)
 
 
-def ingest_sentiment(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_G_STOCKTWITS_FETCHER").withColumn(
+def _sentiment_rows(raw):
+    return records(raw, "RAW_G_STOCKTWITS_FETCHER").withColumn(
         "sentiment", F.col("sentiment").try_cast("int"))
-    return keyed.first_wins(rows, ["msg_id", "coin"], "sentiment", _cols("sentiment"))
 
 
-def ingest_gini(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_G_GINI").withColumn(
-        "date", F.try_to_date(F.col("date_text"), "yyyy-MM-dd"))
-    bad_date = rows.filter(F.col("date").isNull())
-    result = keyed.first_wins(rows.filter(F.col("date").isNotNull()), ["date", "coin"], "gini",
-                              _cols("gini"))
-    return Ingested(result.accepted,
-                    error_rows(bad_date, "unreadable date for gini").unionByName(result.rejected))
+def _gini_all_rows(raw):
+    return records(raw, "RAW_G_GINI").withColumn("date", F.try_to_date(F.col("date_text"), "yyyy-MM-dd"))
+
+
+def _gini_rows(raw):
+    return _gini_all_rows(raw).filter(F.col("date").isNotNull())
+
+
+def _gini_bad_dates(raw):
+    return error_rows(_gini_all_rows(raw).filter(F.col("date").isNull()), "unreadable date for gini")
+
+
+def _rich_account_rows(raw):
+    return records(raw, "RAW_G_RICH_ACC")
+
 
+def _special_event_rows(raw):
+    return records(raw, "RAW_B_SPECIAL_EVT")
 
-def ingest_rich_accounts(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_G_RICH_ACC")
-    return keyed.first_wins(rows, ["ts", "coin"], "richest_accounts", _cols("richest_accounts"))
 
+def _recommendation_rows(raw):
+    return records(raw, "RAW_G_RECOMM")
 
-def ingest_special_events(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_B_SPECIAL_EVT")
-    return keyed.first_wins(rows, ["ts"], "special_events", _cols("special_events"))
 
+def _fetch_error_rows(raw):
+    return records(raw, ERROR_TOPIC)
 
-def ingest_recommendations(raw: DataFrame) -> Ingested:
-    rows = records(raw, "RAW_G_RECOMM")
-    return keyed.first_wins(rows, ["ts"], "recommendations", _cols("recommendations"))
 
+class Rule(NamedTuple):
+    """A first-wins table: its candidate rows, key, silence on conflicts, extra rejections."""
 
-def ingest_fetch_errors(raw: DataFrame) -> Ingested:
-    rows = records(raw, ERROR_TOPIC)
-    return keyed.first_wins(rows, ["api", "ts"], "errors", _cols("errors"))
+    candidates: Callable[[DataFrame], DataFrame]
+    keys: list[str]
+    silent: bool = False
+    pre_rejects: Callable[[DataFrame], DataFrame] | None = None
+
+
+FIRST_WINS: dict[str, Rule] = {
+    "prices": Rule(_price_rows, ["ts", "coin"]),
+    "exchange_prices": Rule(_exchange_price_rows, ["ts", "coin", "stock_market"]),
+    "btc_stats": Rule(_btc_stat_rows, ["ts"]),
+    "gas_quotes": Rule(_gas_rows, ["block_number"], silent=True),
+    "token_metrics": Rule(_token_metric_rows, ["ts", "token"]),
+    "node_countries": Rule(node_country_rows, ["ts", "country", "coin"]),
+    "node_totals": Rule(_node_total_rows, ["ts", "coin"]),
+    "sentiment": Rule(_sentiment_rows, ["msg_id", "coin"]),
+    "gini": Rule(_gini_rows, ["date", "coin"], pre_rejects=_gini_bad_dates),
+    "richest_accounts": Rule(_rich_account_rows, ["ts", "coin"]),
+    "special_events": Rule(_special_event_rows, ["ts"]),
+    "recommendations": Rule(_recommendation_rows, ["ts"]),
+    "errors": Rule(_fetch_error_rows, ["api", "ts"]),
+}
+
+
+def first_wins_table(raw: DataFrame, table: str) -> Ingested:
+    rule = FIRST_WINS[table]
+    result = keyed.first_wins(rule.candidates(raw), rule.keys, table, _cols(table),
+                              log_conflicts=not rule.silent)
+    if rule.pre_rejects is not None:
+        result = Ingested(result.accepted, rule.pre_rejects(raw).unionByName(result.rejected))
+    return result
+
+
+def eth_block_rows(raw: DataFrame) -> DataFrame:
+    return records(raw, "RAW_E_BLOCK")
+
+
+def ingest_eth_blocks(raw: DataFrame) -> Ingested:
+    """Blocks keyed by number: a repeated block replaces the stored one."""
+    return keyed.last_wins(eth_block_rows(raw), ["identifier"], "eth_blocks", _cols("eth_blocks"))
+
+
+def ingest_token_dimension(raw: DataFrame) -> DataFrame:
+    """Each new symbol once, with the address and name of its first message."""
+    rows = (records(raw, "RAW_E_TOKEN").filter(F.col("token").isNotNull())
+            .select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS))
+    return keyed.pick_per_key(rows, ["symbol"]).select(*_cols("tokens"))
 
 
 def ingest_heartbeats(raw: DataFrame) -> DataFrame:
@@ -128,23 +151,13 @@ def ingest_heartbeats(raw: DataFrame) -> DataFrame:
     return pings.groupBy("api").agg(F.max("arrival").alias("last_ping"))
 
 
+def _writer(table: str):
+    return lambda raw: first_wins_table(raw, table)
+
+
 # Table writers whose rejected rows feed the dead-letter log.
-KEYED_WRITERS = {
-    "prices": ingest_prices,
-    "exchange_prices": ingest_exchange_prices,
-    "eth_blocks": ingest_eth_blocks,
-    "btc_stats": ingest_btc_stats,
-    "gas_quotes": ingest_gas_quotes,
-    "token_metrics": ingest_token_metrics,
-    "node_countries": ingest_node_countries,
-    "node_totals": ingest_node_totals,
-    "sentiment": ingest_sentiment,
-    "gini": ingest_gini,
-    "richest_accounts": ingest_rich_accounts,
-    "special_events": ingest_special_events,
-    "recommendations": ingest_recommendations,
-    "errors": ingest_fetch_errors,
-}
+KEYED_WRITERS = {table: _writer(table) for table in FIRST_WINS}
+KEYED_WRITERS["eth_blocks"] = ingest_eth_blocks
 
 
 def invalid_messages(raw: DataFrame) -> DataFrame:

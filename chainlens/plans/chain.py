@@ -84,3 +84,111 @@ def btc_gini_daily(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_O
 def richest_eth_account(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
                         k: int = 1) -> DataFrame:
     return L.richest_accounts(eth_ledger(spark, base_dir), as_of, k, "ETH")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# chain jobs return at the default as_of; tests compare the jobs with it.
+
+_ETH_BOOK = """
+    WITH traces AS (
+        SELECT DISTINCT trace_id, block_timestamp, call_type, from_address, to_address, value, status
+        FROM chain_traces),
+    eligible AS (
+        SELECT * FROM traces
+        WHERE status = 1 AND (call_type IS NULL OR call_type NOT IN ('delegatecall', 'callcode', 'staticcall'))),
+    book AS (
+        SELECT to_address AS address, block_timestamp AS ts, CAST(value AS DECIMAL(38,0)) AS amount
+        FROM eligible WHERE to_address IS NOT NULL
+        UNION ALL
+        SELECT from_address, block_timestamp, CAST(-CAST(value AS HUGEINT) AS DECIMAL(38,0))
+        FROM eligible WHERE from_address IS NOT NULL
+        UNION ALL
+        SELECT from_address, block_timestamp,
+               CAST(-(CAST(receipt_gas_used AS HUGEINT) * gas_price) AS DECIMAL(38,0))
+        FROM chain_txs
+        UNION ALL
+        SELECT b.miner, t.block_timestamp, CAST(SUM(CAST(t.receipt_gas_used AS HUGEINT) * t.gas_price) AS DECIMAL(38,0))
+        FROM chain_txs t JOIN chain_blocks b ON b.number = t.block_number
+        GROUP BY b.miner, t.block_timestamp)"""
+
+_BTC_BOOK = """
+    WITH entries AS (
+        SELECT block_timestamp AS ts, unnest(outputs) AS e, 1 AS sign FROM btc_txs
+        UNION ALL
+        SELECT block_timestamp, unnest(inputs), -1 FROM btc_txs),
+    book AS (
+        SELECT array_to_string(e.addresses, ',') AS holder, ts, CAST(sign * e.value AS BIGINT) AS amount
+        FROM entries WHERE e.addresses IS NOT NULL AND len(e.addresses) > 0)"""
+
+_WINDOW_DAYS = """
+    days AS (SELECT CAST(d AS DATE) AS date
+             FROM range(TIMESTAMP '2024-04-24', TIMESTAMP '2024-05-01', INTERVAL 1 DAY) t(d))"""
+
+ETH_LEDGER_SQL = _ETH_BOOK + "\nSELECT address, ts, amount FROM book"
+
+BTC_LEDGER_SQL = _BTC_BOOK + "\nSELECT holder, ts, amount FROM book"
+
+MINER_FEES_SQL = """
+SELECT b.miner, t.block_timestamp AS ts,
+       CAST(SUM(CAST(t.receipt_gas_used AS HUGEINT) * t.gas_price) AS DECIMAL(38,0)) AS fees
+FROM chain_txs t JOIN chain_blocks b ON b.number = t.block_number
+GROUP BY b.miner, t.block_timestamp"""
+
+ETH_DAILY_NET_FLOW_SQL = _ETH_BOOK + """
+SELECT address, CAST(ts AS DATE) AS date, CAST(SUM(amount) AS DECIMAL(38,0)) AS net_flow
+FROM book GROUP BY 1, 2"""
+
+BTC_DAILY_NET_FLOW_SQL = _BTC_BOOK + """
+SELECT holder, CAST(ts AS DATE) AS date, SUM(amount) * 1e-8 AS net_flow FROM book GROUP BY 1, 2"""
+
+_ETH_BALANCES = _ETH_BOOK + """,
+    flow AS (SELECT address, CAST(ts AS DATE) AS date, SUM(amount) AS net_flow FROM book
+             WHERE CAST(ts AS DATE) < DATE '2024-05-01' GROUP BY 1, 2),""" + _WINDOW_DAYS + """,
+    balances AS (SELECT d.date, f.address, CAST(SUM(f.net_flow) AS DECIMAL(38,0)) AS balance
+                 FROM days d JOIN flow f ON f.date <= d.date GROUP BY 1, 2),
+    supply AS (SELECT date, SUM(balance) AS supply FROM balances GROUP BY 1),
+    large AS (SELECT b.date, b.address, b.balance,
+                     CAST(b.balance AS DOUBLE) / CAST(s.supply AS DOUBLE) AS share
+              FROM balances b JOIN supply s USING (date) WHERE s.supply <> 0),
+    holders AS (SELECT * FROM large WHERE share >= 0.0001),
+    ranked AS (SELECT date, address, balance,
+                      row_number() OVER (PARTITION BY date ORDER BY balance DESC, address) AS holder_rank
+               FROM holders)"""
+
+ETH_DAILY_BALANCES_SQL = _ETH_BALANCES + "\nSELECT date, address, balance FROM balances"
+
+ETH_LARGE_HOLDERS_SQL = _ETH_BALANCES + "\nSELECT date, address, balance, share FROM holders"
+
+ETH_HOLDER_RANKS_SQL = _ETH_BALANCES + "\nSELECT date, address, balance, holder_rank FROM ranked"
+
+ETH_GINI_DAILY_SQL = _ETH_BALANCES + """
+SELECT date, 'ETH' AS coin,
+       1 - 2 * SUM(CAST(balance AS DOUBLE) * (holder_rank - 0.5)) / (COUNT(*) * SUM(CAST(balance AS DOUBLE))) AS gini
+FROM ranked GROUP BY date HAVING SUM(CAST(balance AS DOUBLE)) > 0 ORDER BY date"""
+
+_BTC_BALANCES = _BTC_BOOK + """,
+    flow AS (SELECT holder, CAST(ts AS DATE) AS date, SUM(amount) AS net_flow FROM book
+             WHERE CAST(ts AS DATE) < DATE '2024-05-01' GROUP BY 1, 2),""" + _WINDOW_DAYS + """,
+    balances AS (SELECT d.date, f.holder, SUM(f.net_flow) * 1e-8 AS balance
+                 FROM days d JOIN flow f ON f.date <= d.date GROUP BY 1, 2),
+    above AS (SELECT * FROM balances WHERE balance > 1),
+    counts AS (SELECT date, COUNT(*) AS m FROM above GROUP BY 1),
+    sampled AS (SELECT a.date, a.holder, a.balance FROM above a JOIN counts c USING (date)
+                WHERE CAST((('0x' || substr(md5(a.holder), 1, 15))::BIGINT % 100000000) AS DOUBLE) / 100000000
+                      <= 10000.0 / c.m),
+    ranked AS (SELECT date, holder, balance,
+                      row_number() OVER (PARTITION BY date ORDER BY balance DESC, holder) AS r FROM sampled)"""
+
+BTC_DAILY_BALANCES_SQL = _BTC_BALANCES + "\nSELECT date, holder, balance FROM balances"
+
+BTC_SAMPLED_HOLDERS_SQL = _BTC_BALANCES + "\nSELECT date, holder, balance FROM sampled"
+
+BTC_GINI_DAILY_SQL = _BTC_BALANCES + """
+SELECT date, 'BTC' AS coin, 1 - 2 * SUM(balance * (r - 0.5)) / (COUNT(*) * SUM(balance)) AS gini
+FROM ranked GROUP BY date HAVING SUM(balance) > 0 ORDER BY date"""
+
+RICHEST_ETH_ACCOUNT_SQL = _ETH_BOOK + """
+SELECT TIMESTAMP '2024-05-01 00:00:00' AS ts, 'ETH' AS coin, address AS account_address,
+       CAST(SUM(amount) AS DECIMAL(38,0)) AS balance
+FROM book WHERE ts <= TIMESTAMPTZ '2024-05-01 00:00:00+00'
+GROUP BY address ORDER BY balance DESC, address LIMIT 1"""

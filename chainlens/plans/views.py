@@ -86,3 +86,9 @@ def health_status(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF
 
 def topics_needing_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return Mon.topics_needing_rollup(read_table(spark, base_dir, "topic_settings"))
+
+
+# Reference SQL (DuckDB) of the configuration views.
+TOPICS_NEEDING_ROLLUP_SQL = """
+SELECT topic, aggregation_interval, fetch_interval FROM topic_settings
+WHERE aggregation_interval <> fetch_interval"""
