@@ -89,8 +89,8 @@ def score_sentiment(messages: DataFrame, lexicon: DataFrame, text_col: str = "cl
     sums = per_word.groupBy(*KEY).agg(F.sum("s").alias("s"))
     compound = F.col("s") / F.sqrt(F.col("s") * F.col("s") + F.lit(ALPHA))
     scores = messages.select(*KEY).join(sums, KEY, "left")
-    return scores.select(*KEY, F.coalesce(F.greatest(F.least(compound, F.lit(1.0)), F.lit(-1.0)),
-                                          F.lit(0.0)).alias("sentiment_score"))
+    bounded = F.greatest(F.least(F.coalesce(compound, F.lit(0.0)), F.lit(1.0)), F.lit(-1.0))
+    return scores.select(*KEY, bounded.alias("sentiment_score"))
 
 
 def blend(label: Column, score: Column) -> Column:
