@@ -74,7 +74,7 @@ def _gini_rows(raw):
 
 
 def _gini_bad_dates(raw):
-    return error_rows(_gini_all_rows(raw).filter(F.col("date").isNull()), "unreadable date for gini")
+    return _gini_all_rows(raw).filter(F.col("date").isNull())
 
 
 def _rich_account_rows(raw):
@@ -94,12 +94,13 @@ def _fetch_error_rows(raw):
 
 
 class Rule(NamedTuple):
-    """A first-wins table: its candidate rows, key, silence on conflicts, extra rejections."""
+    """A first-wins table: its candidate rows, key, silence on conflicts, rows rejected up front."""
 
     candidates: Callable[[DataFrame], DataFrame]
     keys: list[str]
     silent: bool = False
     pre_rejects: Callable[[DataFrame], DataFrame] | None = None
+    pre_reject_reason: str = ""
 
 
 FIRST_WINS: dict[str, Rule] = {
@@ -111,7 +112,8 @@ FIRST_WINS: dict[str, Rule] = {
     "node_countries": Rule(node_country_rows, ["ts", "country", "coin"]),
     "node_totals": Rule(_node_total_rows, ["ts", "coin"]),
     "sentiment": Rule(_sentiment_rows, ["msg_id", "coin"]),
-    "gini": Rule(_gini_rows, ["date", "coin"], pre_rejects=_gini_bad_dates),
+    "gini": Rule(_gini_rows, ["date", "coin"], pre_rejects=_gini_bad_dates,
+                 pre_reject_reason="unreadable date for gini"),
     "richest_accounts": Rule(_rich_account_rows, ["ts", "coin"]),
     "special_events": Rule(_special_event_rows, ["ts"]),
     "recommendations": Rule(_recommendation_rows, ["ts"]),
@@ -124,7 +126,8 @@ def first_wins_table(raw: DataFrame, table: str) -> Ingested:
     result = keyed.first_wins(rule.candidates(raw), rule.keys, table, _cols(table),
                               log_conflicts=not rule.silent)
     if rule.pre_rejects is not None:
-        result = Ingested(result.accepted, rule.pre_rejects(raw).unionByName(result.rejected))
+        early = error_rows(rule.pre_rejects(raw), rule.pre_reject_reason)
+        result = Ingested(result.accepted, early.unionByName(result.rejected))
     return result
 
 
@@ -137,9 +140,13 @@ def ingest_eth_blocks(raw: DataFrame) -> Ingested:
     return keyed.last_wins(eth_block_rows(raw), ["identifier"], "eth_blocks", _cols("eth_blocks"))
 
 
+def token_rows(raw: DataFrame) -> DataFrame:
+    return records(raw, "RAW_E_TOKEN")
+
+
 def ingest_token_dimension(raw: DataFrame) -> DataFrame:
     """Each new symbol once, with the address and name of its first message."""
-    rows = (records(raw, "RAW_E_TOKEN").filter(F.col("token").isNotNull())
+    rows = (token_rows(raw).filter(F.col("token").isNotNull())
             .select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS))
     return keyed.pick_per_key(rows, ["symbol"]).select(*_cols("tokens"))
 
@@ -160,12 +167,12 @@ KEYED_WRITERS = {table: _writer(table) for table in FIRST_WINS}
 KEYED_WRITERS["eth_blocks"] = ingest_eth_blocks
 
 
-def invalid_messages(raw: DataFrame) -> DataFrame:
+def invalid_messages(raw: DataFrame, identity: bool = False) -> DataFrame:
     """Each message that failed its topic's layout, once per target table."""
     routes = F.broadcast(routes_frame(raw.sparkSession))
     bad = decode(raw).filter(~F.col("valid")).join(routes, "topic")
     return error_rows(bad, F.concat(F.lit("record does not match the layout of "), F.col("topic"),
-                                    F.lit(" for table "), F.col("target")))
+                                    F.lit(" for table "), F.col("target")), identity)
 
 
 def dead_letters(raw: DataFrame) -> DataFrame:

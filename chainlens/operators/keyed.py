@@ -23,9 +23,11 @@ class Ingested(NamedTuple):
     rejected: DataFrame
 
 
-def error_rows(df: DataFrame, message: Column | str) -> DataFrame:
+def error_rows(df: DataFrame, message: Column | str, identity: bool = False) -> DataFrame:
+    """(api, ts, message) per rejected row; ``identity`` also keeps partition and offset."""
     msg = F.lit(message) if isinstance(message, str) else message
-    return df.select(F.col("topic").alias("api"), F.col("arrival").alias("ts"), msg.alias("message"))
+    extra = [F.col("partition"), F.col("offset")] if identity else []
+    return df.select(F.col("topic").alias("api"), F.col("arrival").alias("ts"), msg.alias("message"), *extra)
 
 
 def _order() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
 from ..operators import market as M
@@ -92,3 +93,39 @@ def topics_needing_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 TOPICS_NEEDING_ROLLUP_SQL = """
 SELECT topic, aggregation_interval, fetch_interval FROM topic_settings
 WHERE aggregation_interval <> fetch_interval"""
+
+
+# Lookup and settings tables served as they are.
+LOOKUP_TABLES = ["country_codes", "topic_settings", "app_settings", "asset_enum", "market_enum"]
+
+
+def register_serving_views(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Register stored facts, dimensions, settings and the error log as temp views.
+
+    Callers read them with ``spark.sql`` or ``spark.table`` and filter, sort
+    and limit as they need; nothing is materialised.
+    """
+    from ..operators import ingest as I
+    from .ingest import raw_topics
+
+    views = {table: stored(spark, base_dir, table) for table in
+             ["prices", "exchange_prices", "eth_blocks", "btc_stats", "gas_quotes", "token_metrics",
+              "tokens", "node_countries", "node_totals", "sentiment", "gini", "richest_accounts",
+              "special_events", "recommendations", "heartbeats"]}
+    views["errors"] = stored(spark, base_dir, "errors").unionByName(I.dead_letters(raw_topics(spark, base_dir)))
+    for name in LOOKUP_TABLES:
+        views[name] = read_table(spark, base_dir, name)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
+
+
+def serving_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The registered views with their row counts, read through the catalog."""
+    views = register_serving_views(spark, base_dir)
+    out = None
+    for name in views:
+        row = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("view_name"), "row_count")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -1,13 +1,13 @@
 """The stream job: the mixed topic stream to every fact, log and dimension table.
 
-One streaming query reads the envelopes, drops replayed deliveries by their
-(topic, partition, offset) identity within a watermark, and hands each
-micro-batch to ``write_microbatch``.  Per table it applies the table's write
-rule against the rows already stored: first-wins tables insert only absent
-keys and log the rest, block rows are upserted by number, gas quotes and
-tokens are inserted only when absent, heartbeats keep the latest ping.  All
-writes of a batch go to folders named by its batch id, so a replay after a
-restart rewrites the same folders.
+One streaming query reads the envelopes and hands each micro-batch to
+``write_microbatch``.  A batch appends, per table, its candidate rows with
+their delivery identity and arrival order, and logs rows rejected on their
+own (bad layout, null key, unreadable date).  Replayed deliveries and the key
+rules that compare rows across batches (first wins, last wins, latest ping,
+first symbol) are resolved when a table is read (see ``store``), so the
+tables equal the batch ingest whatever the micro-batch boundaries, their
+order, or how late a replay comes, and the stream keeps no state of its own.
 """
 
 from __future__ import annotations
@@ -22,62 +22,39 @@ from ..schemas import TABLE_COLUMNS
 from ..sources.topics import stream_topics
 from . import store
 
-
-def _first_wins(raw: DataFrame, table: str, batch_id: int, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    """Rows to insert into a first-wins table and the error rows of its rejects."""
-    rule = I.FIRST_WINS[table]
-    keys = rule.keys
-    cands, null_keyed = keyed.split_null_keys(rule.candidates(raw), keys)
-    winners = keyed.pick_per_key(cands, keys)
-    errors = keyed.error_rows(null_keyed, f"null key ({', '.join(keys)}) for {table}")
-    if rule.pre_rejects is not None:
-        errors = errors.unionByName(rule.pre_rejects(raw))
-    if not rule.silent:
-        lost = keyed.losers(cands, winners, keys)
-        errors = errors.unionByName(keyed.error_rows(lost, f"repeated key ({', '.join(keys)}) in {table}"))
-    existing = store.stored_versions(raw.sparkSession, warehouse, table, exclude_batch=batch_id)
-    if existing is not None:
-        stored_keys = existing.select(*keys).distinct()
-        if not rule.silent:
-            clash = winners.join(stored_keys, keys, "left_semi")
-            errors = errors.unionByName(keyed.error_rows(clash, f"key already stored in {table}"))
-        winners = winners.join(stored_keys, keys, "left_anti")
-    return winners.select(*TABLE_COLUMNS[table]), errors
+ORDER_COLS = ["topic", "arrival", "partition", "offset"]
 
 
 def write_microbatch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
-    """Apply every table's write rule to one micro-batch of envelopes."""
-    spark = batch.sparkSession
+    """Append one micro-batch of envelopes to every table it feeds."""
     raw = read_raw_topics(batch).persist()
     try:
-        errors = I.invalid_messages(raw)
-        for table in I.FIRST_WINS:
-            rows, rejected = _first_wins(raw, table, batch_id, warehouse)
-            errors = errors.unionByName(rejected)
-            if table == "errors":
-                errors = rows.unionByName(errors)
-            else:
-                store.write_batch(rows, warehouse, table, batch_id)
-        blocks = I.eth_block_rows(raw)
-        keyed_blocks, null_blocks = keyed.split_null_keys(blocks, ["identifier"])
-        errors = errors.unionByName(keyed.error_rows(null_blocks, "null key (identifier) for eth_blocks"))
-        last = keyed.pick_per_key(keyed_blocks, ["identifier"], last=True)
-        store.write_batch(last.select(*TABLE_COLUMNS["eth_blocks"], "arrival", "partition", "offset"),
-                          warehouse, "eth_blocks", batch_id)
-        tokens = I.ingest_token_dimension(raw)
-        existing = store.stored_versions(spark, warehouse, "tokens", exclude_batch=batch_id)
-        if existing is not None:
-            tokens = keyed.insert_absent(existing, tokens, ["symbol"])
+        rejects = I.invalid_messages(raw, identity=True)
+        for table, rule in I.FIRST_WINS.items():
+            rows, null_keyed = keyed.split_null_keys(rule.candidates(raw), rule.keys)
+            rejects = rejects.unionByName(
+                keyed.error_rows(null_keyed, f"null key ({', '.join(rule.keys)}) for {table}", identity=True))
+            if rule.pre_rejects is not None:
+                rejects = rejects.unionByName(
+                    keyed.error_rows(rule.pre_rejects(raw), rule.pre_reject_reason, identity=True))
+            store.write_batch(rows.select(*TABLE_COLUMNS[table], *ORDER_COLS), warehouse, table, batch_id)
+        blocks, null_blocks = keyed.split_null_keys(I.eth_block_rows(raw), ["identifier"])
+        rejects = rejects.unionByName(
+            keyed.error_rows(null_blocks, "null key (identifier) for eth_blocks", identity=True))
+        store.write_batch(blocks.select(*TABLE_COLUMNS["eth_blocks"], *ORDER_COLS), warehouse,
+                          "eth_blocks", batch_id)
+        tokens = (I.token_rows(raw).select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS)
+                  .filter(F.col("symbol").isNotNull()))
         store.write_batch(tokens, warehouse, "tokens", batch_id)
         store.write_batch(I.ingest_heartbeats(raw), warehouse, "heartbeats", batch_id)
-        store.write_batch(errors, warehouse, "errors", batch_id)
+        store.write_batch(rejects, warehouse, "_rejects", batch_id)
     finally:
         raw.unpersist()
 
 
 def start(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
-          trigger: dict | None = None, watermark: str = "1 day",
-          max_files_per_trigger: int | None = None, envelopes: DataFrame | None = None):
+          trigger: dict | None = None, max_files_per_trigger: int | None = None,
+          envelopes: DataFrame | None = None):
     """Start the stream job; ``trigger`` defaults to a 5 s processing-time trigger.
 
     ``source`` is a folder (or file) of envelope Parquet files; pass
@@ -85,16 +62,14 @@ def start(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
     """
     if envelopes is None:
         envelopes = stream_topics(spark, source, max_files_per_trigger=max_files_per_trigger)
-    unique = (envelopes.withWatermark("timestamp", watermark)
-              .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    writer = (unique.writeStream.option("checkpointLocation", checkpoint)
+    writer = (envelopes.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: write_microbatch(df, batch_id, warehouse)))
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
     return writer.start()
 
 
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rows stored per table after the stream (versions resolved)."""
+    """Rows stored per table after the stream (key rules applied)."""
     out = None
     for table in TABLE_COLUMNS:
         df = store.read_table(spark, warehouse, table)

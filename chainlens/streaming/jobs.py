@@ -25,12 +25,14 @@ def _run_twice(start) -> None:
 
 
 def log_raw_topics(spark: SparkSession, source: str, log_dir: str, checkpoint: str,
-                   trigger: dict | None = None, watermark: str = "1 day"):
-    """Stream every RAW_ topic (any case) into a message log, once per identity."""
+                   trigger: dict | None = None):
+    """Stream every RAW_ topic (any case) into a message log folder, one folder per batch.
+
+    A replayed batch rewrites its own folder; replayed deliveries are exact
+    copies and collapse when the log is read.
+    """
     envelopes = stream_topics(spark, source)
-    unique = (envelopes.withWatermark("timestamp", watermark)
-              .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    writer = (unique.writeStream.option("checkpointLocation", checkpoint)
+    writer = (envelopes.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(
                   f"{log_dir}/batch={batch_id}")))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
@@ -43,7 +45,7 @@ def read_raw_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     _run_twice(lambda: log_raw_topics(spark, source, f"{run}/log", f"{run}/checkpoint",
                                       trigger={"availableNow": True}))
     return (spark.read.schema(ENVELOPE_SCHEMA + ", batch int").parquet(f"{run}/log")
-            .select("topic", "partition", "offset", "timestamp", "value"))
+            .select("topic", "partition", "offset", "timestamp", "value").distinct())
 
 
 def ingest_stream_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Stream-written tables: one folder per micro-batch, resolved by each table's key rule on read.
+"""Stream-written tables, merged on read.
 
-Layout ``<warehouse>/<table>/batch=<id>/[date=<d>/]part-*.parquet``.  Rewriting
-a batch id overwrites only that batch's folder, so a replayed micro-batch
-after a restart leaves no duplicates.
+Each micro-batch appends its candidate rows, with their arrival order
+(arrival, partition, offset), under ``<warehouse>/<table>/batch=<id>/``;
+rewriting a batch id replaces only that folder, so a replayed micro-batch
+leaves no duplicates.  Reading a table applies its key rule over all
+batches, so the result does not depend on how the stream was cut into
+batches or in which order they came.  The maintenance job can fold the
+batch folders into one version when they grow many.
 """
 
 from __future__ import annotations
@@ -10,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import ingest as I
+from ..operators import keyed
 from ..schemas import TABLE_COLUMNS
 
-# How a table's stored versions resolve to its rows.
-LAST_WINS = {"eth_blocks": ["identifier"]}
-LATEST = {"heartbeats": ("api", "last_ping")}
+ORDER = ["arrival", "partition", "offset"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -23,41 +27,77 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def stored_versions(spark: SparkSession, warehouse: str, table: str,
-                    exclude_batch: int | None = None) -> DataFrame | None:
-    """All rows written for a table, optionally without one batch's own rows."""
-    path = f"{warehouse}/{table}"
+def batches(spark: SparkSession, warehouse: str, folder: str) -> DataFrame | None:
+    """Every row appended to a folder, over all batches, once (None if never written).
+
+    Rows carry their delivery identity, so a replayed delivery is an exact
+    copy and collapses here.
+    """
+    path = f"{warehouse}/{folder}"
     if not _exists(spark, path):
         return None
-    df = spark.read.option("basePath", path).parquet(path)
-    if exclude_batch is not None:
-        df = df.filter(F.col("batch") != exclude_batch)
-    return df
+    rows = spark.read.option("basePath", path).parquet(path).drop("batch")
+    rows = rows.drop("date") if "ts" in rows.columns else rows
+    return rows.distinct()
+
+
+def write_batch(df: DataFrame, warehouse: str, folder: str, batch_id: int) -> None:
+    """Replace one batch's rows of a folder, partitioned by date where rows carry a time."""
+    target = f"{warehouse}/{folder}/batch={batch_id}"
+    if "ts" in df.columns:
+        df.withColumn("date", F.to_date("ts")).write.mode("overwrite").partitionBy("date").parquet(target)
+    else:
+        df.write.mode("overwrite").parquet(target)
 
 
-def write_batch(df: DataFrame, warehouse: str, table: str, batch_id: int) -> None:
-    target = f"{warehouse}/{table}/batch={batch_id}"
-    writer = df.write.mode("overwrite")
-    if "ts" in df.columns and table != "errors":
-        df = df.withColumn("date", F.to_date("ts"))
-        writer = df.write.mode("overwrite").partitionBy("date")
-    writer.parquet(target)
+def _first_wins(spark: SparkSession, warehouse: str, table: str) -> tuple[DataFrame, DataFrame] | None:
+    rows = batches(spark, warehouse, table)
+    if rows is None:
+        return None
+    rule = I.FIRST_WINS[table]
+    winners = keyed.pick_per_key(rows, rule.keys)
+    lost = keyed.losers(rows, winners, rule.keys)
+    return winners.select(*TABLE_COLUMNS[table]), lost
 
 
 def read_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
-    """A stream-written table as its rows, versions resolved by its rule (None if never written)."""
-    df = stored_versions(spark, warehouse, table)
+    """A stream-written table as its rows (None if never written)."""
     cols = TABLE_COLUMNS[table]
-    if df is None:
+    if table == "errors":
+        return read_errors(spark, warehouse)
+    if table in I.FIRST_WINS:
+        resolved = _first_wins(spark, warehouse, table)
+        return None if resolved is None else resolved[0]
+    rows = batches(spark, warehouse, table)
+    if rows is None:
         return None
-    if table in LAST_WINS:
-        keys = LAST_WINS[table]
-        rest = [c for c in df.columns if c not in keys]
-        order = F.struct(F.col("arrival"), F.col("partition"), F.col("offset"))
-        picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_w"))
-        return picked.select(*keys, *[F.col("_w." + c).alias(c) for c in rest]).select(*cols)
-    if table in LATEST:
-        key, col = LATEST[table]
-        return df.groupBy(key).agg(F.max(col).alias(col)).select(*cols)
-    return df.select(*cols)
+    if table == "eth_blocks":
+        return keyed.pick_per_key(rows, ["identifier"], last=True).select(*cols)
+    if table == "tokens":
+        return keyed.pick_per_key(rows, ["symbol"]).select(*cols)
+    if table == "heartbeats":
+        return rows.groupBy("api").agg(F.max("last_ping").alias("last_ping")).select(*cols)
+    raise ValueError(f"unknown table {table}")
+
 
+def read_errors(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """Producer error rows and dead letters: rejects logged per batch plus key-conflict losers."""
+    parts = []
+    resolved = _first_wins(spark, warehouse, "errors")
+    if resolved is not None:
+        parts.append(resolved[0])
+    logged = batches(spark, warehouse, "_rejects")
+    if logged is not None:
+        parts.append(logged.select(*TABLE_COLUMNS["errors"]))
+    for table, rule in I.FIRST_WINS.items():
+        if rule.silent:
+            continue
+        resolved = _first_wins(spark, warehouse, table)
+        if resolved is not None:
+            parts.append(keyed.error_rows(resolved[1], f"repeated key ({', '.join(rule.keys)}) in {table}"))
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
