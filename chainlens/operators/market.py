@@ -99,7 +99,7 @@ def latest_rows(df: DataFrame, key: str = "coin", time_col: str = "ts",
     """
     maxima = df.groupBy(key).agg(F.max(time_col).alias(time_col))
     if mode == "per_key":
-        return df.join(maxima, [key, time_col], "left_semi")
+        return df.join(maxima, [key, time_col], "left_semi").select(*df.columns)
     if mode == "any_key":
-        return df.join(maxima.select(time_col).distinct(), time_col, "left_semi")
+        return df.join(maxima.select(time_col).distinct(), time_col, "left_semi").select(*df.columns)
     raise ValueError(f"unknown mode {mode!r}")

@@ -129,3 +129,64 @@ def serving_views(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(name).alias("view_name"), "row_count")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str]) -> str:
+    """Reference SQL of a first-wins fact table from the topic log (DuckDB JSON functions)."""
+    number = "('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')"
+    kinds = {"number": number, "text": "('VARCHAR', 'NULL')"}
+    checks = " AND ".join(
+        f"coalesce(json_type(j, '$.{f}') IN {kinds[k]}, true)" for f, _, k in fields + [("timestamp", "", "number")])
+    cols = ", ".join(
+        (f"json_extract(j, '$.{f}')::DOUBLE AS {c}" if k == "number" else f"json_extract_string(j, '$.{f}') AS {c}")
+        for f, c, k in fields)
+    key_list = ", ".join(keys)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""
+    WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM feed_messages
+                 WHERE topic = '{topic}'),
+    parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM raw),
+    checked AS (SELECT * FROM parsed WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND {checks}),
+    rows AS (SELECT coalesce(to_timestamp(floor(json_extract(j, '$.timestamp')::DOUBLE)),
+                             date_trunc('second', "timestamp")) AS ts, {cols},
+                    "timestamp" AS arrival, "partition" AS p, "offset" AS o FROM checked),
+    stored AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key_list} ORDER BY arrival, p, o) AS rn
+                              FROM rows WHERE {not_null}) WHERE rn = 1)"""
+
+
+_PRICES = _stored_sql("RAW_G_PRICES", [("coin", "coin", "text"), ("price", "price", "number"),
+                                       ("marketCap", "market_cap", "number"), ("volume24h", "volume_24h", "number"),
+                                       ("change24h", "change_24h", "number")], ["ts", "coin"])
+
+_EXCHANGE_PRICES = _stored_sql("RAW_G_PRICE_VOLA", [("coin", "coin", "text"), ("stockMarket", "stock_market", "text"),
+                                                     ("price", "price", "number")], ["ts", "coin", "stock_market"])
+
+INGEST_PRICES_SQL = _PRICES + "\nSELECT ts, coin, price, market_cap, volume_24h, change_24h FROM stored"
+
+INGEST_EXCHANGE_PRICES_SQL = _EXCHANGE_PRICES + "\nSELECT ts, coin, stock_market, price FROM stored"
+
+PRICE_SPREAD_SQL = _EXCHANGE_PRICES + """
+SELECT ts, coin, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM stored GROUP BY ts, coin"""
+
+DAILY_AVG_PRICE_SQL = _PRICES + """
+SELECT coin, CAST(ts AS DATE) AS date, avg(price) AS avg_price FROM stored
+WHERE coin IN ('BTC', 'ETH') GROUP BY 1, 2"""
+
+PRICE_CUBE_SQL = _PRICES + """
+SELECT coin, CAST(ts AS DATE) AS date, avg(price) AS price, avg(market_cap) AS market_cap,
+       avg(volume_24h) AS volume_24h, avg(change_24h) AS change_24h, count(*) AS row_count
+FROM stored GROUP BY 1, 2"""
+
+LATEST_ROWS_PER_COIN_SQL = _PRICES + """
+SELECT ts, coin, price, market_cap, volume_24h, change_24h FROM stored s
+WHERE ts = (SELECT max(ts) FROM stored t WHERE t.coin = s.coin)"""
+
+LATEST_ROWS_ANY_COIN_SQL = _PRICES + """
+SELECT ts, coin, price, market_cap, volume_24h, change_24h FROM stored
+WHERE ts IN (SELECT max(ts) FROM stored GROUP BY coin)"""
+
+EXPAND_DIMENSIONS_SQL = _EXCHANGE_PRICES + """
+SELECT s.ts, s.coin, s.stock_market, s.price, a.long_name AS coin_name, a.description AS coin_description,
+       m.long_name AS market_name, m.url AS market_url
+FROM stored s LEFT JOIN asset_enum a ON a.short_name = s.coin LEFT JOIN market_enum m ON m.short_name = s.stock_market"""

@@ -12,6 +12,8 @@ order, or how late a replay comes, and the stream keeps no state of its own.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,29 +27,43 @@ from . import store
 ORDER_COLS = ["topic", "arrival", "partition", "offset"]
 
 
-def write_microbatch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
-    """Append one micro-batch of envelopes to every table it feeds."""
+def batch_outputs(raw: DataFrame) -> dict[str, DataFrame]:
+    """Per folder, the rows one micro-batch appends (tables plus the reject log)."""
+    outputs = {}
+    rejects = I.invalid_messages(raw, identity=True)
+    for table, rule in I.FIRST_WINS.items():
+        rows, null_keyed = keyed.split_null_keys(rule.candidates(raw), rule.keys)
+        rejects = rejects.unionByName(
+            keyed.error_rows(null_keyed, f"null key ({', '.join(rule.keys)}) for {table}", identity=True))
+        if rule.pre_rejects is not None:
+            rejects = rejects.unionByName(
+                keyed.error_rows(rule.pre_rejects(raw), rule.pre_reject_reason, identity=True))
+        outputs[table] = rows.select(*TABLE_COLUMNS[table], *ORDER_COLS)
+    blocks, null_blocks = keyed.split_null_keys(I.eth_block_rows(raw), ["identifier"])
+    rejects = rejects.unionByName(
+        keyed.error_rows(null_blocks, "null key (identifier) for eth_blocks", identity=True))
+    outputs["eth_blocks"] = blocks.select(*TABLE_COLUMNS["eth_blocks"], *ORDER_COLS)
+    outputs["tokens"] = (I.token_rows(raw).select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS)
+                         .filter(F.col("symbol").isNotNull()))
+    outputs["heartbeats"] = I.ingest_heartbeats(raw)
+    outputs["_rejects"] = rejects
+    return outputs
+
+
+def write_microbatch(batch: DataFrame, batch_id: int, warehouse: str, parallelism: int = 8) -> None:
+    """Append one micro-batch of envelopes to every folder it feeds.
+
+    The folders are independent, so their writes run as concurrent Spark
+    jobs; the batch's envelopes are persisted once for all of them.
+    """
     raw = read_raw_topics(batch).persist()
     try:
-        rejects = I.invalid_messages(raw, identity=True)
-        for table, rule in I.FIRST_WINS.items():
-            rows, null_keyed = keyed.split_null_keys(rule.candidates(raw), rule.keys)
-            rejects = rejects.unionByName(
-                keyed.error_rows(null_keyed, f"null key ({', '.join(rule.keys)}) for {table}", identity=True))
-            if rule.pre_rejects is not None:
-                rejects = rejects.unionByName(
-                    keyed.error_rows(rule.pre_rejects(raw), rule.pre_reject_reason, identity=True))
-            store.write_batch(rows.select(*TABLE_COLUMNS[table], *ORDER_COLS), warehouse, table, batch_id)
-        blocks, null_blocks = keyed.split_null_keys(I.eth_block_rows(raw), ["identifier"])
-        rejects = rejects.unionByName(
-            keyed.error_rows(null_blocks, "null key (identifier) for eth_blocks", identity=True))
-        store.write_batch(blocks.select(*TABLE_COLUMNS["eth_blocks"], *ORDER_COLS), warehouse,
-                          "eth_blocks", batch_id)
-        tokens = (I.token_rows(raw).select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS)
-                  .filter(F.col("symbol").isNotNull()))
-        store.write_batch(tokens, warehouse, "tokens", batch_id)
-        store.write_batch(I.ingest_heartbeats(raw), warehouse, "heartbeats", batch_id)
-        store.write_batch(rejects, warehouse, "_rejects", batch_id)
+        outputs = batch_outputs(raw)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = [pool.submit(store.write_batch, df, warehouse, folder, batch_id)
+                       for folder, df in outputs.items()]
+            for future in futures:
+                future.result()
     finally:
         raw.unpersist()
 

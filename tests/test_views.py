@@ -2,6 +2,7 @@ import datetime as dt
 
 from chainlens.operators import market as M
 from chainlens.operators import monitoring as Mon
+from chainlens.plans import ingest as P
 from chainlens.plans import views as V
 
 from .reference import assert_same, duck
@@ -53,3 +54,24 @@ def test_spread_laws_and_views_on_odd_rows(spark, odd):
     assert V.node_geo(spark, odd).filter("latitude is null and longitude is null").count() >= 0
     facts = V.expand_dimensions(spark, odd)
     assert facts.count() == V.stored(spark, odd, "exchange_prices").count()
+
+
+PRICE_QUERIES = ["price_spread", "daily_avg_price", "price_cube", "latest_rows_per_coin", "latest_rows_any_coin",
+                 "expand_dimensions"]
+
+
+def _check(spark, base, name):
+    fn = getattr(P, name, None) or getattr(V, name)
+    assert_same(fn(spark, base), duck(base), getattr(V, name.upper() + "_SQL"))
+
+
+def test_price_ingest_matches_reference_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        _check(spark, base, "ingest_prices")
+        _check(spark, base, "ingest_exchange_prices")
+
+
+def test_price_views_match_reference_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        for name in PRICE_QUERIES:
+            _check(spark, base, name)
