@@ -114,3 +114,53 @@ def ingest_heartbeats(spark, base_dir):
 
 def ingest_dead_letters(spark, base_dir):
     return I.dead_letters(raw_topics(spark, base_dir))
+
+
+def _decode_sql() -> str:
+    """Reference SQL (DuckDB) of record validity and time for every routed topic."""
+    from ..schemas import HEALTH_TOPIC, ROUTED_TOPICS, TOPIC_FIELDS, UNTIMED_TOPICS
+    kinds = {"number": "('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')", "whole": "('UBIGINT', 'BIGINT', 'NULL')",
+             "text": "('VARCHAR', 'NULL')"}
+    branches = []
+    for topic, fields in TOPIC_FIELDS.items():
+        checks = ["json_type(j) = 'OBJECT'"]
+        for field, _, kind in fields:
+            if kind == "text_map":
+                checks.append(
+                    f"coalesce(json_type(j, '$.{field}') = 'NULL' OR (json_type(j, '$.{field}') = 'OBJECT' AND "
+                    f"coalesce(list_bool_and(list_transform(json_keys(j, '$.{field}'), "
+                    f"lambda k: json_type(json_extract(j, '$.{field}'), '$.\"' || k || '\"') IN ('VARCHAR', 'NULL'))), true)), true)")
+            else:
+                checks.append(f"coalesce(json_type(j, '$.{field}') IN {kinds[kind]}, true)")
+        branches.append(f"WHEN '{topic}' THEN {' AND '.join(checks)}")
+    branches.append(f"WHEN '{HEALTH_TOPIC}' THEN json_type(j) = 'VARCHAR'")
+    untimed = ", ".join(f"'{t}'" for t in UNTIMED_TOPICS)
+    topics = ", ".join(f"'{t}'" for t in ROUTED_TOPICS)
+    return f"""
+WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM feed_messages
+             WHERE topic IN ({topics})),
+parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM raw),
+checked AS (SELECT *, coalesce(j IS NOT NULL AND CASE topic {' '.join(branches)} END, false) AS valid FROM parsed)
+SELECT topic, "partition" AS partition, "offset" AS offset, "timestamp" AS arrival,
+       CASE WHEN NOT valid THEN NULL
+            WHEN topic = '{HEALTH_TOPIC}' THEN "timestamp"
+            WHEN topic IN ({untimed}) THEN NULL
+            ELSE coalesce(to_timestamp(floor(json_extract(j, '$.timestamp')::DOUBLE)), date_trunc('second', "timestamp"))
+       END AS ts, valid
+FROM checked"""
+
+
+def _route_sql() -> str:
+    from ..schemas import ROUTES
+    values = ", ".join(f"('{t}', '{layer}', '{target}')" for t, layer, target in ROUTES)
+    return f"""
+WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM feed_messages
+             WHERE regexp_matches(topic, '^RAW_', 'i')),
+routes(topic, layer, target) AS (VALUES {values})
+SELECT r.topic, r."partition" AS partition, r."offset" AS offset, routes.layer, routes.target
+FROM raw r JOIN routes USING (topic)"""
+
+
+DECODE_TOPIC_VALUES_SQL = _decode_sql()
+
+ROUTE_TOPICS_SQL = _route_sql()

@@ -139,3 +139,11 @@ def test_ingest_counts_add_up_with_dead_letters(spark, odd):
     stored = P.stored(spark, odd, "prices").count()
     rejected = I.dead_letters(raw).filter(F.col("api") == "RAW_G_PRICES").count()
     assert stored + rejected == prices.count()
+
+
+def test_route_and_decode_match_reference_sql(spark, sf001, odd):
+    from .reference import assert_same, duck
+    for base in (sf001, odd):
+        con = duck(base)
+        assert_same(P.route_topics(spark, base), con, P.ROUTE_TOPICS_SQL)
+        assert_same(P.decode_topic_values(spark, base), con, P.DECODE_TOPIC_VALUES_SQL)
