@@ -11,6 +11,7 @@ batch folders into one version when they grow many.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def batches(spark: SparkSession, warehouse: str, folder: str) -> DataFrame | None:
-    """Every row appended to a folder, over all batches, once (None if never written).
+    """Every row appended to a folder, over all batches, once (None if nothing was written).
 
     Rows carry their delivery identity, so a replayed delivery is an exact
     copy and collapses here.
@@ -36,7 +37,12 @@ def batches(spark: SparkSession, warehouse: str, folder: str) -> DataFrame | Non
     path = f"{warehouse}/{folder}"
     if not _exists(spark, path):
         return None
-    rows = spark.read.option("basePath", path).parquet(path).drop("batch")
+    try:
+        rows = spark.read.option("basePath", path).parquet(path).drop("batch")
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
     rows = rows.drop("date") if "ts" in rows.columns else rows
     return rows.distinct()
 
