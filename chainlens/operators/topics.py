@@ -78,12 +78,19 @@ def decode_topic(raw: DataFrame, topic: str) -> DataFrame:
 
 
 def decode(raw: DataFrame) -> DataFrame:
-    """All routed messages decoded, each by its own topic's layout."""
-    out = None
+    """All routed messages decoded, each by its own topic's layout, in one pass over the log."""
+    parsed = (raw.filter(F.col("topic").isin(*ROUTED_TOPICS))
+              .select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
+                      J.parse(F.col("value")).alias("v")))
+    v = F.col("v")
+    valid = ts = None
     for topic in ROUTED_TOPICS:
-        part = decode_topic(raw, topic)
-        out = part if out is None else out.unionByName(part)
-    return out
+        is_topic = F.col("topic") == topic
+        valid = F.when(is_topic, _valid_expr(v, topic)) if valid is None else valid.when(
+            is_topic, _valid_expr(v, topic))
+        ts = F.when(is_topic, _ts_expr(v, topic)) if ts is None else ts.when(is_topic, _ts_expr(v, topic))
+    with_valid = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return with_valid.withColumn("ts", ts).select("topic", "partition", "offset", "arrival", "ts", "valid", "v")
 
 
 def decode_topic_values(decoded: DataFrame) -> DataFrame:
