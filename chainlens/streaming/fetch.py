@@ -1,0 +1,64 @@
+"""Fetcher state carried across micro-batches of a landed-response stream.
+
+Two rules of the fetchers depend on earlier polls: a block poll is emitted
+only when its block number differs from the previous poll's, and a message
+id is emitted once per coin however many polls repeat it.  Both keep their
+state in Spark's state store with ``applyInPandasWithState``, keyed by
+source (polls of one source form one ordered sequence) or by (coin, id).
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ..operators import normalize as N
+
+BLOCK_POLL_SCHEMA = ("source string, fetched_at timestamp, ts timestamp, identifier bigint, size bigint, "
+                     "difficulty double, gas_limit double, gas_used double, no_of_transactions bigint")
+
+
+def block_polls(responses: DataFrame) -> DataFrame:
+    """Parsed Ethereum block polls of a response stream (one row per usable body)."""
+    good, _ = N._split(N.responses(responses, "eth_block"), "eth_block")
+    v = F.col("v")
+    txs = F.when(N.J.type_of(v, "transactions").startswith("ARRAY"),
+                 F.array_size(F.try_variant_get(v, "$.transactions", "array<variant>")))
+    return good.select(
+        "source", "fetched_at", F.col("fetched_at").alias("ts"), N._whole(v, "number").alias("identifier"),
+        N._whole(v, "size").alias("size"), N._num(v, "difficulty").alias("difficulty"),
+        N._num(v, "gasLimit").alias("gas_limit"), N._num(v, "gasUsed").alias("gas_used"),
+        txs.cast("bigint").alias("no_of_transactions"))
+
+
+def _changed_blocks(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    polls = pd.concat(list(batches), ignore_index=True).sort_values("fetched_at", kind="stable")
+    has_prev = state.exists
+    prev = state.get[0] if has_prev else None
+    keep = []
+    for ident in polls["identifier"].tolist():
+        ident = None if pd.isna(ident) else int(ident)
+        keep.append(not has_prev or ident != prev)
+        has_prev, prev = True, ident
+    state.update((prev,))
+    yield polls[keep]
+
+
+def emit_block_changes(polls: DataFrame) -> DataFrame:
+    """Drop polls whose block equals the previous poll's, across micro-batches.
+
+    Requires each micro-batch to hold polls later than the previous one's,
+    as a poller's own output does.
+    """
+    return polls.groupBy("source").applyInPandasWithState(
+        _changed_blocks, BLOCK_POLL_SCHEMA, "last_block bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+def new_messages(messages: DataFrame, watermark: str = "7 days") -> DataFrame:
+    """Each (coin, message id) once across polls; state kept for ``watermark`` after the poll."""
+    return (messages.withWatermark("fetched_at", watermark)
+            .dropDuplicatesWithinWatermark(["coin", "msg_id"]))
