@@ -134,11 +134,12 @@ def serving_views(spark: SparkSession, base_dir: str) -> DataFrame:
 def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str]) -> str:
     """Reference SQL of a first-wins fact table from the topic log (DuckDB JSON functions)."""
     number = "('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')"
-    kinds = {"number": number, "text": "('VARCHAR', 'NULL')"}
+    kinds = {"number": number, "text": "('VARCHAR', 'NULL')", "whole": "('UBIGINT', 'BIGINT', 'NULL')"}
+    casts = {"number": "DOUBLE", "whole": "BIGINT"}
     checks = " AND ".join(
         f"coalesce(json_type(j, '$.{f}') IN {kinds[k]}, true)" for f, _, k in fields + [("timestamp", "", "number")])
     cols = ", ".join(
-        (f"json_extract(j, '$.{f}')::DOUBLE AS {c}" if k == "number" else f"json_extract_string(j, '$.{f}') AS {c}")
+        (f"json_extract(j, '$.{f}')::{casts[k]} AS {c}" if k in casts else f"json_extract_string(j, '$.{f}') AS {c}")
         for f, c, k in fields)
     key_list = ", ".join(keys)
     not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
@@ -190,3 +191,54 @@ EXPAND_DIMENSIONS_SQL = _EXCHANGE_PRICES + """
 SELECT s.ts, s.coin, s.stock_market, s.price, a.long_name AS coin_name, a.description AS coin_description,
        m.long_name AS market_name, m.url AS market_url
 FROM stored s LEFT JOIN asset_enum a ON a.short_name = s.coin LEFT JOIN market_enum m ON m.short_name = s.stock_market"""
+
+
+_BTC_STATS = _stored_sql("RAW_B_BLOCK", [
+    ("blockTime", "block_time", "number"), ("nextRetarget", "next_retarget", "number"),
+    ("difficulty", "difficulty", "number"), ("estimatedSent", "estimated_sent", "number"),
+    ("minersRevenue", "miners_revenue", "number"), ("blockSize", "block_size", "whole")], ["ts"])
+
+INGEST_BTC_STATS_SQL = _BTC_STATS + """
+SELECT ts, block_time, next_retarget, difficulty, estimated_sent, miners_revenue, block_size FROM stored"""
+
+INGEST_RICH_ACCOUNTS_SQL = _stored_sql("RAW_G_RICH_ACC", [
+    ("coin", "coin", "text"), ("accountAddress", "account_address", "text"), ("balance", "balance", "number")],
+    ["ts", "coin"]) + "\nSELECT ts, coin, account_address, balance FROM stored"
+
+INGEST_SPECIAL_EVENTS_SQL = _stored_sql("RAW_B_SPECIAL_EVT", [("event", "event", "text")], ["ts"]) + \
+    "\nSELECT ts, event FROM stored"
+
+INGEST_RECOMMENDATIONS_SQL = _stored_sql("RAW_G_RECOMM", [
+    ("token", "token", "text"), ("score", "score", "number"), ("price", "price", "number")], ["ts"]) + \
+    "\nSELECT ts, token, score, price FROM stored"
+
+BTC_BLOCK_CUBE_SQL = _BTC_STATS + """
+SELECT CAST(ts AS DATE) AS date, avg(block_time) AS block_time, avg(next_retarget) AS next_retarget,
+       avg(difficulty) AS difficulty, avg(estimated_sent) AS estimated_sent, avg(miners_revenue) AS miners_revenue,
+       avg(block_size) AS block_size, count(*) AS row_count
+FROM stored GROUP BY 1"""
+
+_AGED = """,
+    params AS (SELECT (SELECT max(TRY_CAST(value AS BIGINT)) FROM app_settings WHERE name = 'aggregation_delay') AS delay,
+                      (SELECT max(aggregation_interval) FROM topic_settings WHERE topic = '{topic}') AS step),
+    aged AS (SELECT s.*, CAST(epoch(TIMESTAMPTZ '2024-05-01 00:00:00+00') - epoch(s.ts) AS BIGINT) AS age,
+                    p.delay, p.step FROM stored s, params p)"""
+
+COMPACT_PRICES_SQL = _PRICES + _AGED.format(topic="RAW_G_PRICES") + """
+SELECT ts, coin, price, market_cap, volume_24h, change_24h FROM aged WHERE age <= delay
+UNION ALL
+SELECT min(ts), coin, avg(price), max(market_cap), avg(volume_24h), avg(change_24h)
+FROM aged WHERE age > delay GROUP BY ceil(age / step), coin"""
+
+COMPACT_EXCHANGE_PRICES_SQL = _EXCHANGE_PRICES + _AGED.format(topic="RAW_G_PRICE_VOLA") + """
+SELECT ts, coin, stock_market, price FROM aged WHERE age <= delay
+UNION ALL
+SELECT min(ts), coin, stock_market, avg(price) FROM aged WHERE age > delay
+GROUP BY ceil(age / step), coin, stock_market"""
+
+COMPACT_BTC_STATS_SQL = _BTC_STATS + _AGED.format(topic="RAW_B_BLOCK") + """
+SELECT ts, block_time, next_retarget, difficulty, estimated_sent, miners_revenue, block_size FROM aged WHERE age <= delay
+UNION ALL
+SELECT min(ts), avg(block_time), avg(next_retarget), avg(difficulty), avg(estimated_sent), avg(miners_revenue),
+       CAST(NULL AS BIGINT)
+FROM aged WHERE age > delay GROUP BY ceil(age / step)"""
