@@ -11,9 +11,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Dates and epoch conversions of the warehouse are UTC; pin the session clock to it."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "GMT", "Z"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read one exported table; naming columns lets the scan prune the rest."""
+    ensure_utc(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
 
