@@ -192,3 +192,18 @@ SELECT TIMESTAMP '2024-05-01 00:00:00' AS ts, 'ETH' AS coin, address AS account_
        CAST(SUM(amount) AS DECIMAL(38,0)) AS balance
 FROM book WHERE ts <= TIMESTAMPTZ '2024-05-01 00:00:00+00'
 GROUP BY address ORDER BY balance DESC, address LIMIT 1"""
+
+
+def gini_messages(gini: DataFrame) -> DataFrame:
+    """Daily Gini rows as RAW_G_GINI messages (date as YYYY-MM-DD text)."""
+    from ..sources.topics import encode_topic
+    return encode_topic(gini, "RAW_G_GINI", {
+        "date": F.date_format("date", "yyyy-MM-dd"), "coin": F.col("coin"), "gini": F.col("gini")})
+
+
+def rich_account_messages(richest: DataFrame) -> DataFrame:
+    """Richest-account rows as RAW_G_RICH_ACC messages, balance as a double."""
+    from ..sources.topics import encode_topic, epoch_seconds
+    return encode_topic(richest, "RAW_G_RICH_ACC", {
+        "timestamp": epoch_seconds(F.col("ts")), "coin": F.col("coin"),
+        "accountAddress": F.col("account_address"), "balance": F.col("balance").cast("double")})

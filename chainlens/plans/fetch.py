@@ -71,3 +71,22 @@ def price_message_fields() -> dict:
 def encode_topic_messages(spark, base_dir):
     """Normalised quote records as RAW_G_PRICES messages."""
     return encode_topic(fetch_quotes(spark, base_dir), "RAW_G_PRICES", price_message_fields())
+
+
+# Error types carried by fetch-error messages.
+FETCH_ERROR = 1
+PARSE_ERROR = 2
+
+
+def error_messages(errors: DataFrame, error_type: int = FETCH_ERROR) -> DataFrame:
+    """Error rows (api, ts, message) as RAW_FETCH_ERRORS messages."""
+    return encode_topic(errors, "RAW_FETCH_ERRORS", {
+        "topic": F.col("api"), "timestamp": epoch_seconds(F.col("ts")), "error": F.col("message"),
+        "type": F.lit(error_type)})
+
+
+def heartbeat_messages(raw: DataFrame, source: str, producer: str) -> DataFrame:
+    """One RAW_HEALTH_CHECKS message per poll of a source: the producer name as a JSON string."""
+    polls = raw.filter(F.col("source") == source)
+    return polls.select(F.lit("RAW_HEALTH_CHECKS").alias("topic"), F.to_json(F.array(F.lit(producer)))
+                        .substr(F.lit(2), F.length(F.to_json(F.array(F.lit(producer)))) - 2).alias("value"))
