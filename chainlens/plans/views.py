@@ -70,8 +70,24 @@ ARRIVAL_TABLES = [
 ]
 
 
+def _time_source(spark: SparkSession, base_dir: str, table: str, col: str, raw: DataFrame) -> DataFrame:
+    """Rows whose latest ``col`` equals the stored table's.
+
+    When the time column is part of the table's key, every candidate key is
+    stored with its own time, so the latest time needs no first-wins pass.
+    """
+    from ..operators import ingest as I
+    from ..operators.keyed import split_null_keys
+    rule = I.FIRST_WINS.get(table)
+    if rule is not None and col in rule.keys:
+        return split_null_keys(rule.candidates(raw), rule.keys)[0]
+    return stored(spark, base_dir, table, raw)
+
+
 def last_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = {label: (stored(spark, base_dir, table), col) for label, table, col in ARRIVAL_TABLES}
+    from .ingest import raw_topics
+    raw = raw_topics(spark, base_dir)
+    tables = {label: (_time_source(spark, base_dir, table, col, raw), col) for label, table, col in ARRIVAL_TABLES}
     return Mon.last_arrivals(tables)
 
 
@@ -106,13 +122,14 @@ def register_serving_views(spark: SparkSession, base_dir: str) -> dict[str, Data
     and limit as they need; nothing is materialised.
     """
     from ..operators import ingest as I
-    from .ingest import raw_topics
+    from .ingest import raw_topics_once
 
-    views = {table: stored(spark, base_dir, table) for table in
+    raw = raw_topics_once(spark, base_dir)
+    views = {table: stored(spark, base_dir, table, raw) for table in
              ["prices", "exchange_prices", "eth_blocks", "btc_stats", "gas_quotes", "token_metrics",
               "tokens", "node_countries", "node_totals", "sentiment", "gini", "richest_accounts",
               "special_events", "recommendations", "heartbeats"]}
-    views["errors"] = stored(spark, base_dir, "errors").unionByName(I.dead_letters(raw_topics(spark, base_dir)))
+    views["errors"] = stored(spark, base_dir, "errors", raw).unionByName(I.dead_letters(raw))
     for name in LOOKUP_TABLES:
         views[name] = read_table(spark, base_dir, name)
     for name, df in views.items():
