@@ -207,3 +207,21 @@ def rich_account_messages(richest: DataFrame) -> DataFrame:
     return encode_topic(richest, "RAW_G_RICH_ACC", {
         "timestamp": epoch_seconds(F.col("ts")), "coin": F.col("coin"),
         "accountAddress": F.col("account_address"), "balance": F.col("balance").cast("double")})
+
+
+def richest_btc_holder(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                       k: int = 1) -> DataFrame:
+    """The Bitcoin holder with the largest all-time ledger balance, in BTC, stamped with the run time.
+
+    The ledger counterpart of the scraped Bitcoin rich list: the same top
+    account computed from the chain export instead of a web page.
+    """
+    top = L.richest_accounts(btc_ledger(spark, base_dir), as_of, k, "BTC", account="holder")
+    return top.withColumn("balance", F.col("balance") * F.lit(L.SATOSHI_TO_BTC))
+
+
+RICHEST_BTC_HOLDER_SQL = _BTC_BOOK + """
+SELECT TIMESTAMP '2024-05-01 00:00:00' AS ts, 'BTC' AS coin, holder AS account_address,
+       SUM(amount) * 1e-8 AS balance
+FROM book WHERE ts <= TIMESTAMPTZ '2024-05-01 00:00:00+00'
+GROUP BY holder ORDER BY SUM(amount) DESC, holder LIMIT 1"""

@@ -14,7 +14,7 @@ from .reference import assert_same, duck
 
 CHAIN_QUERIES = ["eth_ledger", "btc_ledger", "miner_fees", "eth_daily_net_flow", "btc_daily_net_flow",
                  "eth_daily_balances", "btc_daily_balances", "eth_large_holders", "eth_holder_ranks",
-                 "eth_gini_daily", "btc_sampled_holders", "btc_gini_daily", "richest_eth_account"]
+                 "eth_gini_daily", "btc_sampled_holders", "btc_gini_daily", "richest_eth_account", "richest_btc_holder"]
 
 
 @pytest.mark.parametrize("name", CHAIN_QUERIES)
