@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as I
 from ..operators import keyed
-from ..operators.topics import read_raw_topics
-from ..schemas import TABLE_COLUMNS
+from ..schemas import RAW_TOPIC_PATTERN, TABLE_COLUMNS
 from ..sources.topics import stream_topics
 from . import store
 
@@ -54,9 +53,11 @@ def write_microbatch(batch: DataFrame, batch_id: int, warehouse: str, parallelis
     """Append one micro-batch of envelopes to every folder it feeds.
 
     The folders are independent, so their writes run as concurrent Spark
-    jobs; the batch's envelopes are persisted once for all of them.
+    jobs; the batch's envelopes are persisted once for all of them.  Replays
+    inside or across batches are exact copies and collapse on read.
     """
-    raw = read_raw_topics(batch).persist()
+    raw = batch.filter(F.col("topic").rlike("(?i)" + RAW_TOPIC_PATTERN)).select(
+        "topic", "partition", "offset", "timestamp", "value").persist()
     try:
         outputs = batch_outputs(raw)
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
