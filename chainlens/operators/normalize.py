@@ -274,8 +274,8 @@ def eth_node_census(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---- messages -----------------------------------------------------------------------------------
 
-def messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per (coin, message id), from the earliest poll and first array position."""
+def message_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every message entry of every usable poll, with its poll time and array position."""
     resp = responses(raw, "messages:BTC.X", "messages:ETH.X")
     good, bad = _split(resp, "messages")
     coin = F.regexp_extract("source", r"^messages:([A-Z]+)\.X$", 1)
@@ -289,7 +289,12 @@ def messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.try_to_timestamp(J.get(m, "created_at", J.TEXT), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
         .alias("created_at"),
         F.when(J.is_text(tag), F.try_variant_get(tag, "$", "string")).alias("tag"))
-    keyed = parsed.filter(F.col("msg_id").isNotNull())
+    return parsed.filter(F.col("msg_id").isNotNull()), bad
+
+
+def messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per (coin, message id), from the earliest poll and first array position."""
+    keyed, bad = message_items(raw)
     first = keyed.groupBy("coin", "msg_id").agg(F.min_by(
         F.struct("created_at", "body", "tag"), F.struct("fetched_at", "pos")).alias("w"))
     rows = first.select("coin", "msg_id", "w.created_at", "w.body", "w.tag")

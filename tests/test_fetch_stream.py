@@ -37,3 +37,22 @@ def test_seed_keeps_na_code_and_empty_coordinates(spark):
     rows = {r.iso_code: r for r in load_seed(spark, path, "country_codes").collect()}
     assert rows["NA"].name == "Namibia" and rows["UM"].latitude is None
     assert rows["UM"].name == "Minor Outlying Islands, U.S." and rows["CI"].name == "Côte d'Ivoire"
+
+
+def test_message_ids_once_per_coin_across_batches(spark):
+    from chainlens.operators import normalize as N
+    folder = fresh_subdir(spark, "message-polls")
+    # Made-up overlapping message polls: the same message appears in three polls.
+    body = '{"messages": [{"id": 7, "body": "hodl", "created_at": "2024-03-01T00:00:00Z"}]}'
+    for i in range(3):
+        spark.createDataFrame([("messages:BTC.X", T0 + dt.timedelta(minutes=5 * i), body)],
+                              "source string, fetched_at timestamp, body string").write.parquet(f"{folder}/part{i}")
+    stream = (spark.readStream.schema("source string, fetched_at timestamp, body string")
+              .option("maxFilesPerTrigger", 1).parquet(f"{folder}/*"))
+    items, _ = N.message_items(stream)
+    run = fresh_subdir(spark, "message-stream")
+    query = (SF.new_messages(items.select("coin", "msg_id", "fetched_at", "body")).writeStream.format("parquet")
+             .option("path", f"{run}/out").option("checkpointLocation", f"{run}/ck")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{run}/out").count() == 1
