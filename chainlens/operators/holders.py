@@ -68,14 +68,13 @@ def _number_chunks(group: str):
 def numbered_chunks(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
     """Rows range-partitioned by (group, order), numbered within group and chunk.
 
-    The range exchange spreads one large group over many tasks; each task
-    numbers its sorted rows, and the result is checkpointed to the shared
-    folder so chunk ids stay fixed for the prefix-offset step.
+    The range exchange spreads one large group over many tasks (adaptive
+    execution may merge neighbouring ranges, which keeps them in order);
+    each task numbers its sorted rows, and the result is checkpointed to the
+    shared folder so chunk ids stay fixed for the prefix-offset step.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, F.col(group), *order).sortWithinPartitions(F.col(group), *order)
+    shared_dir(df.sparkSession)
+    ordered = df.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
     numbered = ordered.mapInPandas(_number_chunks(group), _numbering_schema(df))
     return numbered.checkpoint()
 
