@@ -77,17 +77,25 @@ def node_geo(node_countries: DataFrame, countries: DataFrame) -> DataFrame:
     return node_countries.join(geo, "country").select("ts", "coin", "latitude", "longitude", "nodes")
 
 
+def attach_dimension(facts: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str,
+                     columns: dict[str, str]) -> DataFrame:
+    """To-one lookup: every fact row once, with the named dimension columns (null when unmatched).
+
+    Dimensions (coins, exchanges, tokens, event types) are small lookups, so
+    they are broadcast; the dimension key is unique, so no fact row repeats.
+    """
+    dim = F.broadcast(dimension.select(F.col(dim_key).alias(fact_key),
+                                       *[F.col(src).alias(dst) for dst, src in columns.items()]))
+    return facts.join(dim, fact_key, "left").select(*facts.columns, *columns)
+
+
 def expand_dimensions(facts: DataFrame, assets: DataFrame, markets: DataFrame) -> DataFrame:
-    """Exchange price facts with coin and exchange attributes (to-one lookups)."""
-    coin_dim = F.broadcast(assets.select(F.col("short_name").alias("coin"),
-                                         F.col("long_name").alias("coin_name"),
-                                         F.col("description").alias("coin_description")))
-    market_dim = F.broadcast(markets.select(F.col("short_name").alias("stock_market"),
-                                            F.col("long_name").alias("market_name"),
-                                            F.col("url").alias("market_url")))
-    return (facts.join(coin_dim, "coin", "left").join(market_dim, "stock_market", "left")
-            .select("ts", "coin", "stock_market", "price", "coin_name", "coin_description",
-                    "market_name", "market_url"))
+    """Exchange price facts with coin and exchange attributes."""
+    with_coin = attach_dimension(facts, assets, "coin", "short_name",
+                                 {"coin_name": "long_name", "coin_description": "description"})
+    return attach_dimension(with_coin, markets, "stock_market", "short_name",
+                            {"market_name": "long_name", "market_url": "url"}).select(
+        "ts", "coin", "stock_market", "price", "coin_name", "coin_description", "market_name", "market_url")
 
 
 def latest_rows(df: DataFrame, key: str = "coin", time_col: str = "ts",
