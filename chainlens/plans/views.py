@@ -148,7 +148,7 @@ def serving_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str]) -> str:
+def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str], last: bool = False) -> str:
     """Reference SQL of a first-wins fact table from the topic log (DuckDB JSON functions)."""
     number = "('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')"
     kinds = {"number": number, "text": "('VARCHAR', 'NULL')", "whole": "('UBIGINT', 'BIGINT', 'NULL')"}
@@ -160,6 +160,7 @@ def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str])
         for f, c, k in fields)
     key_list = ", ".join(keys)
     not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    order = "arrival DESC, p DESC, o DESC" if last else "arrival, p, o"
     return f"""
     WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM feed_messages
                  WHERE topic = '{topic}'),
@@ -168,7 +169,7 @@ def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str])
     rows AS (SELECT coalesce(to_timestamp(floor(json_extract(j, '$.timestamp')::DOUBLE)),
                              date_trunc('second', "timestamp")) AS ts, {cols},
                     "timestamp" AS arrival, "partition" AS p, "offset" AS o FROM checked),
-    stored AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key_list} ORDER BY arrival, p, o) AS rn
+    stored AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key_list} ORDER BY {order}) AS rn
                               FROM rows WHERE {not_null}) WHERE rn = 1)"""
 
 
@@ -259,3 +260,51 @@ UNION ALL
 SELECT min(ts), avg(block_time), avg(next_retarget), avg(difficulty), avg(estimated_sent), avg(miners_revenue),
        CAST(NULL AS BIGINT)
 FROM aged WHERE age > delay GROUP BY ceil(age / step)"""
+
+
+INGEST_FETCH_ERRORS_SQL = _stored_sql("RAW_FETCH_ERRORS", [
+    ("topic", "api", "text"), ("error", "message", "text"), ("type", "error_type", "whole")], ["api", "ts"]) + \
+    "\nSELECT api, ts, message FROM stored"
+
+INGEST_SENTIMENT_SQL = _stored_sql("RAW_G_STOCKTWITS_FETCHER", [
+    ("msgId", "msg_id", "whole"), ("sentiment", "sentiment", "whole"), ("sentimentScore", "sentiment_score", "number"),
+    ("weightedScore", "weighted_score", "number"), ("coin", "coin", "text")], ["msg_id", "coin"]) + """
+SELECT ts, msg_id, coin, CAST(sentiment AS INTEGER) AS sentiment, sentiment_score, weighted_score FROM stored"""
+
+_TOKEN_METRICS = _stored_sql("RAW_E_TOKEN", [
+    ("token", "token", "text"), ("address", "address", "text"), ("name", "name", "text"),
+    ("holdersCount", "holders_count", "whole"), ("issuancesCount", "issuances_count", "whole"),
+    ("txsCount", "txs_count", "whole"), ("marketCapUsd", "market_cap_usd", "number"),
+    ("availableSupply", "available_supply", "number"), ("rate", "rate", "number"),
+    ("volume24h", "volume_24h", "number")], ["ts", "token"])
+
+INGEST_TOKEN_METRICS_SQL = _TOKEN_METRICS + """
+SELECT ts, token, holders_count, issuances_count, txs_count, coalesce(market_cap_usd, 0) AS market_cap_usd,
+       coalesce(available_supply, 0) AS available_supply, rate, volume_24h FROM stored"""
+
+_ETH_BLOCKS = _stored_sql("RAW_E_BLOCK", [
+    ("identifier", "identifier", "whole"), ("size", "size", "whole"), ("difficulty", "difficulty", "number"),
+    ("gasLimit", "gas_limit", "number"), ("gasUsed", "gas_used", "number"),
+    ("noOfTransactions", "no_of_transactions", "whole")], ["identifier"], last=True)
+
+INGEST_ETH_BLOCKS_SQL = _ETH_BLOCKS + """
+SELECT ts, identifier, size, difficulty, gas_limit, gas_used, no_of_transactions FROM stored"""
+
+ETH_BLOCK_CUBE_SQL = _ETH_BLOCKS + """
+SELECT CAST(ts AS DATE) AS date, avg(size) AS size, avg(difficulty) AS difficulty, avg(gas_limit) AS gas_limit,
+       avg(gas_used) AS gas_used, avg(no_of_transactions) AS no_of_transactions, count(*) AS blocks
+FROM stored GROUP BY 1"""
+
+COMPACT_ETH_BLOCKS_SQL = _ETH_BLOCKS + _AGED.format(topic="RAW_E_BLOCK") + """
+SELECT ts, identifier, size, difficulty, gas_limit, gas_used, no_of_transactions FROM aged WHERE age <= delay
+UNION ALL
+SELECT min(ts), min(identifier), CAST(floor(avg(size)) AS BIGINT), avg(difficulty), avg(gas_limit), avg(gas_used),
+       CAST(ceil(avg(no_of_transactions)) AS BIGINT)
+FROM aged WHERE age > delay GROUP BY ceil(age / step)"""
+
+INGEST_HEARTBEATS_SQL = """
+WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM feed_messages
+             WHERE topic = 'RAW_HEALTH_CHECKS'),
+parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM raw)
+SELECT json_extract_string(j, '$') AS api, max("timestamp") AS last_ping FROM parsed
+WHERE j IS NOT NULL AND json_type(j) = 'VARCHAR' GROUP BY 1"""
