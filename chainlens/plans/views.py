@@ -148,13 +148,15 @@ def serving_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str], last: bool = False) -> str:
+def _stored_sql(topic: str, fields: list[tuple[str, str, str]], keys: list[str], last: bool = False,
+                timed: bool = True) -> str:
     """Reference SQL of a first-wins fact table from the topic log (DuckDB JSON functions)."""
     number = "('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')"
     kinds = {"number": number, "text": "('VARCHAR', 'NULL')", "whole": "('UBIGINT', 'BIGINT', 'NULL')"}
     casts = {"number": "DOUBLE", "whole": "BIGINT"}
     checks = " AND ".join(
-        f"coalesce(json_type(j, '$.{f}') IN {kinds[k]}, true)" for f, _, k in fields + [("timestamp", "", "number")])
+        f"coalesce(json_type(j, '$.{f}') IN {kinds[k]}, true)"
+        for f, _, k in fields + ([("timestamp", "", "number")] if timed else []))
     cols = ", ".join(
         (f"json_extract(j, '$.{f}')::{casts[k]} AS {c}" if k in casts else f"json_extract_string(j, '$.{f}') AS {c}")
         for f, c, k in fields)
@@ -308,3 +310,24 @@ WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FR
 parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM raw)
 SELECT json_extract_string(j, '$') AS api, max("timestamp") AS last_ping FROM parsed
 WHERE j IS NOT NULL AND json_type(j) = 'VARCHAR' GROUP BY 1"""
+
+
+_GAS = _stored_sql("RAW_E_GASSTATION", [
+    ("safeGasPrice", "safe_gas_price", "number"), ("blockNumber", "block_number", "whole"),
+    ("blockTime", "block_time", "number")], ["block_number"], timed=False)
+
+INGEST_GAS_QUOTES_SQL = _GAS + "\nSELECT block_number, safe_gas_price, block_time FROM stored"
+
+BLOCKS_WITH_GAS_SQL = f"""
+SELECT b.ts, b.identifier, b.size, b.difficulty, b.gas_limit, b.gas_used, b.no_of_transactions,
+       g.safe_gas_price, g.block_time
+FROM ({INGEST_ETH_BLOCKS_SQL}) b JOIN ({INGEST_GAS_QUOTES_SQL}) g ON g.block_number = b.identifier"""
+
+INGEST_GINI_SQL = _stored_sql("RAW_G_GINI", [
+    ("date", "date_text", "text"), ("coin", "coin", "text"), ("gini", "gini", "number")], ["date", "coin"],
+    timed=False).replace("FROM checked),", ", CAST(try_strptime(json_extract_string(j, '$.date'), '%Y-%m-%d') AS DATE) AS date FROM checked),", 1) + """
+SELECT date, coin, gini FROM stored"""
+
+INGEST_TOKEN_DIMENSION_SQL = _TOKEN_METRICS.split("stored AS")[0].rstrip().rstrip(",") + """
+SELECT token AS symbol, arg_min(address, (arrival, p, o)) AS address, arg_min(name, (arrival, p, o)) AS name
+FROM rows WHERE token IS NOT NULL GROUP BY token"""

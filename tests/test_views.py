@@ -83,6 +83,7 @@ def test_more_tables_match_reference_sql(spark, sf001, odd):
         for name in ["ingest_btc_stats", "ingest_rich_accounts", "ingest_special_events", "ingest_recommendations",
                      "btc_block_cube", "compact_prices", "compact_exchange_prices", "compact_btc_stats",
                      "ingest_fetch_errors", "ingest_sentiment", "ingest_token_metrics", "ingest_eth_blocks",
-                     "eth_block_cube", "compact_eth_blocks", "ingest_heartbeats"]:
+                     "eth_block_cube", "compact_eth_blocks", "ingest_heartbeats", "ingest_gas_quotes",
+                     "blocks_with_gas", "ingest_gini", "ingest_token_dimension"]:
             fn = getattr(P, name, None) or getattr(V, name, None) or getattr(PC, name)
             assert_same(fn(spark, base), duck(base), getattr(V, name.upper() + "_SQL"))
