@@ -331,3 +331,45 @@ SELECT date, coin, gini FROM stored"""
 INGEST_TOKEN_DIMENSION_SQL = _TOKEN_METRICS.split("stored AS")[0].rstrip().rstrip(",") + """
 SELECT token AS symbol, arg_min(address, (arrival, p, o)) AS address, arg_min(name, (arrival, p, o)) AS name
 FROM rows WHERE token IS NOT NULL GROUP BY token"""
+
+
+_NODE_MESSAGES = """
+    WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM feed_messages
+                 WHERE topic IN ('RAW_G_NODE_DISTRIBUTION', 'RAW_G_N_PER_TIME')),
+    parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM raw),
+    checked AS (
+        SELECT * FROM parsed
+        WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+          AND coalesce(json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'), true)
+          AND coalesce(json_type(j, '$.coin') IN ('VARCHAR', 'NULL'), true)
+          AND (topic = 'RAW_G_N_PER_TIME' OR (
+               coalesce(json_type(j, '$.nodeCount') IN ('UBIGINT', 'BIGINT', 'NULL'), true)
+               AND coalesce(json_type(j, '$.countries') = 'NULL' OR (json_type(j, '$.countries') = 'OBJECT' AND
+                   coalesce(list_bool_and(list_transform(json_keys(j, '$.countries'),
+                       lambda k: json_type(json_extract(j, '$.countries'), '$."' || k || '"') IN ('VARCHAR', 'NULL'))),
+                       true)), true)))
+          AND (topic = 'RAW_G_NODE_DISTRIBUTION' OR
+               coalesce(json_type(j, '$.numOfNodes') IN ('UBIGINT', 'BIGINT', 'NULL'), true))),
+    msgs AS (SELECT topic, coalesce(to_timestamp(floor(json_extract(j, '$.timestamp')::DOUBLE)),
+                                    date_trunc('second', "timestamp")) AS ts,
+                    json_extract_string(j, '$.coin') AS coin,
+                    CASE WHEN topic = 'RAW_G_NODE_DISTRIBUTION' THEN json_extract(j, '$.nodeCount')::BIGINT
+                         ELSE json_extract(j, '$.numOfNodes')::BIGINT END AS num_of_nodes,
+                    j, "timestamp" AS arrival, "partition" AS p, "offset" AS o FROM checked),
+    entries AS (SELECT m.ts, m.coin, m.arrival, m.p, m.o, e.key AS country,
+                       CAST(trunc(TRY_CAST(json_extract_string(e.value, '$') AS DOUBLE)) AS BIGINT) AS nodes
+                FROM msgs m, json_each(m.j, '$.countries') e WHERE m.topic = 'RAW_G_NODE_DISTRIBUTION'),
+    countries_stored AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY ts, country, coin ORDER BY arrival, p, o) AS rn
+        FROM entries WHERE coin IS NOT NULL) WHERE rn = 1),
+    totals_stored AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY ts, coin ORDER BY arrival, p, o) AS rn
+        FROM msgs WHERE coin IS NOT NULL) WHERE rn = 1)"""
+
+INGEST_NODE_COUNTRIES_SQL = _NODE_MESSAGES + "\nSELECT ts, country, coin, nodes FROM countries_stored"
+
+INGEST_NODE_TOTALS_SQL = _NODE_MESSAGES + "\nSELECT ts, coin, num_of_nodes FROM totals_stored"
+
+NODE_GEO_SQL = _NODE_MESSAGES + """
+SELECT s.ts, s.coin, c.latitude, c.longitude, s.nodes FROM countries_stored s
+JOIN country_codes c ON c.iso_code = s.country"""
