@@ -373,3 +373,37 @@ INGEST_NODE_TOTALS_SQL = _NODE_MESSAGES + "\nSELECT ts, coin, num_of_nodes FROM
 NODE_GEO_SQL = _NODE_MESSAGES + """
 SELECT s.ts, s.coin, c.latitude, c.longitude, s.nodes FROM countries_stored s
 JOIN country_codes c ON c.iso_code = s.country"""
+
+
+_ARRIVAL_SOURCES = [
+    ("RAW_B_BLOCK", INGEST_BTC_STATS_SQL, "ts"), ("RAW_E_BLOCK", INGEST_ETH_BLOCKS_SQL, "ts"),
+    ("RAW_E_TOKEN", INGEST_TOKEN_METRICS_SQL, "ts"), ("RAW_G_GINI", INGEST_GINI_SQL, "date"),
+    ("RAW_G_NEWS", INGEST_SENTIMENT_SQL, "ts"), ("RAW_G_NODE_DISTRIBUTION", INGEST_NODE_COUNTRIES_SQL, "ts"),
+    ("RAW_G_N_PER_TIME", INGEST_NODE_TOTALS_SQL, "ts"), ("RAW_G_PRICES", INGEST_PRICES_SQL, "ts"),
+    ("RAW_G_PRICE_VOLA", INGEST_EXCHANGE_PRICES_SQL, "ts"), ("RAW_G_RICH_ACC", INGEST_RICH_ACCOUNTS_SQL, "ts"),
+]
+
+LAST_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS topic, (SELECT CAST(max({col}) AS TIMESTAMPTZ) FROM ({sql}) t) AS last_arrival"
+    for label, sql, col in _ARRIVAL_SOURCES)
+
+DATA_FRESHNESS_SQL = f"""
+SELECT a.topic, a.last_arrival,
+       CASE WHEN floor((epoch_us(TIMESTAMPTZ '2024-05-01 00:00:00+00') - epoch_us(a.last_arrival)) / 1000000)
+                 > s.fetch_interval THEN 'late' ELSE 'on-time' END AS status
+FROM ({LAST_ARRIVALS_SQL}) a JOIN topic_settings s ON s.topic = a.topic"""
+
+HEALTH_STATUS_SQL = f"""
+SELECT h.api, h.last_ping,
+       CASE WHEN floor((epoch_us(TIMESTAMPTZ '2024-05-01 00:00:00+00') - epoch_us(h.last_ping)) / 1000000)
+                 > (SELECT max(TRY_CAST(value AS BIGINT)) FROM app_settings WHERE name = 'health_ping_interval')
+            THEN 'down' ELSE 'up' END AS status
+FROM ({INGEST_HEARTBEATS_SQL}) h"""
+
+COMPACT_NODE_COUNTRIES_SQL = _NODE_MESSAGES + """,
+    stored AS (SELECT ts, country, coin, nodes FROM countries_stored)""" + _AGED.format(
+    topic="RAW_G_NODE_DISTRIBUTION") + """
+SELECT ts, country, coin, nodes FROM aged WHERE age <= delay
+UNION ALL
+SELECT min(ts), country, coin, CAST(ceil(avg(nodes)) AS BIGINT) FROM aged WHERE age > delay
+GROUP BY ceil(age / step), country, coin"""

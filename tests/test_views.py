@@ -85,6 +85,7 @@ def test_more_tables_match_reference_sql(spark, sf001, odd):
                      "ingest_fetch_errors", "ingest_sentiment", "ingest_token_metrics", "ingest_eth_blocks",
                      "eth_block_cube", "compact_eth_blocks", "ingest_heartbeats", "ingest_gas_quotes",
                      "blocks_with_gas", "ingest_gini", "ingest_token_dimension", "ingest_node_countries",
-                     "ingest_node_totals", "node_geo"]:
+                     "ingest_node_totals", "node_geo", "last_arrivals", "data_freshness", "health_status",
+                     "compact_node_countries"]:
             fn = getattr(P, name, None) or getattr(V, name, None) or getattr(PC, name)
             assert_same(fn(spark, base), duck(base), getattr(V, name.upper() + "_SQL"))
