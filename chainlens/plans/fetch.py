@@ -90,3 +90,52 @@ def heartbeat_messages(raw: DataFrame, source: str, producer: str) -> DataFrame:
     polls = raw.filter(F.col("source") == source)
     return polls.select(F.lit("RAW_HEALTH_CHECKS").alias("topic"), F.to_json(F.array(F.lit(producer)))
                         .substr(F.lit(2), F.length(F.to_json(F.array(F.lit(producer)))) - 2).alias("value"))
+
+
+# Reference SQL (DuckDB) of fetchers over the landed responses.
+def _num_sql(path: str, cast: str = "DOUBLE") -> str:
+    return (f"CASE WHEN json_type(body, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN json_extract(body, '{path}')::{cast} END")
+
+
+_POLLS = """
+    WITH polls AS (SELECT * FROM api_responses WHERE source = '{source}' AND json_valid(body)
+                   AND json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.{key}') <> 'NULL', false))"""
+
+FETCH_GAS_QUOTES_SQL = _POLLS.format(source="gas_station", key="blockNum") + f""",
+    rows AS (SELECT fetched_at, {_num_sql('$.safeLow')} AS safe_gas_price, {_num_sql('$.blockNum', 'BIGINT')} AS block_number,
+                    {_num_sql('$.block_time')} AS block_time FROM polls),
+    ordered AS (SELECT *, row_number() OVER (ORDER BY fetched_at) AS n,
+                       lag(block_number) OVER (ORDER BY fetched_at) AS prev FROM rows)
+SELECT safe_gas_price, block_number, block_time FROM ordered
+WHERE n = 1 OR block_number IS DISTINCT FROM prev"""
+
+FETCH_ETH_BLOCKS_SQL = _POLLS.format(source="eth_block", key="number") + f""",
+    rows AS (SELECT fetched_at AS ts, {_num_sql('$.number', 'BIGINT')} AS identifier, {_num_sql('$.size', 'BIGINT')} AS size,
+                    {_num_sql('$.difficulty')} AS difficulty, {_num_sql('$.gasLimit')} AS gas_limit,
+                    {_num_sql('$.gasUsed')} AS gas_used,
+                    CASE WHEN json_type(body, '$.transactions') = 'ARRAY'
+                         THEN CAST(json_array_length(body, '$.transactions') AS BIGINT) END AS no_of_transactions
+             FROM polls),
+    ordered AS (SELECT *, row_number() OVER (ORDER BY ts) AS n, lag(identifier) OVER (ORDER BY ts) AS prev FROM rows)
+SELECT ts, identifier, size, difficulty, gas_limit, gas_used, no_of_transactions FROM ordered
+WHERE n = 1 OR identifier IS DISTINCT FROM prev"""
+
+FETCH_BTC_STATS_SQL = f"""
+SELECT make_timestamp(CAST(floor(json_extract(body, '$.timestamp')::DOUBLE) * 1000 AS BIGINT)) AS ts,
+       {_num_sql('$.minutes_between_blocks')} AS block_time, {_num_sql('$.nextretarget')} AS next_retarget,
+       {_num_sql('$.difficulty')} AS difficulty, {_num_sql('$.estimated_btc_sent')} AS estimated_sent,
+       {_num_sql('$.miners_revenue_btc')} AS miners_revenue, {_num_sql('$.blocks_size', 'BIGINT')} AS block_size
+FROM api_responses WHERE source = 'btc_stats' AND json_valid(body) AND json_type(body) = 'OBJECT'
+  AND json_type(body, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"""
+
+FETCH_QUOTES_SQL = """
+SELECT r.fetched_at AS ts, a.short_name AS coin,
+       json_extract(r.body, '$.data."' || a.asset_id || '".quote.USD.price')::DOUBLE AS price,
+       json_extract(r.body, '$.data."' || a.asset_id || '".quote.USD.market_cap')::DOUBLE AS market_cap,
+       json_extract(r.body, '$.data."' || a.asset_id || '".quote.USD.volume_24h')::DOUBLE AS volume_24h,
+       json_extract(r.body, '$.data."' || a.asset_id || '".quote.USD.percent_change_24h')::DOUBLE / 100 AS change_24h
+FROM api_responses r CROSS JOIN asset_enum a
+WHERE r.source = 'quotes' AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+  AND json_type(r.body, '$.data') = 'OBJECT'
+  AND json_type(r.body, '$.data."' || a.asset_id || '"') IS NOT NULL"""

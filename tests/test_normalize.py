@@ -85,3 +85,13 @@ def test_rich_list_anywhere_in_page(spark):
                                                  ("rich_list:BTC", 0, "<html>busy</html>")]))
     assert [(r.coin, r.account_address, r.balance) for r in rows.collect()] == [("ETH", "q1", 12.5)]
     assert [r.api for r in errors.collect()] == ["RAW_G_RICH_ACC"]
+
+
+def test_fetchers_match_reference_sql(spark, sf001, odd):
+    from chainlens.plans import fetch as Fe
+
+    from .reference import assert_same, duck
+    for base in (sf001, odd):
+        con = duck(base)
+        for name in ["fetch_gas_quotes", "fetch_eth_blocks", "fetch_btc_stats", "fetch_quotes"]:
+            assert_same(getattr(Fe, name)(spark, base), con, getattr(Fe, name.upper() + "_SQL"))
