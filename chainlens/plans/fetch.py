@@ -139,3 +139,27 @@ FROM api_responses r CROSS JOIN asset_enum a
 WHERE r.source = 'quotes' AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
   AND json_type(r.body, '$.data') = 'OBJECT'
   AND json_type(r.body, '$.data."' || a.asset_id || '"') IS NOT NULL"""
+
+FETCH_EXCHANGE_PRICES_SQL = """
+WITH pairs AS (
+    SELECT r.fetched_at, c.coin, m.short_name,
+           '$.result."market:' || m.long_name || ':' || lower(c.coin) || m.quote_currency || '"' AS path, r.body
+    FROM api_responses r CROSS JOIN market_enum m CROSS JOIN (VALUES ('BTC'), ('ETH')) c(coin)
+    WHERE r.source = 'exchange_markets' AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+      AND json_type(r.body, '$.result') = 'OBJECT')
+SELECT fetched_at AS ts, coin, short_name AS stock_market, json_extract(body, path)::DOUBLE AS price
+FROM pairs WHERE json_type(body, path) IN ('UBIGINT', 'BIGINT', 'DOUBLE')"""
+
+
+def _sql_text(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
+FETCH_RICH_LIST_SQL = f"""
+WITH pages AS (
+    SELECT fetched_at, source, regexp_extract(body, '{_sql_text(N.RICH_ROW)}', 1) AS row_html
+    FROM api_responses WHERE source IN ('rich_list:BTC', 'rich_list:ETH'))
+SELECT fetched_at AS ts, regexp_extract(source, '^rich_list:(\\w+)$', 1) AS coin,
+       regexp_extract(row_html, '{_sql_text(N.RICH_LINK)}', 1) AS account_address,
+       TRY_CAST(regexp_extract(row_html, '{_sql_text(N.RICH_VALUE)}', 1) AS DOUBLE) AS balance
+FROM pages WHERE length(row_html) > 0"""

@@ -93,5 +93,6 @@ def test_fetchers_match_reference_sql(spark, sf001, odd):
     from .reference import assert_same, duck
     for base in (sf001, odd):
         con = duck(base)
-        for name in ["fetch_gas_quotes", "fetch_eth_blocks", "fetch_btc_stats", "fetch_quotes"]:
+        for name in ["fetch_gas_quotes", "fetch_eth_blocks", "fetch_btc_stats", "fetch_quotes",
+                     "fetch_exchange_prices", "fetch_rich_list"]:
             assert_same(getattr(Fe, name)(spark, base), con, getattr(Fe, name.upper() + "_SQL"))
