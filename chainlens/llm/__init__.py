@@ -9,3 +9,10 @@ Rules that hold for every operator: columns it adds replace input columns of
 the same name, other columns pass through, an empty table gives an empty
 result, and a null text counts as an empty one unless the operator says more.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions travel to the executors with their code, which don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

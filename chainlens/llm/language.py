@@ -3,41 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from chainlens.llm.grams import ranked
+
 DIMENSIONS = 1024
 UNKNOWN = "und"
 BATCH_CHARS = 1 << 20
+BATCH_TEXTS = 1 << 10
 GRAM_BLOCK = 4096
 
 
-@lru_cache(maxsize=None)
-def _letters() -> np.ndarray:
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-
-
-@lru_cache(maxsize=1 << 14)
 def letter_vector(code: int) -> np.ndarray:
     """A fixed random vector of -1 and 1 for a letter; code 0 is a word's edge."""
     return (2 * np.random.default_rng([7, code]).integers(0, 2, DIMENSIONS) - 1).astype(np.int8)
 
 
-def ranked(codes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct codes in order, and the place of each code among them."""
-    if span > 1 << 24:
-        return np.unique(codes, return_inverse=True)
-    present = np.zeros(span, bool)
-    present[codes] = True
-    distinct = np.flatnonzero(present)
-    place = np.zeros(span, np.int32)
-    place[distinct] = np.arange(len(distinct))
-    return distinct, place[codes]
-
-
 def bundle(texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
     """The summed n-gram vectors of the texts of each group.
 
@@ -47,12 +31,13 @@ def bundle(texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
     """
     lowered = [t.lower() for t in texts]
     codes = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-    codes[~_letters()[codes]] = 0
-    alphabet, at = ranked(np.append(codes, 0), 0x110000)
+    signs, at = ranked(codes, 0x110000)
+    is_letter = np.fromiter((chr(c).isalpha() for c in signs), bool, len(signs))
+    alphabet, at = np.append(0, signs[is_letter]), (np.cumsum(is_letter) * is_letter)[at]
     owner = np.repeat(groups, [len(t) + 1 for t in lowered])
-    middle = np.flatnonzero(codes[1:-1]) + 1
+    middle = np.flatnonzero(at[1:-1]) + 1
     size = len(alphabet)
-    grams, gram = ranked((at[middle - 1].astype(np.int64) * size + at[middle]) * size + at[middle + 1], size ** 3)
+    grams, gram = ranked((at[middle - 1] * size + at[middle]) * size + at[middle + 1], size ** 3)
     counts = np.bincount(owner[middle - 1].astype(np.int64) * len(grams) + gram, minlength=n_groups * len(grams))
     counts = counts.reshape(n_groups, len(grams)).astype(np.float32)
     letters = np.array([letter_vector(int(c)) for c in alphabet])
@@ -66,10 +51,10 @@ def bundle(texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
 
 
 def batches(texts: list[str]) -> Iterator[slice]:
-    """Runs of texts with about ``BATCH_CHARS`` characters each; a longer text stands alone."""
+    """Runs of up to ``BATCH_TEXTS`` texts and ``BATCH_CHARS`` characters; a longer text stands alone."""
     start = chars = 0
     for i, t in enumerate(texts):
-        if chars and chars + len(t) > BATCH_CHARS:
+        if i - start == BATCH_TEXTS or chars and chars + len(t) > BATCH_CHARS:
             yield slice(start, i)
             start, chars = i, 0
         chars += len(t)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlens.llm import decontaminate, language, mixing, neardup, sharding, topk
+from chainlens.llm import decontaminate, language, lines, mixing, neardup, quality, scoring, sharding, topk
 
 SIMHASH_WORDS = 3
 
@@ -25,9 +25,9 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sixteen shards of near-equal bytes, with each document's place in its shard."""
-    sharded = sharding.shard_documents(table(spark, base_dir, "documents"), shards=16)
-    return sharded.select("doc_id", "size", F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    docs = table(spark, base_dir, "documents").withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
+    sharded = sharding.shard_documents(docs, shards=16)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,3 +56,21 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     vectors = table(spark, base_dir, "embeddings").select(
         F.col("vec_id").alias("id"), topk.scaled_floor(F.col("embedding"), 1024).alias("vector"))
     return topk.top_k(vectors, F.col("id") % 100 == 0, 10)
+
+
+def good_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that read like the trusted ones of their language."""
+    labels = table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
+    judged = quality.judge(table(spark, base_dir, "documents"), labels)
+    return judged.where("keep").select("doc_id", "lang", "perplexity", "threshold")
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model of nine tenths of them."""
+    docs = table(spark, base_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 10) == 0)
+    return scoring.score_documents(docs, "held_out")
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line that repeats an earlier line of the corpus, exactly or nearly, with the line that stays."""
+    return lines.repeated_lines(table(spark, base_dir, "documents"))
