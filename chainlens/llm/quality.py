@@ -141,7 +141,7 @@ def judge(docs: DataFrame, trusted: DataFrame, order: int = ORDER, most_trusted:
     shards = -(-grams.count() // SHARD_GRAMS)
     total = F.lit(0.0)
     for s in range(shards):
-        own = grams.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == s).toPandas().sort_values("gram")
+        own = grams.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == s).toArrow().sort_by("gram")
         total = total + log_probability(content, own["gram"].to_numpy(), np.log10(own["p"].to_numpy()), order)
     size = F.octet_length(text)
     scores = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"),

@@ -31,8 +31,10 @@ DISCOUNT = 0.8
 SPELLING_ORDER = 5
 DOCUMENT_DISCOUNT, DOCUMENT_STRENGTH = 0.8, 200.0
 BURN_IN, SAMPLES = 2, 3
-#: Words with contexts of their own; with one digit for all others, at most 2048 ** 2 pairs.
-FREQUENT = 2047
+#: Words with contexts of their own; with one digit for all others, at most 1024 ** 2 pairs.
+FREQUENT = 1023
+#: Byte grams that go to every task at most; beyond it, spelling contexts get a byte shorter.
+MOST_GRAMS = 1 << 20
 #: Ends a spelled word; words hold no space.
 SPACE = 32
 CHUNKS = "chunk long, doc_id long, held_out boolean, ids array<int>, word string, id int, gram long, n long"
@@ -210,10 +212,16 @@ class Sample:
         return (sure + (STRENGTH + self.discount * self.tables) * base) / (STRENGTH + self.customers)
 
 
+def sorted_pairs(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ``gram`` and ``n`` columns of a bounded table, by gram."""
+    table = counts.select("gram", "n").toArrow().sort_by("gram")
+    return table["gram"].to_numpy(), table["n"].to_numpy()
+
+
 def gibbs_sweep(vocabulary: DataFrame, state: Sample) -> Sample:
     """Reseat every word's customers once and learn the spelling of the tables' words.
 
-    Tasks return the counts of byte grams, of which there are 256 ** 3 at most.
+    Tasks return the counts of byte grams; the last row of each batch counts its tables.
     """
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,11 +231,15 @@ def gibbs_sweep(vocabulary: DataFrame, state: Sample) -> Sample:
             n = np.bincount(ids, weights=tables[owner], minlength=len(grams)).astype(np.int64)
             yield pa.record_batch({"gram": np.append(grams, -1), "n": np.append(n, tables.sum())})
 
-    counts = (vocabulary.mapInArrow(sweep, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-              .where("n > 0").toPandas().sort_values("gram"))
-    grams, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
+    counts, order = vocabulary.mapInArrow(sweep, "gram long, n long"), SPELLING_ORDER
+    counts = counts.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
+    while order > 1 and counts.count() > MOST_GRAMS:
+        order -= 1
+        shorter = F.when(F.col("gram") < 0, F.col("gram")).otherwise(F.col("gram") % 256 ** order)
+        counts = counts.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))
+    grams, n = sorted_pairs(counts)
     rng = np.random.default_rng(state.seed)
-    spelling = Restaurants(grams[grams >= 0], n[grams >= 0], SPELLING_ORDER, 256, rng)
+    spelling = Restaurants(grams[grams >= 0], n[grams >= 0], order, 256, rng)
     return Sample(state.seed + 1, state.customers, int(n[grams < 0].sum()), state.discount, spelling)
 
 
@@ -293,9 +305,8 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
     rest = 1 - known.where("dish > 0").agg(F.coalesce(F.sum("p"), F.lit(0.0))).first()[0]
 
     chunks = stored(split_chunks(docs, frequent), "chunks")
-    pairs = chunks.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
-    contexts = [Restaurants(pairs["gram"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), 2, FREQUENT + 1,
-                            np.random.default_rng(s.seed)) for s in samples]
+    pairs = sorted_pairs(chunks.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")))
+    contexts = [Restaurants(*pairs, 2, FREQUENT + 1, np.random.default_rng(s.seed)) for s in samples]
     answers = (chunks.where("word is not null").select("chunk", "id", "word")
                .join(known.withColumnRenamed("word", "known_word"), F.col("word") == F.col("known_word"))
                .select(F.col("chunk").alias("to_chunk"), "id", "c", "p", "dish"))
