@@ -94,13 +94,12 @@ def dishes_of(words: pa.Array, frequent: list[str]) -> np.ndarray:
     return pc.index_in(words, pa.array(frequent, pa.string())).fill_null(-1).to_numpy() + 1
 
 
-def context_grams(dishes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each token's dish after the last frequent word before it in its document."""
+def context_grams(dishes: np.ndarray) -> np.ndarray:
+    """Each dish of a document after the last frequent word before it."""
     frequent = np.flatnonzero(dishes)
-    before = np.searchsorted(frequent, np.arange(len(dishes))) - 1
-    at = np.append(frequent, 0)[before]
-    inside = (before >= 0) & (at >= np.repeat(offsets[:-1], np.diff(offsets)))
-    return np.where(inside, dishes[at], 0).astype(np.int64) * (FREQUENT + 1) + dishes
+    before = np.searchsorted(frequent, np.arange(len(dishes)))
+    last = np.append(0, dishes[frequent])[before]
+    return last.astype(np.int64) * (FREQUENT + 1) + dishes
 
 
 def split_chunks(docs: DataFrame, frequent: list[str]) -> DataFrame:
@@ -115,9 +114,12 @@ def split_chunks(docs: DataFrame, frequent: list[str]) -> DataFrame:
                 yield rows(len(batch), chunk.number, doc_id=batch["doc_id"], held_out=batch["held_out"], ids=lists)
                 start += len(batch)
             yield rows(len(chunk.words), chunk.number, word=chunk.words, id=np.arange(len(chunk.words), dtype=np.int32))
-            grams = context_grams(dishes_of(chunk.words, frequent)[chunk.ids], chunk.offsets)
-            grams, n = np.unique(grams[chunk.learned], return_counts=True)
-            yield rows(len(grams), chunk.number, gram=grams, n=n)
+            dishes, n = dishes_of(chunk.words, frequent), np.zeros((FREQUENT + 1) ** 2, np.int64)
+            for a, b in zip(chunk.offsets, chunk.offsets[1:]):
+                if chunk.learned[a]:
+                    np.add.at(n, context_grams(dishes[chunk.ids[a:b]]), 1)
+            grams = np.flatnonzero(n)
+            yield rows(len(grams), chunk.number, gram=grams, n=n[grams])
 
     def rows(size: int, chunk: int, **columns) -> pa.RecordBatch:
         kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "ids": pa.list_(pa.int32()), "word": pa.string(),
@@ -306,7 +308,9 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
 
     chunks = stored(split_chunks(docs, frequent), "chunks")
     pairs = sorted_pairs(chunks.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")))
-    contexts = [Restaurants(*pairs, 2, FREQUENT + 1, np.random.default_rng(s.seed)) for s in samples]
+    every = np.arange((FREQUENT + 1) ** 2)
+    served = np.mean([Restaurants(*pairs, 2, FREQUENT + 1, np.random.default_rng(s.seed)).probability(every)
+                      for s in samples], axis=0).astype(np.float32)
     answers = (chunks.where("word is not null").select("chunk", "id", "word")
                .join(known.withColumnRenamed("word", "known_word"), F.col("word") == F.col("known_word"))
                .select(F.col("chunk").alias("to_chunk"), "id", "c", "p", "dish"))
@@ -315,17 +319,12 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
         answers = answers.sort_values("id")
         c, p, dish = (answers[k].to_numpy() for k in ("c", "p", "dish"))
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
-        offsets = np.concatenate(([0], np.cumsum(own["ids"].map(len))))
-        ids = np.concatenate(own["ids"].tolist())
-        grams, at = np.unique(context_grams(dish[ids], offsets), return_inverse=True)
-        served = np.mean([r.probability(grams) for r in contexts], axis=0)[at]
-        served *= np.where(dish[ids] > 0, 1.0, p[ids] / rest)
-        parts = [slice(a, b) for a, b in zip(offsets, offsets[1:])]
+        other = np.where(dish > 0, 1.0, p / rest)
         return pd.DataFrame({
-            "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": np.diff(offsets),
-            "n_known": [int((c[ids[k]] > 0).sum()) for k in parts], "train_tokens": total,
-            "base_score": [float(base[ids[k]].sum()) for k in parts],
-            "score": [document_score(ids[k], served[k]) for k in parts]})
+            "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": own["ids"].map(len),
+            "n_known": [int((c[i] > 0).sum()) for i in own["ids"]], "train_tokens": total,
+            "base_score": [float(base[i].sum()) for i in own["ids"]],
+            "score": [document_score(i, served[context_grams(dish[i])] * other[i]) for i in own["ids"]]})
 
     texts = chunks.where("ids is not null").select("chunk", "doc_id", "held_out", "ids")
     return texts.groupBy("chunk").cogroup(answers.groupBy("to_chunk")).applyInPandas(
