@@ -24,9 +24,14 @@ class Ingested(NamedTuple):
 
 
 def error_rows(df: DataFrame, message: Column | str, identity: bool = False) -> DataFrame:
-    """(api, ts, message) per rejected row; ``identity`` also keeps partition and offset."""
+    """(api, ts, message) per rejected row.
+
+    ``identity`` also keeps partition, offset and a hash of the row, which
+    tells several rejected rows of one message from copies of one row.
+    """
     msg = F.lit(message) if isinstance(message, str) else message
-    extra = [F.col("partition"), F.col("offset")] if identity else []
+    plain = [c for c, kind in df.dtypes if not kind.startswith(("map", "variant"))]
+    extra = [F.col("partition"), F.col("offset"), F.xxhash64(*plain).alias("row")] if identity else []
     return df.select(F.col("topic").alias("api"), F.col("arrival").alias("ts"), msg.alias("message"), *extra)
 
 

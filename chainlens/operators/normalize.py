@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json_shape as J
+from ..functions.timefns import in_time_range
 from ..operators.holders import rank_in_groups
 
 # Topic each source publishes to; error rows carry it as their api.
@@ -37,10 +38,11 @@ TOKEN_FIELDS = ["symbol", "address", "name", "holdersCount", "issuancesCount", "
 TOKEN_PRICE_FIELDS = ["ts", "marketCapUsd", "availableSupply", "rate", "volume24h"]
 
 # Rich-list page parts: the first body row of table tblOne, its first link
-# text and the first data-val attribute in that row.
-RICH_ROW = r"""(?is)<table\b[^>]*\bid\s*=\s*["']?tblOne["']?[^>]*>.*?<tbody\b[^>]*>\s*(<tr\b.*?</tr>)"""
+# text and the first cell's data-val attribute in that row.
+RICH_TABLE = r"""(?is)<table\b[^>]*\sid\s*=\s*(?:"tblOne"|'tblOne'|tblOne(?=[\s>]))[^>]*>(.*?)</table>"""
+RICH_ROW = r"(?is)<tbody\b[^>]*>\s*(<tr\b.*?</tr>)"
 RICH_LINK = r"(?is)<a\b[^>]*>(.*?)</a>"
-RICH_VALUE = r"""(?is)\bdata-val\s*=\s*["']([^"']*)["']"""
+RICH_VALUE = r"""(?is)<td\b[^>]*\sdata-val\s*=\s*["']([^"']*)["']"""
 
 
 def responses(raw: DataFrame, *sources: str) -> DataFrame:
@@ -53,10 +55,20 @@ def _num(v: Column, field: str) -> Column:
     return J.get(v, field, J.NUMBER)
 
 
+def _seconds_to_ts(seconds: Column) -> Column:
+    """A timestamp with its fraction of a second; null out of the timestamp range."""
+    return F.timestamp_seconds(F.when(in_time_range(seconds), seconds))
+
+
 def _whole(v: Column, field: str) -> Column:
     return F.when(J.has_kind(v, field, J.NUMBER), F.try_variant_get(v, "$." + field, "bigint"))
 
 
+def _rich_row(body: Column) -> Column:
+    """The first body row inside the rich-list table, and never one of a later table."""
+    return F.regexp_extract(F.regexp_extract(body, RICH_TABLE, 1), RICH_ROW, 1)
+
+
 def body_ok(source: str, v: Column, body: Column) -> Column:
     """Whether a body has the top-level part its source needs."""
     obj = J.is_object(v)
@@ -64,14 +76,14 @@ def body_ok(source: str, v: Column, body: Column) -> Column:
         "quotes": obj & J.type_of(v, "data").startswith("OBJECT"),
         "exchange_markets": obj & J.type_of(v, "result").startswith("OBJECT"),
         "btc_stats": obj & J.present(v, "timestamp") & J.has_kind(v, "timestamp", J.NUMBER)
-        & ~J.is_void(v, "timestamp"),
+        & ~J.is_void(v, "timestamp") & in_time_range(F.try_variant_get(v, "$.timestamp", "double") / 1000),
         "eth_block": obj & J.present(v, "number") & ~J.is_void(v, "number"),
         "gas_station": obj & J.present(v, "blockNum") & ~J.is_void(v, "blockNum"),
         "token_listing": obj & J.type_of(v, "tokens").startswith("ARRAY"),
         "btc_nodes": obj & J.type_of(v, "nodes").startswith("OBJECT"),
         "eth_nodes": J.is_array(v),
         "messages": obj & J.type_of(v, "messages").startswith("ARRAY"),
-        "rich_list": F.length(F.regexp_extract(body, RICH_ROW, 1)) > 0,
+        "rich_list": F.length(_rich_row(body)) > 0,
     }
     key = source.split(":")[0]
     return F.coalesce(checks[key], F.lit(False))
@@ -201,7 +213,11 @@ def gas_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---- token listing ------------------------------------------------------------------------------
 
 def token_listing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per listed token whose price is an object; incomplete entries are errors."""
+    """One row per listed token whose price is an object.
+
+    Entries whose price is false are skipped before anything else is checked;
+    other incomplete entries are errors.
+    """
     good, bad = _split(responses(raw, "token_listing"), "token_listing")
     entries = good.select("fetched_at", F.explode(
         F.try_variant_get(F.col("v"), "$.tokens", "array<variant>")).alias("t"))
@@ -216,16 +232,18 @@ def token_listing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     for name in TOKEN_PRICE_FIELDS:
         price_lacking = price_lacking | ~J.present(price, name)
     flagged = entries.withColumn("price", price).withColumn(
+        "unpriced", F.coalesce(F.try_variant_get(price, "$", "boolean") == F.lit(False), F.lit(False))
+        & price_type.startswith("BOOLEAN")).withColumn(
         "lacking", F.coalesce(~J.is_object(t) | lacking | (price_obj & price_lacking), F.lit(True)))
     p = F.col("price")
     rows = flagged.filter(~F.col("lacking") & price_obj).select(
-        F.timestamp_seconds(F.try_variant_get(p, "$.ts", "decimal(38,6)")).alias("ts"),
+        _seconds_to_ts(F.try_variant_get(p, "$.ts", "decimal(38,6)")).alias("ts"),
         J.get(t, "symbol", J.TEXT).alias("token"), J.get(t, "address", J.TEXT).alias("address"),
         J.get(t, "name", J.TEXT).alias("name"), _whole(t, "holdersCount").alias("holders_count"),
         _whole(t, "issuancesCount").alias("issuances_count"), _whole(t, "txsCount").alias("txs_count"),
         _num(p, "marketCapUsd").alias("market_cap_usd"), _num(p, "availableSupply").alias("available_supply"),
         _num(p, "rate").alias("rate"), _num(p, "volume24h").alias("volume_24h"))
-    errors = flagged.filter(F.col("lacking")).select(
+    errors = flagged.filter(F.col("lacking") & ~F.coalesce("unpriced", F.lit(False))).select(
         F.lit(SOURCE_TOPIC["token_listing"]).alias("api"), F.col("fetched_at").alias("ts"),
         F.lit("token entry lacks a field").alias("message"))
     return rows, bad.unionByName(errors)
@@ -248,7 +266,7 @@ def btc_node_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.schema_of_variant(F.get(a, 7)) == "STRING", F.try_variant_get(F.get(a, 7), "$", "string"))),
         lambda c: c.isNotNull())
     rows = good.select(
-        F.timestamp_seconds(F.try_variant_get(F.col("v"), "$.timestamp", "decimal(38,6)")).alias("ts"),
+        _seconds_to_ts(F.try_variant_get(F.col("v"), "$.timestamp", "decimal(38,6)")).alias("ts"),
         F.lit("BTC").alias("coin"), _whole(F.col("v"), "total_nodes").alias("node_count"),
         _count_map(codes).alias("countries"))
     return rows, bad
@@ -308,7 +326,7 @@ def rich_list(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     resp = raw.filter(F.col("source").isin("rich_list:BTC", "rich_list:ETH")).withColumn(
         "v", F.lit(None))
     good, bad = _split(resp, "rich_list")
-    row = F.regexp_extract("body", RICH_ROW, 1)
+    row = _rich_row(F.col("body"))
     rows = good.select(
         F.col("fetched_at").alias("ts"), F.regexp_extract("source", r"^rich_list:(\w+)$", 1).alias("coin"),
         F.regexp_extract(row, RICH_LINK, 1).alias("account_address"),
@@ -316,16 +334,17 @@ def rich_list(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-NORMALIZERS_NEEDING_NOTHING = {
-    "btc_stats": btc_stats, "eth_block": eth_blocks, "gas_station": gas_quotes,
-    "token_listing": token_listing, "btc_nodes": btc_node_counts, "eth_nodes": eth_node_census,
-    "messages": messages, "rich_list": rich_list,
-}
+# Fetchers whose only errors are unusable bodies and entries; block and gas
+# polls are left to ``_split``, which doesn't rank them.
+NORMALIZERS_NEEDING_NOTHING = (btc_stats, token_listing, btc_node_counts, eth_node_census, messages, rich_list)
+POLLED = ("eth_block", "gas_station")
 
 
 def fetch_errors(raw: DataFrame, assets: DataFrame, markets: DataFrame) -> DataFrame:
     """Error rows of every fetcher: unusable bodies, missing assets and markets, bad entries."""
     out = quotes(raw, assets)[1].unionByName(exchange_prices(raw, markets)[1])
-    for normalizer in NORMALIZERS_NEEDING_NOTHING.values():
+    for normalizer in NORMALIZERS_NEEDING_NOTHING:
         out = out.unionByName(normalizer(raw)[1])
+    for source in POLLED:
+        out = out.unionByName(_split(responses(raw, source), source)[1])
     return out

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json_shape as J
-from ..functions.timefns import epoch_seconds_to_ts
+from ..functions.timefns import epoch_seconds_to_ts, in_time_range
 from ..schemas import (HEALTH_TOPIC, RAW_TOPIC_PATTERN, ROUTED_TOPICS, ROUTES, TOPIC_FIELDS,
                        UNTIMED_TOPICS)
 
@@ -41,13 +41,16 @@ def route_topics(raw: DataFrame) -> DataFrame:
 
 
 def _valid_expr(v: Column, topic: str) -> Column:
-    """True when the record has its topic's JSON shape."""
+    """True when the record has its topic's JSON shape and, if timed, a time that can be stored."""
     if topic == HEALTH_TOPIC:
         cond = J.is_text(v)
     else:
         cond = J.is_object(v)
         for field, _, kind in TOPIC_FIELDS[topic]:
             cond = cond & J.has_kind(v, field, kind)
+        if topic not in UNTIMED_TOPICS:
+            time = F.try_variant_get(v, "$.timestamp", "double")
+            cond = cond & F.coalesce(in_time_range(time), F.lit(True))
     return F.coalesce(cond, F.lit(False))
 
 

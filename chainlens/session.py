@@ -44,6 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.sparkContext.getCheckpointDir() if hasattr(
             spark.sparkContext, "getCheckpointDir") else None
     if not value:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         value = tempfile.mkdtemp(prefix="chainlens-")
         spark.conf.set("spark.checkpoint.dir", value)
         spark.sparkContext.setCheckpointDir(value)

@@ -58,7 +58,10 @@ def emit_block_changes(polls: DataFrame) -> DataFrame:
         _changed_blocks, BLOCK_POLL_SCHEMA, "last_block bigint", "append", GroupStateTimeout.NoTimeout)
 
 
-def new_messages(messages: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Each (coin, message id) once across polls; state kept for ``watermark`` after the poll."""
-    return (messages.withWatermark("fetched_at", watermark)
-            .dropDuplicatesWithinWatermark(["coin", "msg_id"]))
+def new_messages(messages: DataFrame) -> DataFrame:
+    """Each (coin, message id) once across all polls, however late or far apart.
+
+    The ids seen stay in the state store for good, so it grows with the number
+    of distinct messages; use the RocksDB state store for long runs.
+    """
+    return messages.dropDuplicates(["coin", "msg_id"])

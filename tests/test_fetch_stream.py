@@ -42,10 +42,10 @@ def test_seed_keeps_na_code_and_empty_coordinates(spark):
 def test_message_ids_once_per_coin_across_batches(spark):
     from chainlens.operators import normalize as N
     folder = fresh_subdir(spark, "message-polls")
-    # Made-up overlapping message polls: the same message appears in three polls.
+    # Made-up overlapping message polls: the same message appears in three polls, a month apart.
     body = '{"messages": [{"id": 7, "body": "hodl", "created_at": "2024-03-01T00:00:00Z"}]}'
     for i in range(3):
-        spark.createDataFrame([("messages:BTC.X", T0 + dt.timedelta(minutes=5 * i), body)],
+        spark.createDataFrame([("messages:BTC.X", T0 + dt.timedelta(days=30 * i), body)],
                               "source string, fetched_at timestamp, body string").write.parquet(f"{folder}/part{i}")
     stream = (spark.readStream.schema("source string, fetched_at timestamp, body string")
               .option("maxFilesPerTrigger", 1).parquet(f"{folder}/*"))

@@ -57,8 +57,9 @@ def test_token_listing_false_price_and_missing_field(spark):
     full = ('{"symbol": "A", "address": "x", "name": "n", "holdersCount": 1, "issuancesCount": 2, "txsCount": 3, '
             '"price": {"ts": 1709251200, "marketCapUsd": null, "availableSupply": 1, "rate": 2, "volume24h": 3}}')
     skipped = '{"symbol": "B", "address": "x", "name": "n", "holdersCount": 1, "issuancesCount": 2, "txsCount": 3, "price": false}'
-    lacking = '{"symbol": "C", "address": "x", "holdersCount": 1, "issuancesCount": 2, "txsCount": 3, "price": false}'
-    body = '{"tokens": [' + ",".join([full, skipped, lacking]) + "]}"
+    skipped_too = '{"symbol": "C", "price": false}'
+    lacking = '{"symbol": "D", "address": "x", "holdersCount": 1, "issuancesCount": 2, "txsCount": 3}'
+    body = '{"tokens": [' + ",".join([full, skipped, skipped_too, lacking]) + "]}"
     rows, errors = N.token_listing(responses(spark, [("token_listing", 0, body)]))
     got = rows.collect()
     assert [(r.token, r.market_cap_usd, r.rate) for r in got] == [("A", None, 2.0)]
@@ -96,3 +97,18 @@ def test_fetchers_match_reference_sql(spark, sf001, odd):
         for name in ["fetch_gas_quotes", "fetch_eth_blocks", "fetch_btc_stats", "fetch_quotes",
                      "fetch_exchange_prices", "fetch_rich_list"]:
             assert_same(getattr(Fe, name)(spark, base), con, getattr(Fe, name.upper() + "_SQL"))
+
+
+def test_rich_list_row_of_another_table_is_not_taken(spark):
+    page = ('<table id="tblOne"><tbody></tbody></table><table id="tblTwo"><tbody>'
+            '<tr><td><a>other</a></td><td data-val="9">9</td></tr></tbody></table>')
+    rows, errors = N.rich_list(responses(spark, [("rich_list:ETH", 0, page)]))
+    assert rows.count() == 0 and errors.count() == 1
+
+
+def test_times_out_of_range_are_errors_or_null(spark):
+    stats = '{"timestamp": 1709294400000000000}'
+    rows, errors = N.btc_stats(responses(spark, [("btc_stats", 0, stats)]))
+    assert rows.count() == 0 and errors.count() == 1
+    nodes = '{"timestamp": 1709294400000000, "total_nodes": 1, "nodes": {}}'
+    assert [r.ts for r in N.btc_node_counts(responses(spark, [("btc_nodes", 0, nodes)]))[0].collect()] == [None]

@@ -1,7 +1,9 @@
+import datetime as dt
 import os
 
 from chainlens.operators import ingest as I
 from chainlens.plans import ingest as P
+from chainlens.schemas import ENVELOPE_SCHEMA
 from chainlens.session import fresh_subdir
 from chainlens.sources.tables import read_table
 from chainlens.streaming import ingest as S
@@ -52,3 +54,18 @@ def test_read_raw_topics_stream_matches_batch(spark, odd):
     batch = P.raw_topics(spark, odd)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_rejected_rows_and_wild_times_are_logged_one_by_one(spark):
+    # Made-up messages: three countries without a coin, and a time in microseconds.
+    nodes = '{"timestamp": 1709294400, "coin": null, "nodeCount": 6, "countries": {"DE": "1", "FR": "2", "US": "3"}}'
+    price = '{"timestamp": 1709294400000000, "coin": "BTC", "price": 1.0}'
+    at = dt.datetime(2024, 3, 1, 12)
+    feed = spark.createDataFrame([("RAW_G_NODE_DISTRIBUTION", 0, 1, at, nodes), ("RAW_G_PRICES", 0, 2, at, price)],
+                                 ENVELOPE_SCHEMA)
+    expected = sorted(I.dead_letters(feed).collect())
+    assert sum(r.api == "RAW_G_NODE_DISTRIBUTION" for r in expected) == 4
+    assert sum(r.api == "RAW_G_PRICES" for r in expected) == 1
+    run = fresh_subdir(spark, "reject-test")
+    S.write_microbatch(feed.union(feed), 0, f"{run}/wh")
+    assert sorted(store.read_errors(spark, f"{run}/wh").collect()) == expected
