@@ -45,7 +45,7 @@ class ItemIndex:
             self.sizes[size] = ([i for i, _ in own], [Counter(h.tolist()) for _, h in own], prints, near)
 
     def matches(self, text: bytes | None) -> list[dict]:
-        """The best window of each item that the text holds."""
+        """The most similar window of each item that the text holds, the first among equals."""
         words = words_of(text)
         if len(words) < SHINGLE:
             return []
