@@ -7,7 +7,7 @@ be checked field by field without a Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER = "number"   # any JSON number -> double
@@ -20,8 +20,13 @@ SPARK_TYPE = {NUMBER: "double", WHOLE: "bigint", TEXT: "string",
               TEXT_MAP: "map<string,string>", ANY: "string"}
 
 
-def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+def with_parsed(df: DataFrame, text: str, name: str = "v") -> DataFrame:
+    """Add the parsed form of a JSON text column.
+
+    A generator yields the value, so the optimizer can't copy the parse into
+    every filter and field that reads it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(text).alias(name)))))
 
 
 def _path(field: str) -> str:

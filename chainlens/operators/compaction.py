@@ -71,8 +71,18 @@ RULES = {
     "node_countries": CompactionRule(
         "node_countries", "RAW_G_NODE_DISTRIBUTION", ["country", "coin"],
         ["ts", "country", "coin", "nodes"], {"nodes": "ceil_avg"}),
+    # A stored market cap or supply of 0 stands for a missing value, so the largest is kept.
+    "token_metrics": CompactionRule(
+        "token_metrics", "RAW_E_TOKEN", ["token"],
+        ["ts", "token", "holders_count", "issuances_count", "txs_count", "market_cap_usd", "available_supply",
+         "rate", "volume_24h"],
+        {"holders_count": "ceil_avg", "issuances_count": "ceil_avg", "txs_count": "ceil_avg",
+         "market_cap_usd": "max", "available_supply": "max"}),
 }
 
+# Tables of the daily maintenance job.
+DAILY_TABLES = ["exchange_prices", "prices", "eth_blocks", "btc_stats", "node_countries"]
+
 
 def compaction_params(topic_settings: DataFrame, app_settings: DataFrame, topic: str,
                       delay_setting: str = "aggregation_delay") -> DataFrame:

@@ -111,3 +111,48 @@ def latest_rows(df: DataFrame, key: str = "coin", time_col: str = "ts",
     if mode == "any_key":
         return df.join(maxima.select(time_col).distinct(), time_col, "left_semi").select(*df.columns)
     raise ValueError(f"unknown mode {mode!r}")
+
+
+# KPIs compared with the price: table, columns, and the coin of tables without a coin column.
+PRICE_KPIS = [
+    ("sentiment", ["weighted_score"], None),
+    ("node_totals", ["num_of_nodes"], None),
+    ("gini", ["gini"], None),
+    ("btc_stats", ["block_time", "difficulty", "estimated_sent", "miners_revenue", "block_size"], "BTC"),
+    ("eth_blocks", ["gas_used", "no_of_transactions"], "ETH"),
+    ("blocks_with_gas", ["safe_gas_price"], "ETH"),
+]
+
+
+def daily_kpis(tables: dict[str, DataFrame], coins: tuple[str, ...] = ("BTC", "ETH")) -> DataFrame:
+    """``coin, kpi, date, value``: the unweighted daily mean of each column in ``PRICE_KPIS``."""
+    out = None
+    for table, columns, coin in PRICE_KPIS:
+        df = tables[table]
+        day = F.col("date") if "date" in df.columns else F.to_date("ts")
+        daily = (df.withColumn("coin", F.lit(coin) if coin else F.col("coin")).where(F.col("coin").isin(*coins))
+                 .groupBy("coin", day.alias("date")).agg(*[F.avg(c).alias(c) for c in columns])
+                 .unpivot(["coin", "date"], columns, "kpi", "value").select("coin", "kpi", "date", "value"))
+        out = daily if out is None else out.unionByName(daily)
+    return out
+
+
+def price_regression(prices: DataFrame, tables: dict[str, DataFrame],
+                     coins: tuple[str, ...] = ("BTC", "ETH")) -> DataFrame:
+    """Correlation and least-squares line of the daily price over each daily KPI.
+
+    One row per coin and KPI, also without data.  A line needs two days and a
+    KPI that varies; a correlation also needs a price that varies.
+    """
+    wanted = [(c, kpi) for _, columns, coin in PRICE_KPIS for kpi in columns for c in ([coin] if coin else coins)]
+    x, y = F.col("value"), F.col("avg_price")
+    varies = F.min(x) < F.max(x)
+    fitted = (daily_kpis(tables, coins).join(prices, ["coin", "date"]).where(x.isNotNull() & y.isNotNull())
+              .groupBy("coin", "kpi").agg(
+                  F.count("*").alias("days"),
+                  F.when(varies & (F.min(y) < F.max(y)), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y)))).alias("correlation"),
+                  F.when(varies, F.regr_slope(y, x)).alias("slope"),
+                  F.when(varies, F.regr_intercept(y, x)).alias("intercept")))
+    return (prices.sparkSession.createDataFrame(wanted, "coin string, kpi string").join(fitted, ["coin", "kpi"], "left")
+            .select("coin", "kpi", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
+                    "correlation", "slope", "intercept"))

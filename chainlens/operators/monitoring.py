@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefns import as_of_ts
+from ..schemas import RAW_TOPIC_PATTERN, ROUTED_TOPICS
+from .topics import decode
 
 
 def whole_seconds_between(earlier: Column, as_of: str) -> Column:
@@ -58,3 +60,39 @@ def topics_needing_rollup(topic_settings: DataFrame) -> DataFrame:
     """Topics whose aggregation interval differs from their fetch interval."""
     return topic_settings.filter(F.col("aggregation_interval") != F.col("fetch_interval")).select(
         "topic", "aggregation_interval", "fetch_interval")
+
+
+def delivery_report(feed: DataFrame, topic_settings: DataFrame) -> DataFrame:
+    """Per topic and arrival date: deliveries, messages, replays, gaps, invalid and late messages.
+
+    A gap is a message whose partition holds a lower offset but not the one
+    just below.  Each delivery also announces itself to the next offset, so one
+    grouping by offset removes replays and finds missing predecessors; texts
+    are decoded before it and don't cross the network.  ``invalid`` and
+    ``late`` are null for topics without a record layout, ``late`` also
+    without a fetch interval.
+    """
+    raw = feed.where(F.col("topic").rlike("(?i)" + RAW_TOPIC_PATTERN))
+    other = raw.where(~F.col("topic").isin(*ROUTED_TOPICS)).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
+        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("boolean").alias("valid"))
+    deliveries = decode(raw).drop("v").unionByName(other)
+    places = F.array(F.struct(F.col("offset").alias("at"), F.lit(True).alias("own")),
+                     F.struct((F.col("offset") + 1).alias("at"), F.lit(False).alias("own")))
+    own = F.col("own")
+    messages = (deliveries.select("*", F.inline(places)).groupBy("topic", "partition", "at").agg(
+        F.count_if(own).alias("n"), F.count_if(~own).alias("before"),
+        *[F.max(F.when(own, F.col(c))).alias(c) for c in ("arrival", "ts", "valid")]).where("n > 0"))
+    limits = topic_settings.groupBy("topic").agg(F.max("fetch_interval").alias("interval"))
+    delay = (F.unix_micros("arrival") - F.unix_micros("ts")) / 1_000_000
+    late = F.when(F.col("valid").isNotNull() & F.col("interval").isNotNull(),
+                  F.coalesce(F.col("valid") & (F.floor(delay) > F.col("interval")), F.lit(False)).cast("int"))
+    daily = (messages.join(F.broadcast(limits), "topic", "left")
+             .groupBy("topic", "partition", F.to_date("arrival").alias("date")).agg(
+                 F.sum("n").alias("deliveries"), F.count("*").alias("messages"), F.count_if(F.col("before") == 0).alias("starts"),
+                 F.min("at").alias("low"), F.sum((~F.col("valid")).cast("int")).alias("invalid"), F.sum(late).alias("late")))
+    first = F.min("low").over(Window.partitionBy("topic", "partition"))
+    return (daily.withColumn("gaps", F.col("starts") - (F.col("low") == first).cast("int"))
+            .groupBy("topic", "date").agg(*[F.sum(c).alias(c) for c in ("deliveries", "messages", "gaps", "invalid", "late")])
+            .select("topic", "date", "deliveries", "messages", (F.col("deliveries") - F.col("messages")).alias("replays"),
+                    "gaps", "invalid", "late"))

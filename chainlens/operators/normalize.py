@@ -47,8 +47,7 @@ RICH_VALUE = r"""(?is)<td\b[^>]*\sdata-val\s*=\s*["']([^"']*)["']"""
 
 def responses(raw: DataFrame, *sources: str) -> DataFrame:
     """Responses of the given sources with the parsed body ``v``."""
-    return (raw.filter(F.col("source").isin(*sources))
-            .select("source", "fetched_at", "body", J.parse(F.col("body")).alias("v")))
+    return J.with_parsed(raw.filter(F.col("source").isin(*sources)).select("source", "fetched_at", "body"), "body")
 
 
 def _num(v: Column, field: str) -> Column:
@@ -77,8 +76,8 @@ def body_ok(source: str, v: Column, body: Column) -> Column:
         "exchange_markets": obj & J.type_of(v, "result").startswith("OBJECT"),
         "btc_stats": obj & J.present(v, "timestamp") & J.has_kind(v, "timestamp", J.NUMBER)
         & ~J.is_void(v, "timestamp") & in_time_range(F.try_variant_get(v, "$.timestamp", "double") / 1000),
-        "eth_block": obj & J.present(v, "number") & ~J.is_void(v, "number"),
-        "gas_station": obj & J.present(v, "blockNum") & ~J.is_void(v, "blockNum"),
+        "eth_block": obj & J.present(v, "number"),
+        "gas_station": obj & J.present(v, "blockNum"),
         "token_listing": obj & J.type_of(v, "tokens").startswith("ARRAY"),
         "btc_nodes": obj & J.type_of(v, "nodes").startswith("OBJECT"),
         "eth_nodes": J.is_array(v),

@@ -66,15 +66,18 @@ def _ts_expr(v: Column, topic: str) -> Column:
     return F.when(F.col("valid"), ts)
 
 
+def _parsed(raw: DataFrame) -> DataFrame:
+    return J.with_parsed(raw, "value").select(
+        "topic", "partition", "offset", F.col("timestamp").alias("arrival"), "v")
+
+
 def decode_topic(raw: DataFrame, topic: str) -> DataFrame:
     """Parse one topic's messages by its layout.
 
     Output: topic, partition, offset, arrival, ts, valid and the parsed record
     ``v`` (a VARIANT) for typed access by the table writers.
     """
-    parsed = (raw.filter(F.col("topic") == topic)
-              .select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-                      J.parse(F.col("value")).alias("v")))
+    parsed = _parsed(raw.filter(F.col("topic") == topic))
     with_valid = parsed.withColumn("valid", _valid_expr(F.col("v"), topic))
     return with_valid.withColumn("ts", _ts_expr(F.col("v"), topic)).select(
         "topic", "partition", "offset", "arrival", "ts", "valid", "v")
@@ -82,9 +85,7 @@ def decode_topic(raw: DataFrame, topic: str) -> DataFrame:
 
 def decode(raw: DataFrame) -> DataFrame:
     """All routed messages decoded, each by its own topic's layout, in one pass over the log."""
-    parsed = (raw.filter(F.col("topic").isin(*ROUTED_TOPICS))
-              .select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-                      J.parse(F.col("value")).alias("v")))
+    parsed = _parsed(raw.filter(F.col("topic").isin(*ROUTED_TOPICS)))
     v = F.col("v")
     valid = ts = None
     for topic in ROUTED_TOPICS:

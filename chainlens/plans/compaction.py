@@ -45,6 +45,15 @@ def compact_node_countries(spark, base_dir, as_of: str = DEFAULT_AS_OF):
     return _compact_stored(spark, base_dir, "node_countries", as_of)
 
 
+def token_metrics_compaction(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the token metrics, replace them by their compacted form and return the table."""
+    warehouse = fresh_subdir(spark, "warehouse")
+    W.write_version(stored(spark, base_dir, "token_metrics"), warehouse, "token_metrics")
+    run_compaction(spark, warehouse, read_table(spark, base_dir, "topic_settings"),
+                   read_table(spark, base_dir, "app_settings"), as_of, ["token_metrics"])
+    return W.read_current(spark, warehouse, "token_metrics").select(*C.RULES["token_metrics"].columns)
+
+
 REPORT_SCHEMA = "table_name string, rows_before bigint, rows_after bigint, compacted bigint, created bigint"
 
 
@@ -59,7 +68,7 @@ def run_compaction(spark: SparkSession, warehouse: str, topic_settings: DataFram
     rerun at the same ``as_of`` is a no-op.
     """
     report = []
-    for table in tables or list(C.RULES):
+    for table in tables or C.DAILY_TABLES:
         rule = C.RULES[table]
         params = C.compaction_params(topic_settings, app_settings, rule.topic)
         current = W.read_current(spark, warehouse, table).select(*rule.columns)
@@ -79,7 +88,7 @@ def run_compaction(spark: SparkSession, warehouse: str, topic_settings: DataFram
 def history_compaction_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Store the five tables from the topic log, then run the maintenance job once."""
     warehouse = fresh_subdir(spark, "warehouse")
-    for table in C.RULES:
+    for table in C.DAILY_TABLES:
         W.write_version(stored(spark, base_dir, table), warehouse, table)
     return run_compaction(spark, warehouse, read_table(spark, base_dir, "topic_settings"),
                           read_table(spark, base_dir, "app_settings"), as_of)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..operators import market as M
 from ..operators import monitoring as Mon
+from ..session import fresh_subdir
 from ..sources.tables import read_table
-from .ingest import stored
+from ..sources.warehouse import read_current, write_version
+from .ingest import raw_topics, stored
 
 
 def price_spread(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,6 +72,29 @@ ARRIVAL_TABLES = [
 ]
 
 
+def stored_range(spark: SparkSession, base_dir: str, table: str = "eth_blocks",
+                 start: str | None = "2024-04-01 00:00:00", end: str | None = "2024-04-08 00:00:00") -> DataFrame:
+    """Stored rows from ``start`` up to but not including ``end``, written as a table and read by date."""
+    warehouse = fresh_subdir(spark, "warehouse")
+    write_version(stored(spark, base_dir, table), warehouse, table)
+    return read_current(spark, warehouse, table, start, end)
+
+
+def price_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each daily KPI of a coin moves with the coin's price."""
+    raw = raw_topics(spark, base_dir)
+    tables = {name: stored(spark, base_dir, name, raw)
+              for name in ("sentiment", "node_totals", "gini", "btc_stats", "eth_blocks", "gas_quotes")}
+    tables["blocks_with_gas"] = M.blocks_with_gas(tables["eth_blocks"], tables["gas_quotes"])
+    return M.price_regression(M.daily_avg_price(stored(spark, base_dir, "prices", raw)), tables)
+
+
+def topic_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, replays, lost offsets, unreadable and late messages per topic and day."""
+    return Mon.delivery_report(read_table(spark, base_dir, "feed_messages"),
+                               read_table(spark, base_dir, "topic_settings"))
+
+
 def _time_source(spark: SparkSession, base_dir: str, table: str, col: str, raw: DataFrame) -> DataFrame:
     """Rows whose latest ``col`` equals the stored table's.
 

@@ -36,14 +36,35 @@ def current_version(spark: SparkSession, warehouse: str, table: str) -> int | No
     return versions[-1] if versions else None
 
 
-def read_current(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """The committed current version of a table, without its partition column."""
+def in_range(df: DataFrame, start: str | None, end: str | None, column: str = "ts") -> DataFrame:
+    """Rows with ``start <= column < end``; an absent bound doesn't limit."""
+    time = F.col(column)
+    if start is not None:
+        df = df.where(time >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        df = df.where(time < F.lit(end).cast("timestamp"))
+    return df
+
+
+def read_current(spark: SparkSession, warehouse: str, table: str,
+                 start: str | None = None, end: str | None = None) -> DataFrame:
+    """The committed current version of a table, without its partition column.
+
+    ``start`` (inclusive) and ``end`` (exclusive) limit the rows' time; only
+    the date folders that the range touches are read.
+    """
     version = current_version(spark, warehouse, table)
     if version is None:
         raise FileNotFoundError(f"table {table} has no committed version in {warehouse}")
     df = spark.read.option("basePath", f"{warehouse}/{table}/v={version}").parquet(
         f"{warehouse}/{table}/v={version}")
-    return df.drop("date") if "ts" in df.columns else df
+    if "ts" not in df.columns:
+        return in_range(df, start, end, "date") if start or end else df
+    if start is not None:
+        df = df.where(F.col("date") >= F.to_date(F.lit(start).cast("timestamp")))
+    if end is not None:
+        df = df.where(F.col("date") <= F.to_date(F.lit(end).cast("timestamp")))
+    return in_range(df.drop("date"), start, end)
 
 
 def write_version(df: DataFrame, warehouse: str, table: str) -> int:
