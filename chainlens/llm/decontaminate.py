@@ -51,7 +51,8 @@ class ItemIndex:
             return []
         hashes = shingle_hashes(words, SHINGLE)
         hit = self.probe[hashes >> np.uint64(44)]
-        hit[hit] = np.isin(hashes[hit], self.known)
+        maybe = hashes[hit]
+        hit[hit] = self.known[np.searchsorted(self.known, maybe) % len(self.known)] == maybe
         if not hit.any():
             return []
         best: dict[tuple, tuple] = {}
