@@ -117,7 +117,8 @@ def _search(index: ItemIndex, text: Column) -> Column:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([index.matches(t) for t in texts], dtype=object)
 
-    return of(text.cast("binary"))
+    # Keeps the optimizer from copying the search into filters on its result.
+    return of.asNondeterministic()(text.cast("binary"))
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text",
