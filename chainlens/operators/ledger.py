@@ -82,23 +82,21 @@ def daily_net_flow(ledger: DataFrame, account: str) -> DataFrame:
             .agg(F.sum("amount").alias("net_flow")))
 
 
-def daily_balances(net_flow: DataFrame, account: str, as_of: str, days: int = 7) -> DataFrame:
+def daily_balances(ledger: DataFrame, account: str, as_of: str, days: int = 7) -> DataFrame:
     """End-of-day balance per account for the ``days`` days before ``as_of``'s date.
 
-    History before the window is folded into one opening row per account,
-    then every row is spread to the window days on or after its date and
-    summed; an account appears from its first active day, idle days carry
-    the balance, and nothing dated on or after ``as_of``'s date counts.
+    One aggregation per account sums what is booked up to the end of each day,
+    so the ledger is shuffled once.  An account appears from its first active
+    day, idle days carry the balance, and nothing dated on or after ``as_of``'s
+    date counts.
     """
-    today = F.to_date(as_of_ts(as_of))
-    first_day = F.date_sub(today, days)
-    opening_day = F.date_sub(today, days + 1)
-    past = net_flow.filter(F.col("date") < today)
-    folded = (past.groupBy(account, F.greatest(F.col("date"), opening_day).alias("date"))
-              .agg(F.sum("net_flow").alias("net_flow")))
-    spread = folded.select(account, "net_flow", F.explode(F.sequence(
-        F.greatest(F.col("date"), first_day), F.date_sub(today, 1))).alias("date"))
-    return spread.groupBy("date", account).agg(F.sum("net_flow").alias("balance"))
+    today, booked = F.to_date(as_of_ts(as_of)), F.to_date("ts")
+    ends = [F.date_sub(today, n) for n in range(days, 0, -1)]
+    sums = [F.struct(end.alias("date"), F.sum(F.when(booked <= end, F.col("amount"))).alias("balance"))
+            for end in ends]
+    totals = (ledger.filter(booked < today).groupBy(account)
+              .agg(F.min(booked).alias("since"), F.array(*sums).alias("balances")))
+    return totals.select(account, F.inline(F.filter("balances", lambda d: d["date"] >= F.col("since"))))
 
 
 def account_balances(ledger: DataFrame, account: str, as_of: str) -> DataFrame:

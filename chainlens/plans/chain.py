@@ -43,13 +43,11 @@ def btc_daily_net_flow(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def eth_daily_balances(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    flow = L.daily_net_flow(eth_ledger(spark, base_dir), "address")
-    return L.daily_balances(flow, "address", as_of).select("date", "address", "balance")
+    return L.daily_balances(eth_ledger(spark, base_dir), "address", as_of).select("date", "address", "balance")
 
 
 def btc_daily_balances(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    flow = L.daily_net_flow(btc_ledger(spark, base_dir), "holder")
-    bal = L.daily_balances(flow, "holder", as_of)
+    bal = L.daily_balances(btc_ledger(spark, base_dir), "holder", as_of)
     return bal.select("date", "holder", (F.col("balance") * F.lit(L.SATOSHI_TO_BTC)).alias("balance"))
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import normalize as N
 from ..sources.tables import read_table
-from ..sources.topics import encode_topic, epoch_seconds
+from ..sources.topics import encode_records, encode_topic, epoch_seconds
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,18 +59,9 @@ def fetch_error_rows(spark, base_dir):
                           read_table(spark, base_dir, "market_enum"))
 
 
-def price_message_fields() -> dict:
-    """JSON fields of a price message and the record columns they carry."""
-    return {
-        "timestamp": epoch_seconds(F.col("ts")), "coin": F.col("coin"), "price": F.col("price"),
-        "marketCap": F.col("market_cap"), "volume24h": F.col("volume_24h"),
-        "change24h": F.col("change_24h"),
-    }
-
-
 def encode_topic_messages(spark, base_dir):
     """Normalised quote records as RAW_G_PRICES messages."""
-    return encode_topic(fetch_quotes(spark, base_dir), "RAW_G_PRICES", price_message_fields())
+    return encode_records(fetch_quotes(spark, base_dir), "RAW_G_PRICES")
 
 
 # Error types carried by fetch-error messages.
@@ -85,11 +76,16 @@ def error_messages(errors: DataFrame, error_type: int = FETCH_ERROR) -> DataFram
         "type": F.lit(error_type)})
 
 
+def ping_messages(polls: DataFrame, producer: Column) -> DataFrame:
+    """One RAW_HEALTH_CHECKS message per poll: the producer's name as a JSON string."""
+    listed = F.to_json(F.array(producer))
+    return polls.select(F.lit("RAW_HEALTH_CHECKS").alias("topic"),
+                        listed.substr(F.lit(2), F.length(listed) - 2).alias("value"))
+
+
 def heartbeat_messages(raw: DataFrame, source: str, producer: str) -> DataFrame:
-    """One RAW_HEALTH_CHECKS message per poll of a source: the producer name as a JSON string."""
-    polls = raw.filter(F.col("source") == source)
-    return polls.select(F.lit("RAW_HEALTH_CHECKS").alias("topic"), F.to_json(F.array(F.lit(producer)))
-                        .substr(F.lit(2), F.length(F.to_json(F.array(F.lit(producer)))) - 2).alias("value"))
+    """Health messages of one source's polls."""
+    return ping_messages(raw.filter(F.col("source") == source), F.lit(producer))
 
 
 # Reference SQL (DuckDB) of fetchers over the landed responses.

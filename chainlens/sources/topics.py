@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import ENVELOPE_SCHEMA, RAW_TOPIC_PATTERN
+from ..functions.json_shape import TEXT_MAP
+from ..schemas import ENVELOPE_SCHEMA, RAW_TOPIC_PATTERN, TOPIC_FIELDS
 from .tables import stream_glob
 
 
@@ -27,6 +28,20 @@ def encode_topic(df: DataFrame, topic: str, fields: dict[str, Column]) -> DataFr
                      F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def encode_records(records: DataFrame, topic: str) -> DataFrame:
+    """One message per record, with the JSON fields of the topic's layout.
+
+    Readers of the topics expect times as epoch seconds and counts per country as text.
+    """
+    fields = {}
+    for name, column, kind in TOPIC_FIELDS[topic]:
+        if column == "timestamp":
+            fields[name] = epoch_seconds(F.col("ts"))
+        else:
+            fields[name] = F.col(column).cast("map<string,string>") if kind == TEXT_MAP else F.col(column)
+    return encode_topic(records, topic, fields)
+
+
 def write_messages(messages: DataFrame, folder: str, batch_id: int | None = None) -> None:
     """Append messages to a topic folder; a batch id makes a rewrite of the batch idempotent."""
     out = messages.withColumn("sent_at", F.current_timestamp())

@@ -40,8 +40,7 @@ def _ledger(spark):
 
 
 def test_worked_gini_example(spark):
-    flow = L.daily_net_flow(_ledger(spark), "address")
-    bal = L.daily_balances(flow, "address", "2024-01-10 00:00:00")
+    bal = L.daily_balances(_ledger(spark), "address", "2024-01-10 00:00:00")
     holders = H.large_holders(bal, "address").select("date", "address", "balance")
     got = {r.date: round(r.gini, 2) for r in H.gini_by_day(holders, "address", "ETH").collect()}
     expected = {dt.date(2024, 1, d): g for d, g in
@@ -50,9 +49,8 @@ def test_worked_gini_example(spark):
 
 
 def test_daily_balances_carry_and_window(spark):
-    flow = L.daily_net_flow(_ledger(spark), "address")
     bal = {(r.date, r.address): int(r.balance) for r in
-           L.daily_balances(flow, "address", "2024-01-10 00:00:00").collect()}
+           L.daily_balances(_ledger(spark), "address", "2024-01-10 00:00:00").collect()}
     assert bal[(dt.date(2024, 1, 3), "A")] == 100
     assert (dt.date(2024, 1, 4), "B") not in bal
     assert bal[(dt.date(2024, 1, 9), "B")] == 20

@@ -1,5 +1,6 @@
 """Physical-plan checks: pruned scans, pushed filters, no unpartitioned windows, bounded broadcasts."""
 
+from chainlens.operators import ledger as L
 from chainlens.plans import chain as C
 from chainlens.plans import ingest as P
 from chainlens.plans import views as V
@@ -15,6 +16,11 @@ def test_ledger_scans_read_only_needed_columns(spark, sf001):
     assert "gas_limit" not in plan
 
 
+def test_balances_shuffle_the_ledger_once(spark):
+    ledger = spark.createDataFrame([], "address string, ts timestamp, amount decimal(38,0)")
+    assert _plan(L.daily_balances(ledger, "address", "2024-05-01 00:00:00")).count("Exchange") == 1
+
+
 def test_topic_filter_reaches_the_scan(spark, sf001):
     plan = _plan(P.ingest_prices(spark, sf001))
     assert "EqualTo(topic,RAW_G_PRICES)" in plan

@@ -1,11 +1,15 @@
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlens.operators import ingest as I
 from chainlens.operators import topics as T
+from chainlens.operators.normalize import SOURCE_TOPIC
 from chainlens.plans import chain as C
 from chainlens.plans import fetch as Fe
+from chainlens.plans import publish as P
 from chainlens.schemas import ENVELOPE_SCHEMA
 
 
@@ -46,3 +50,45 @@ def test_error_and_heartbeat_messages_decode(spark):
     polls = spark.createDataFrame([("quotes", dt.datetime(2024, 5, 1), "{}")], "source string, fetched_at timestamp, body string")
     beats = _as_envelopes(Fe.heartbeat_messages(polls, "quotes", 'quotes "fetcher"'))
     assert I.ingest_heartbeats(beats).first().api == 'quotes "fetcher"'
+
+
+@pytest.fixture(scope="module")
+def published(spark, odd):
+    return P.publish_fetched_records(spark, odd).cache()
+
+
+def test_every_published_message_has_its_topics_layout(spark, odd, published):
+    assert T.decode(_as_envelopes(published)).filter("not valid").count() == 0
+    polls = spark.read.parquet(f"{odd}/api_responses.parquet").filter(F.col("source").isin(*SOURCE_TOPIC))
+    assert published.filter("topic = 'RAW_HEALTH_CHECKS'").count() == polls.count()
+
+
+@pytest.mark.parametrize("topic", sorted({topic for topic, _ in P.PRODUCERS}))
+def test_published_records_decode_back(spark, odd, published, topic):
+    decoded = T.records(_as_envelopes(published.filter(F.col("topic") == topic)), topic)
+    columns = [c for c in decoded.columns if c not in ("topic", "partition", "offset", "arrival", "ts")]
+    expected = None
+    for source, records in P.PRODUCERS:
+        if source == topic:
+            rows = records(spark, odd)
+            if "countries" in columns:
+                rows = rows.withColumn("countries", F.col("countries").cast("map<string,string>"))
+            rows = rows.select(*columns)
+            expected = rows if expected is None else expected.unionByName(rows)
+
+    def content(df):
+        return Counter(repr([sorted(v.items()) if isinstance(v, dict) else v for v in r]) for r in df.collect())
+
+    assert content(decoded.select(*columns)) == content(expected)
+    assert expected.count() > 0
+
+
+def test_chain_kpis_survive_a_missing_chain(spark, sf001, tmp_path):
+    for name in ("chain_traces", "chain_txs", "chain_blocks"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    rows = P.publish_chain_kpis(spark, str(tmp_path)).collect()
+    ginis = {(r.coin, r.date): r.value for r in rows if r.topic == "RAW_G_GINI"}
+    assert ginis == {(r.coin, r.date): r.gini for r in C.eth_gini_daily(spark, sf001).collect()}
+    richest = C.richest_eth_account(spark, sf001).first()
+    assert [(r.coin, r.date, r.account_address, r.value) for r in rows if r.topic == "RAW_G_RICH_ACC"] == [
+        ("ETH", dt.date(2024, 5, 1), richest.account_address, float(richest.balance))]
