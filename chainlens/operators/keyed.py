@@ -78,8 +78,3 @@ def last_wins(df: DataFrame, keys: list[str], table: str, columns: list[str]) ->
     winners = pick_per_key(keyed, keys, last=True)
     return Ingested(winners.select(*columns),
                     error_rows(null_keyed, f"null key ({', '.join(keys)}) for {table}"))
-
-
-def insert_absent(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Incoming rows whose key the stored table does not hold yet."""
-    return incoming.join(existing.select(*keys).distinct(), keys, "left_anti")

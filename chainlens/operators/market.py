@@ -81,11 +81,10 @@ def attach_dimension(facts: DataFrame, dimension: DataFrame, fact_key: str, dim_
                      columns: dict[str, str]) -> DataFrame:
     """To-one lookup: every fact row once, with the named dimension columns (null when unmatched).
 
-    Dimensions (coins, exchanges, tokens, event types) are small lookups, so
-    they are broadcast; the dimension key is unique, so no fact row repeats.
+    The dimension key is unique, so no fact row repeats.  Some dimensions, such
+    as tokens, grow with the stream; the join is chosen by their measured size.
     """
-    dim = F.broadcast(dimension.select(F.col(dim_key).alias(fact_key),
-                                       *[F.col(src).alias(dst) for dst, src in columns.items()]))
+    dim = dimension.select(F.col(dim_key).alias(fact_key), *[F.col(src).alias(dst) for dst, src in columns.items()])
     return facts.join(dim, fact_key, "left").select(*facts.columns, *columns)
 
 

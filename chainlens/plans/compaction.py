@@ -65,11 +65,15 @@ def run_compaction(spark: SparkSession, warehouse: str, topic_settings: DataFram
     committed, so a failure leaves the previous version current and no row
     is lost.  Date partitions that lose all their rows are simply absent from
     the new version.  A run that would change nothing writes nothing, so a
-    rerun at the same ``as_of`` is a no-op.
+    rerun at the same ``as_of`` is a no-op.  Tables whose topic has no row in
+    ``topic_settings``, a fixed lookup, are left alone and not reported.
     """
     report = []
+    configured = {r["topic"] for r in topic_settings.select("topic").distinct().collect()}
     for table in tables or C.DAILY_TABLES:
         rule = C.RULES[table]
+        if rule.topic not in configured:
+            continue
         params = C.compaction_params(topic_settings, app_settings, rule.topic)
         current = W.read_current(spark, warehouse, table).select(*rule.columns)
         recent, old = C.split_by_age(current, params, as_of)

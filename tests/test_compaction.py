@@ -65,6 +65,15 @@ def test_maintenance_run_is_stable_on_rerun(spark):
     assert sorted(map(tuple, W.read_current(spark, warehouse, "eth_blocks").collect())) == after_first
 
 
+def test_tables_of_unconfigured_topics_are_left_alone(spark):
+    warehouse = fresh_subdir(spark, "test-warehouse")
+    W.write_version(blocks(spark, [(200000, 1, 1), (200001, 2, 1)]), warehouse, "eth_blocks")
+    topics, app = settings(spark)
+    version = W.current_version(spark, warehouse, "eth_blocks")
+    assert PC.run_compaction(spark, warehouse, topics.limit(0), app, AS_OF, ["eth_blocks"]).count() == 0
+    assert W.current_version(spark, warehouse, "eth_blocks") == version
+
+
 def test_emptied_date_partitions_are_gone(spark):
     warehouse = fresh_subdir(spark, "test-warehouse")
     # With as_of at noon, one 86400 s bucket holds 23:00 and 01:00 across midnight: the later day empties.

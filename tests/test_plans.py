@@ -29,10 +29,7 @@ def test_topic_filter_reaches_the_scan(spark, sf001):
 def test_no_window_without_partition(spark, sf001):
     for df in (C.eth_daily_balances(spark, sf001), V.latest_rows_per_coin(spark, sf001),
                V.price_spread(spark, sf001)):
-        plan = _plan(df)
-        for line in plan.splitlines():
-            if "Window [" in line:
-                assert "partition" in line.lower() or "windowspecdefinition(" in line
+        assert "SinglePartition" not in _plan(df)
 
 
 def test_holder_ranks_use_range_partitioning(spark, sf001):

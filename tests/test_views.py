@@ -51,7 +51,10 @@ def test_spread_laws_and_views_on_odd_rows(spark, odd):
     assert spread and all(r.min_price <= r.avg_price <= r.max_price for r in spread if r.avg_price is not None)
     labels = {r.topic for r in V.last_arrivals(spark, odd).collect()}
     assert len(labels) == 10
-    assert V.node_geo(spark, odd).filter("latitude is null and longitude is null").count() >= 0
+    known = spark.read.parquet(f"{odd}/country_codes.parquet").withColumnRenamed("iso_code", "country")
+    placed = V.stored(spark, odd, "node_countries").join(known, "country").select("ts", "coin", "latitude", "longitude", "nodes")
+    got = V.node_geo(spark, odd)
+    assert got.count() == placed.count() > 0 and got.exceptAll(placed).isEmpty()
     facts = V.expand_dimensions(spark, odd)
     assert facts.count() == V.stored(spark, odd, "exchange_prices").count()
 
