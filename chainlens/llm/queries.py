@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlens.llm import decontaminate, language, lines, mixing, neardup, quality, scoring, sharding, topk
+from chainlens.llm import decontaminate, language, lines, mixing, neardup, quality, ranking, scoring, sharding, tokens, topk
 
 SIMHASH_WORDS = 3
 
@@ -74,3 +76,15 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line that repeats an earlier line of the corpus, exactly or nearly, with the line that stays."""
     return lines.repeated_lines(table(spark, base_dir, "documents"))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's place and checksum, read back from the corpus's token files."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = tokens.read_tokens(tokens.write_tokens(table(spark, base_dir, "documents"), tokenizer))
+    return found.select("doc_id", "start", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return ranking.rank(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
