@@ -7,9 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from chainlens.llm.shingles import BLOCK, bits_of, majority, packed, shingle_hashes, words_of
+from chainlens.llm.stored import stored
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
@@ -18,6 +19,7 @@ RADIUS = 23
 BLOCKS = 8
 WORDS_PER_INDEX = 200_000
 MATCHES = "array<struct<item_id: long, start: int, words: int, similarity: double>>"
+LEAKS = "doc_id long, item_id long, start int, words int, similarity double"
 
 
 class ItemIndex:
@@ -31,10 +33,14 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, list[bytes]]]):
         self.sizes: dict[int, tuple] = {}
         by_size: dict[int, list] = {}
+        self.short: dict[int, dict] = {}
         for item_id, words in items:
             hashes = shingle_hashes(words, SHINGLE)
-            by_size.setdefault(len(hashes), []).append((item_id, hashes))
-        self.known = np.unique(np.concatenate([h for own in by_size.values() for _, h in own]))
+            if len(words) < SHINGLE:
+                self.short.setdefault(len(words), {}).setdefault(int(hashes[0]), []).append(item_id)
+            else:
+                by_size.setdefault(len(hashes), []).append((item_id, hashes))
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[h for own in by_size.values() for _, h in own]]))
         self.probe = np.zeros(1 << 20, bool)
         self.probe[self.known >> np.uint64(44)] = True
         values = np.arange(256, dtype=np.uint8)
@@ -47,7 +53,20 @@ class ItemIndex:
     def matches(self, text: bytes | None) -> list[dict]:
         """The most similar window of each item that the text holds, the first among equals."""
         words = words_of(text)
-        if len(words) < SHINGLE:
+        return self._short_matches(words) + self._long_matches(words)
+
+    def _short_matches(self, words: list[bytes]) -> list[dict]:
+        """The first place of each item under five words, word for word."""
+        found = []
+        for size, items in self.short.items():
+            hashes = shingle_hashes(words, size) if len(words) >= size else np.zeros(0, np.uint64)
+            places = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))
+            firsts = {int(hashes[at]): at for at in places[::-1].tolist()}
+            found += [{"item_id": i, "start": at, "words": size, "similarity": 1.0} for h, at in firsts.items() for i in items[h]]
+        return found
+
+    def _long_matches(self, words: list[bytes]) -> list[dict]:
+        if len(words) < SHINGLE or not len(self.known):
             return []
         hashes = shingle_hashes(words, SHINGLE)
         hit = self.probe[hashes >> np.uint64(44)]
@@ -56,14 +75,14 @@ class ItemIndex:
         if not hit.any():
             return []
         best: dict[tuple, tuple] = {}
-        for size, (ids, counters, prints, near) in self.sizes.items():
-            size = min(size, len(hashes))
+        for own_size, (ids, counters, prints, near) in self.sizes.items():
+            size = min(own_size, len(hashes))
             for at in range(0, len(hashes) - size + 1, BLOCK):
                 part = slice(at, min(at + BLOCK + size - 1, len(hashes)))
                 for start, k in self._candidates(hashes[part], hit[part], size, prints, near):
                     found = similarity(Counter(hashes[at + start:at + start + size].tolist()), counters[k])
-                    if found >= LEAST_SIMILARITY and found > best.get((size, k), (0,))[0]:
-                        best[size, k] = (found, ids[k], at + start, size + SHINGLE - 1)
+                    if found >= LEAST_SIMILARITY and found > best.get((own_size, k), (0,))[0]:
+                        best[own_size, k] = (found, ids[k], at + start, size + SHINGLE - 1)
         return [{"item_id": i, "start": s, "words": n, "similarity": f} for f, i, s, n in best.values()]
 
     @staticmethod
@@ -101,7 +120,7 @@ def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[ItemIndex
     rows = items.select(F.col(item_id).cast("long"), F.col(text).cast("binary")).toLocalIterator()
     for key, content in rows:
         words = words_of(bytes(content) if content is not None else None)
-        if len(words) < SHINGLE:
+        if not words:
             continue
         if block and size + len(words) > WORDS_PER_INDEX:
             yield ItemIndex(block)
@@ -112,25 +131,27 @@ def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[ItemIndex
         yield ItemIndex(block)
 
 
-def _search(index: ItemIndex, text: Column) -> Column:
+def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
     @F.pandas_udf(MATCHES)
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([index.matches(t) for t in texts], dtype=object)
 
     # Keeps the optimizer from copying the search into filters on its result.
-    return of.asNondeterministic()(text.cast("binary"))
+    return docs.select("doc_id", F.explode(of.asNondeterministic()(F.col("text").cast("binary"))).alias("leak")).select("doc_id", "leak.*")
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text",
+def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Add ``leaks``: for each item found in the text, its best window and similarity.
+    """``doc_id, item_id, start, words, similarity``: the best window of each item found in each text.
 
     Every window with as many words as an item gets a SimHash of its five-word
     shingles; those near an item's fingerprint are compared exactly, and
-    similarity 0.8 counts as a leak.  Items and texts under five words have no
-    shingle and never match.  Items are read in blocks of bounded size, and
-    each block is sent to the documents, which don't move.
+    similarity 0.8 counts as a leak.  A text shorter than an item is one
+    window.  Items under five words are found word for word; texts and items
+    without words never match.  Repeated rows give repeated matches.  Items
+    are read in blocks of bounded size, and each block in turn is sent to the
+    documents, which don't move.
     """
-    found = [_search(index, F.col(text)) for index in item_blocks(items, item_id, item_text)]
-    empty = F.array().cast(MATCHES)
-    return docs.withColumn("leaks", F.concat(*found) if found else empty)
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    found = (_search(docs, index) for index in item_blocks(items, item_id, item_text))
+    return stored(docs.sparkSession, "leaks", found, LEAKS)

@@ -38,15 +38,17 @@ def bundle(texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
     middle = np.flatnonzero(at[1:-1]) + 1
     size = len(alphabet)
     grams, gram = ranked((at[middle - 1] * size + at[middle]) * size + at[middle + 1], size ** 3)
-    counts = np.bincount(owner[middle - 1].astype(np.int64) * len(grams) + gram, minlength=n_groups * len(grams))
-    counts = counts.reshape(n_groups, len(grams)).astype(np.float32)
+    cells, counts = np.unique(gram.astype(np.int64) * n_groups + owner[middle - 1], return_counts=True)
     letters = np.array([letter_vector(int(c)) for c in alphabet])
     once, twice = np.roll(letters, 1, axis=1), np.roll(letters, 2, axis=1)
     out = np.zeros((n_groups, DIMENSIONS))
     for start in range(0, len(grams), GRAM_BLOCK):
         g = grams[start:start + GRAM_BLOCK]
         bound = twice[g // size // size] * once[g // size % size] * letters[g % size]
-        out += counts[:, start:start + GRAM_BLOCK] @ bound.astype(np.float32)
+        own = slice(*np.searchsorted(cells, [start * n_groups, (start + len(g)) * n_groups]))
+        table = np.zeros((len(g), n_groups), np.float32)
+        table.ravel()[cells[own] - start * n_groups] = counts[own]
+        out += table.T @ bound.astype(np.float32)
     return out
 
 
@@ -113,3 +115,14 @@ def identify(text: Column, profiles: dict[str, np.ndarray]) -> Column:
         return pd.DataFrame({"lang": lang, "score": score})
 
     return of(text)
+
+
+def with_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents that have a language: those with a letter.
+
+    A missing ``lang`` becomes the nearest profile's, learned from the
+    documents that have one; it stays null when none has.
+    """
+    found = identify(F.col(text), learn_profiles(docs, text, lang))["lang"]
+    return (docs.where(F.col(text).rlike(r"\p{L}"))
+            .withColumn(lang, F.coalesce(F.col(lang), F.when(found != UNKNOWN, found))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from chainlens.llm.totals import with_running_total
 
@@ -63,8 +63,10 @@ def assign_positions(docs: DataFrame, schedules_for: Callable[[list], list] = cy
     1.  The source list (one row per source) is kept on the driver.
     """
     added = ("size", "source_size", "target", "copies", "positions")
-    docs = docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    found = docs.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    docs = docs.drop(*added).select(F.struct("*").alias("row"), F.col(source).alias("of"), size.alias("size"),
+                                    F.xxhash64(doc_id, text).alias("mixed"))
+    found = docs.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     schedules = schedules_for([r["source"] for r in found])
     sums = [cumulative(s) for s in schedules]
@@ -73,8 +75,8 @@ def assign_positions(docs: DataFrame, schedules_for: Callable[[list], list] = cy
         [(i, r["source"], r["size"], t, int(t // r["size"]) if r["size"] else 0, [float(w) for w in s], c)
          for i, (r, t, s, c) in enumerate(zip(found, targets, schedules, sums))],
         "_rank int, _source string, source_size long, target double, _epochs int, _weights array<double>, _sums array<double>")
-    docs = docs.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")))
-    docs = with_running_total(docs, "_rank", F.xxhash64(doc_id, text), F.col("size"), "_offset", sum(r["n"] for r in found))
+    docs = docs.join(F.broadcast(plan), F.col("of").eqNullSafe(F.col("_source")))
+    docs = with_running_total(docs, F.col("_rank"), F.col("mixed"), F.col("size"), "_offset", sum(r["n"] for r in found))
     partial = F.col("_offset") + F.col("size") / 2 < F.col("target") - F.col("_epochs") * F.col("source_size")
     docs = docs.withColumn("copies", F.col("_epochs") + partial.cast("int"))
 
@@ -90,10 +92,21 @@ def assign_positions(docs: DataFrame, schedules_for: Callable[[list], list] = cy
 
     wanted = F.when((F.col("copies") > 0) & (F.col("target") > 0), F.sequence(F.lit(0), F.col("copies") - 1))
     return (docs.withColumn("positions", F.coalesce(F.transform(wanted, position), F.array().cast("array<double>")))
-            .drop("_rank", "_source", "_epochs", "_weights", "_sums", "_offset"))
+            .select("row.*", *added))
 
 
 def training_order(assigned: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """One row per taken copy with its ``position``, range-sorted by position."""
     return (assigned.withColumn("position", F.explode("positions")).drop("positions")
             .orderBy("position", doc_id))
+
+
+def stored_order(docs: DataFrame) -> Column | None:
+    """The place of each row in the files it is read from, which keep a range-sorted table's order.
+
+    None for a table that isn't read from files.
+    """
+    if not docs.inputFiles():
+        return None
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.coalesce(file, F.lit(0).cast("long")), 40).bitwiseOR(F.col("_metadata.row_index"))

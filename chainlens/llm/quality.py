@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from chainlens.llm.grams import gram_ids
+from chainlens.llm.stored import stored
 
 ORDER = 5
 TRUSTED_DOCUMENTS = 20_000
@@ -128,8 +129,9 @@ def judge(docs: DataFrame, trusted: DataFrame, order: int = ORDER, most_trusted:
     ``LEAST_TRUSTED`` are known.  A null or empty text has no perplexity and
     is not kept; with no trusted text at all, everything else is.
 
-    Model probabilities go to the documents in shards of bounded size, and a
-    document's log probability is the sum over shards, so texts don't move.
+    Model probabilities go to the documents in shards of bounded size, one
+    after another, and a document's log probability is the sum over shards, so
+    texts don't move.  Rows with the same id, language and text count once.
     """
     ids = trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
     chosen = ids.orderBy(F.xxhash64("_trusted_id"), "_trusted_id").limit(most_trusted)
@@ -138,14 +140,20 @@ def judge(docs: DataFrame, trusted: DataFrame, order: int = ORDER, most_trusted:
                .join(F.broadcast(chosen), F.col("_id") == F.col("_trusted_id"), "left")
                .select("text", F.col("_trusted_id").isNotNull().alias("trusted")))
     grams = gram_probabilities(count_grams(learned, order).checkpoint(), order)
-    shards = -(-grams.count() // SHARD_GRAMS)
-    total = F.lit(0.0)
-    for s in range(shards):
-        own = grams.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == s).toArrow().sort_by("gram")
-        total = total + log_probability(content, own["gram"].to_numpy(), np.log10(own["p"].to_numpy()), order)
-    size = F.octet_length(text)
-    scores = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"),
-                         F.when(size > 0, F.pow(F.lit(10.0), -total / size)).alias("perplexity")).checkpoint()
+    shards = max(1, -(-grams.count() // SHARD_GRAMS))
+
+    def parts() -> Iterator[DataFrame]:
+        for s in range(shards):
+            own = grams.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == s).toArrow().sort_by("gram")
+            log = log_probability(content, own["gram"].to_numpy(), np.log10(own["p"].to_numpy()), order)
+            yield docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"),
+                              F.octet_length(text).alias("size"), log.alias("log"))
+
+    # Equal rows give equal parts, so the mean is right for them too.
+    size = F.col("size")
+    scores = (stored(docs.sparkSession, "perplexity", parts(), "doc_id long, lang string, hash long, size int, log double")
+              .groupBy("doc_id", "lang", "hash", "size").agg((F.avg("log") * shards).alias("total"))
+              .select("doc_id", "lang", F.when(size > 0, F.pow(F.lit(10.0), -F.col("total") / size)).alias("perplexity")).checkpoint())
     known = scores.join(ids, F.col("doc_id") == F.col("_trusted_id"), "left_semi").where("perplexity is not null")
     limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
     overall = known.agg(limit).first()[0]

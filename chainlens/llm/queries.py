@@ -49,8 +49,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity."""
-    found = decontaminate.with_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    return decontaminate.find_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -201,17 +201,24 @@ class Sample:
         self.seed, self.customers, self.tables, self.discount, self.spelling = seed, customers, tables, discount, spelling
 
     def reseat(self, words: Bytes, counts: np.ndarray, part: int) -> tuple:
-        """Tables per word given the other words' tables, the words' spelling probability, and their grams."""
+        """Tables per word given the other words' tables, the log of the words' spelling probability, and their grams."""
         grams, ids, owner = spelled(words)
         p = self.spelling.probability(grams) if self.spelling else np.full(len(grams), 1 / 256)
-        base = 10 ** np.bincount(owner, weights=np.log10(p)[ids], minlength=len(counts))
-        pull = (STRENGTH + self.discount * self.tables) * base
+        base = np.bincount(owner, weights=np.log(p)[ids], minlength=len(counts))
+        pull = (STRENGTH + self.discount * self.tables) * np.exp(base)
         tables = seat(counts, pull, self.discount, np.random.default_rng([self.seed, part]))
         return tables, base, (grams, ids, owner)
 
     def predictive(self, counts: np.ndarray, tables: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """The log of each word's probability; any word's is finite, however long the word."""
         sure = np.maximum(counts - self.discount * tables, 0)
-        return (sure + (STRENGTH + self.discount * self.tables) * base) / (STRENGTH + self.customers)
+        return log_sum(sure, STRENGTH + self.discount * self.tables, base) - np.log(STRENGTH + self.customers)
+
+
+def log_sum(sure: np.ndarray, spare: np.ndarray | float, logs: np.ndarray) -> np.ndarray:
+    """The log of ``sure + spare * exp(logs)``."""
+    known = np.log(sure, out=np.full(len(logs), -np.inf), where=sure > 0)
+    return np.logaddexp(known, np.log(spare) + logs)
 
 
 def sorted_pairs(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -246,24 +253,24 @@ def gibbs_sweep(vocabulary: DataFrame, state: Sample) -> Sample:
 
 
 def averaged(vocabulary: DataFrame, samples: list[Sample], frequent: list[str]) -> DataFrame:
-    """``word, c, p, dish``: the predictive probability of each word, averaged over the samples."""
+    """``word, c, log_p, dish``: the log of each word's predictive probability, averaged over the samples."""
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 20
         for k, batch in enumerate(batches):
-            words, counts, p = Bytes.of(batch["word"]), batch["c"].to_numpy(), 0
+            words, counts, logs = Bytes.of(batch["word"]), batch["c"].to_numpy(), -np.inf
             for state in samples:
                 tables, base, _ = state.reseat(words, counts, part + k)
-                p = p + state.predictive(counts, tables, base) / len(samples)
-            yield pa.record_batch({"word": batch["word"], "c": counts, "p": p, "dish": dishes_of(batch["word"], frequent)})
+                logs = np.logaddexp(logs, state.predictive(counts, tables, base) - np.log(len(samples)))
+            yield pa.record_batch({"word": batch["word"], "c": counts, "log_p": logs, "dish": dishes_of(batch["word"], frequent)})
 
-    return vocabulary.mapInArrow(average, "word string, c long, p double, dish int")
+    return vocabulary.mapInArrow(average, "word string, c long, log_p double, dish int")
 
 
-def document_score(ids: np.ndarray, p: np.ndarray) -> float:
+def document_score(ids: np.ndarray, logs: np.ndarray) -> float:
     """The log10 probability of a document's tokens in order.
 
-    ``p`` has each token's probability in its context.  The document's own
+    ``logs`` has the natural log of each token's probability in its context.  The document's own
     restaurant has a table for each word it has seen, and asks there for others.
     """
     order = np.argsort(ids, kind="stable")
@@ -273,7 +280,8 @@ def document_score(ids: np.ndarray, p: np.ndarray) -> float:
     tables = np.concatenate(([0], np.cumsum(before == 0)[:-1]))
     own = np.where(before > 0, before - DOCUMENT_DISCOUNT, 0)
     spare = DOCUMENT_STRENGTH + DOCUMENT_DISCOUNT * tables
-    return float(np.log10((own + spare * p) / (DOCUMENT_STRENGTH + np.arange(len(ids)))).sum())
+    found = log_sum(own, spare, logs) - np.log(DOCUMENT_STRENGTH + np.arange(len(ids)))
+    return float(found.sum() / np.log(10))
 
 
 def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -304,27 +312,28 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
         state = gibbs_sweep(vocabulary, state)
         samples = (samples + [state])[-SAMPLES:]
     known = stored(averaged(vocabulary, samples, frequent), "known")
-    rest = 1 - known.where("dish > 0").agg(F.coalesce(F.sum("p"), F.lit(0.0))).first()[0]
+    rest = 1 - known.where("dish > 0").agg(F.coalesce(F.sum(F.exp("log_p")), F.lit(0.0))).first()[0]
 
     chunks = stored(split_chunks(docs, frequent), "chunks")
     pairs = sorted_pairs(chunks.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")))
     every = np.arange((FREQUENT + 1) ** 2)
     served = np.mean([Restaurants(*pairs, 2, FREQUENT + 1, np.random.default_rng(s.seed)).probability(every)
-                      for s in samples], axis=0).astype(np.float32)
+                      for s in samples], axis=0)
+    served = np.log(served).astype(np.float32)
     answers = (chunks.where("word is not null").select("chunk", "id", "word")
                .join(known.withColumnRenamed("word", "known_word"), F.col("word") == F.col("known_word"))
-               .select(F.col("chunk").alias("to_chunk"), "id", "c", "p", "dish"))
+               .select(F.col("chunk").alias("to_chunk"), "id", "c", "log_p", "dish"))
 
     def score(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("id")
-        c, p, dish = (answers[k].to_numpy() for k in ("c", "p", "dish"))
+        c, logs, dish = (answers[k].to_numpy() for k in ("c", "log_p", "dish"))
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
-        other = np.where(dish > 0, 1.0, p / rest)
+        other = np.where(dish > 0, 0.0, logs - np.log(rest))
         return pd.DataFrame({
             "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": own["ids"].map(len),
             "n_known": [int((c[i] > 0).sum()) for i in own["ids"]], "train_tokens": total,
             "base_score": [float(base[i].sum()) for i in own["ids"]],
-            "score": [document_score(i, served[context_grams(dish[i])] * other[i]) for i in own["ids"]]})
+            "score": [document_score(i, served[context_grams(dish[i])] + other[i]) for i in own["ids"]]})
 
     texts = chunks.where("ids is not null").select("chunk", "doc_id", "held_out", "ids")
     return texts.groupBy("chunk").cogroup(answers.groupBy("to_chunk")).applyInPandas(

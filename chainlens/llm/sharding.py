@@ -8,6 +8,8 @@ from chainlens.llm.totals import with_running_total
 
 FIRST_BITS, MORE_BITS = 12, 8
 ID_BITS = 24
+#: At most 2 ** 17 rows in order are numbered in one task.
+ORDER_BITS = 17
 
 
 def sort_key(text: Column, doc_id: Column) -> Column:
@@ -61,17 +63,24 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> tuple[list
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.001,
-                    text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+                    text: str = "text", doc_id: str = "doc_id", order: Column | None = None) -> DataFrame:
     """Add ``size``, ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in each shard).
 
     A row's size is its UTF-8 bytes plus one; a null text has no bytes.  The
     shards' sizes differ by no more than ``tolerance`` of a shard, or by one
     document where single documents are larger than that.  Rows with the same
     id and text share a key and so a shard.  Documents cross the network once.
+
+    With ``order``, a different whole number of 0 or more for each row, shards
+    and slots follow it instead: shard 0 begins with the smallest.
     """
-    docs = docs.drop("size", "shard", "slot").withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1)
-    key = sort_key(F.col(text), F.col(doc_id))
-    splitters, rows = find_splitters(docs.select(key.alias("key"), "size").checkpoint(), shards, tolerance)
+    docs = docs.drop("size", "shard", "slot")
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+    key = sort_key(F.col(text), F.col(doc_id)) if order is None else order
+    docs = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key"), F.xxhash64(doc_id).alias("mixed"))
+    splitters, rows = find_splitters(docs.select("key", "size").checkpoint(), shards, tolerance)
     bounds = F.array(*[F.lit(s).cast("long") for s in splitters if s < 1 << 63]).cast("array<bigint>")
-    docs = docs.withColumn("_key", key).withColumn("shard", F.size(F.filter(bounds, lambda s: s <= F.col("_key"))))
-    return with_running_total(docs.drop("_key"), "shard", F.xxhash64(doc_id), F.lit(1).cast("long"), "slot", rows)
+    docs = docs.withColumn("shard", F.size(F.filter(bounds, lambda s: s <= F.col("key"))))
+    place, bucket = (F.col("mixed"), None) if order is None else (F.col("key"), F.shiftright("key", ORDER_BITS))
+    return (with_running_total(docs, F.col("shard"), place, F.lit(1).cast("long"), "slot", rows, bucket)
+            .select("row.*", "size", "shard", "slot"))

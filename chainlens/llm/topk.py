@@ -8,10 +8,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from chainlens.llm.stored import stored
+
 LEAF = 256
 TREE_ROWS = 1 << 16
 QUERY_BLOCK = 4096
 NOTHING = -np.iinfo(np.int64).max
+FOUND = "query_id long, vec_id long, score long"
 
 
 def scaled_floor(vector: Column, scale: int) -> Column:
@@ -111,7 +114,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     the smaller id, vectors are compared with those of equal length only, and
     null or empty ones take no part.
 
-    Queries are taken in blocks of bounded size.  The k-th best score among a
+    Queries are taken in blocks of bounded size, one after another.  The k-th best score among a
     block's own rows is shared with all tasks as the first bound.  Each task
     builds a ball tree over the rows it holds, up to ``TREE_ROWS`` at a time,
     and carries the scores from tree to tree.
@@ -120,15 +123,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     queries, vectors = vectors.where(is_query).select("id", "vector"), vectors.select("id", "vector")
     rows = queries.count()
     blocks = -(-rows // QUERY_BLOCK)
-    found = [_search(vectors, queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).toPandas(), k)
-             for b in range(blocks)]
-    if not found:
-        found = [vectors.selectExpr("id as query_id", "id as vec_id", "id as score").limit(0)]
-    merged = found[0]
-    for more in found[1:]:
-        merged = merged.union(more)
+    found = (_search(vectors, queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).toPandas(), k)
+             for b in range(blocks))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (stored(vectors.sparkSession, "nearest", found, FOUND).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
@@ -163,4 +161,4 @@ def _search(vectors: DataFrame, block: pd.DataFrame, k: int) -> DataFrame:
             yield pd.DataFrame({"query_id": search.ids[q], "vec_id": search.found[q, place], "score": search.scores[q, place]})
             search.reset()
 
-    return vectors.mapInPandas(run, "query_id long, vec_id long, score long")
+    return vectors.mapInPandas(run, FOUND)

@@ -1,8 +1,10 @@
 """Benchmark items inside documents, exact and with changed words."""
 
 import random
+from collections import Counter
 
-from chainlens.llm.decontaminate import with_leaks
+from chainlens.llm import decontaminate
+from chainlens.llm.decontaminate import find_leaks
 
 SCHEMA = "doc_id long, text string, leaks string"
 
@@ -25,13 +27,36 @@ def test_finds_exact_and_changed_items_and_leaves_others(spark):
     rows.append((2000, " ".join(words(70_000) + items[1]), None))
     expected[2000] = (1, 70_000, 30)
     benchmark = [(i, " ".join(w)) for i, w in items.items()] + [(7, None), (8, "too short an item")]
-    found = with_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(benchmark, "item_id long, text string"))
-    got = {r.doc_id: r.leaks for r in found.collect()}
-    assert len(got) == len(rows)
-    assert {i: [(x.item_id, x.start, x.words) for x in leaks] for i, leaks in got.items() if leaks} == {
-        i: [e] for i, e in expected.items()}
+    found = find_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert sorted((r.doc_id, (r.item_id, r.start, r.words)) for r in found.collect()) == sorted(expected.items())
+
+
+def similarity(a, b):
+    a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (a, b))
+    return (a & b).total() / max(1, (a | b).total())
+
+
+def test_equals_brute_force_with_nested_short_and_cut_items(spark, monkeypatch):
+    # Made-up items; some lie inside others, some are shorter than a shingle, and some texts are shorter than the items.
+    rng = random.Random(4)
+    long = [f"w{i}" for i in range(40)]
+    items = {0: long, 1: long[:36], 2: long[4:], 3: long[:7], 4: ["w1", "w2"], 5: ["w39"], 6: long[:36]}
+    texts = {i: [f"x{rng.randrange(50)}" for _ in range(rng.randrange(20))] + long[a:b] for i, (a, b) in enumerate(
+        (a, b) for a in (0, 1, 4) for b in (2, 5, 7, 33, 36, 38, 40))}
+    expected = set()
+    for i, words in texts.items():
+        for k, item in items.items():
+            size = min(len(item), len(words)) if len(item) >= 5 else len(item)
+            windows = [words[s:s + size] for s in range(len(words) - size + 1)]
+            if item in windows if len(item) < 5 else len(words) >= 5 and max(similarity(w, item) for w in windows) >= 0.8:
+                expected.add((i, k))
+    tables = (spark.createDataFrame([(i, " ".join(w), None) for i, w in texts.items()], SCHEMA),
+              spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).collect()} == expected
+    monkeypatch.setattr(decontaminate, "WORDS_PER_INDEX", 50)
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).collect()} == expected
 
 
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "text", None)], SCHEMA)
-    assert with_leaks(docs, spark.createDataFrame([], "item_id long, text string")).first().leaks == []
+    assert find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from chainlens.llm import quality
 from chainlens.llm.quality import gram_probabilities, judge
 
 SCHEMA = "doc_id long, text string, lang string, keep string"
@@ -33,6 +34,14 @@ def test_probabilities_of_a_context_add_up(spark):
     assert sum(r.p for r in found if r.gram >> 8 == context >> 8) == pytest.approx(1)
 
 
+def test_shards_of_the_model_add_up(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"made up text {i} " * 9, "en", None) for i in range(40)] + [(3, "made up text 3 " * 9, "en", None)], SCHEMA)
+    trusted = spark.createDataFrame([(i,) for i in range(0, 40, 2)], "doc_id long")
+    whole = {r.doc_id: r.perplexity for r in judge(docs, trusted).collect()}
+    monkeypatch.setattr(quality, "SHARD_GRAMS", 50)
+    assert {r.doc_id: r.perplexity for r in judge(docs, trusted).collect()} == pytest.approx(whole)
+
+
 def test_no_trusted_text_and_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert [r.keep for r in judge(spark.createDataFrame([(1, "text", None, None)], SCHEMA), none).collect()] == [True]

@@ -17,8 +17,8 @@ def test_scores(spark):
     rng = random.Random(1)
     words = [[f"{a}{b}" for b in "aeiou" for a in letters] for letters in ("bcdfg", "klmnp")]
     texts = [" ".join(rng.choice(words[i % 2]) for _ in range(60)) + (" Odd one" if i % 7 == 0 else "") for i in range(200)]
-    texts += [None, "", " \n", "x" * 300_000, "NEW words"]
-    rows = [(i, t, i % 5 == 0 or i == 204, "clash") for i, t in enumerate(texts)]
+    texts += [None, "", " \n", "x" * 300_000, "NEW words", "https://" + "q7" * 400, "\u6f22\u5b57" * 120]
+    rows = [(i, t, i % 5 == 0 or i >= 204, "clash") for i, t in enumerate(texts)]
     found = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, SCHEMA), "later").collect()}
     tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t, _, _ in rows}
     counts = Counter(w for i, _, later, _ in rows if not later for w in tokens[i])
@@ -27,7 +27,7 @@ def test_scores(spark):
     for i, r in found.items():
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[i]), sum(w in counts for w in tokens[i]), total)
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (types + 1))) for w in tokens[i])
-        assert r.base_score == pytest.approx(base) and r.score < 0
+        assert r.base_score == pytest.approx(base) and -math.inf < r.score < 0
     later = [r for r in found.values() if r.held_out and r.doc_id < 200]
     assert sum(r.score for r in later) > sum(r.base_score for r in later) + len(later)
 
@@ -38,8 +38,8 @@ def test_probabilities_add_up():
     model = Restaurants(grams, counts, 3, 10, rng)
     every = model.probability(np.arange(10 ** 3)).reshape(100, 10)
     assert every.sum(axis=1) == pytest.approx(np.ones(100)) and every.min() > 0
-    share = sum(10 ** document_score(np.array([0, 1, 0, w]), np.full(4, 0.25)) for w in range(4))
-    assert share == pytest.approx(10 ** document_score(np.array([0, 1, 0]), np.full(3, 0.25)))
+    share = sum(10 ** document_score(np.array([0, 1, 0, w]), np.log(np.full(4, 0.25))) for w in range(4))
+    assert share == pytest.approx(10 ** document_score(np.array([0, 1, 0]), np.log(np.full(3, 0.25))))
 
 
 def test_seating_is_between_one_table_and_one_each():

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from chainlens.llm.sharding import shard_documents
 
 SCHEMA = "doc_id long, text string, shard string"
@@ -34,6 +36,14 @@ def test_small_groups_of_equal_texts_stay_together(spark):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_shards_follow_an_order(spark):
+    rows = [(i, "text " * (i % 9), "old") for i in range(3000)]
+    found = placed(spark, rows, shards=4, order=F.col("doc_id") * 1000)
+    assert [r.doc_id for r in sorted(found, key=lambda r: (r.shard, r.slot))] == list(range(3000))
+    sizes = [sum(r["size"] for r in found if r.shard == s) for s in range(4)]
+    assert max(sizes) - min(sizes) <= 2 * 41
+
+
 def test_odd_rows(spark):
     found = placed(spark, [(1, None, None), (2, "", None), (3, "é" * 50_000, None), (3, "é" * 50_000, None)], shards=3)
     assert sorted(r["size"] for r in found) == [1, 1, 100_001, 100_001]

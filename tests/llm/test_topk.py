@@ -1,12 +1,16 @@
 """Exact search against all inner products."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from chainlens.llm import topk
 from chainlens.llm.topk import scaled_floor, top_k
 
 
-def test_equals_brute_force_with_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize("block", [topk.QUERY_BLOCK, 5])
+def test_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch, block):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", block)
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=8).round(1).tolist()) for i in range(3000)]
     rows += [(5000 + i, [0.5] * 8) for i in range(1500)]
