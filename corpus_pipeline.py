@@ -15,9 +15,8 @@ from chainlens.session import fresh_subdir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without any letter: they have no language."""
-    found = language.identify(F.col("text"), language.learn_profiles(docs))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    """Drop documents without any letter, which have no language, and fill in missing languages."""
+    return language.with_languages(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -26,19 +25,25 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = decontaminate.with_leaks(docs, table(spark, base_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).drop("leaks")
+    """Drop documents that hold a benchmark item.
+
+    Items under five words don't count: such short texts turn up anywhere.
+    Rows that share an id, or have none, go together.
+    """
+    found = decontaminate.find_leaks(docs, table(spark, base_dir, "benchmark"))
+    leaky = found.where(F.col("words") >= decontaminate.SHINGLE).select(F.col("doc_id").alias("leaky")).distinct()
+    return docs.join(leaky, F.col("doc_id").eqNullSafe(F.col("leaky")), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or drop documents to meet the sources' target shares, in training order."""
-    return mixing.training_order(mixing.assign_positions(docs)).select(docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    return mixing.training_order(mixing.assign_positions(rows)).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Deal the documents to sixteen shards of near-equal size."""
-    return sharding.shard_documents(docs, shards=16)
+    """Cut the documents, in the order in which they are stored, into sixteen shards of near-equal size."""
+    return sharding.shard_documents(docs, shards=16, order=mixing.stored_order(docs))
 
 
 STAGES = [
