@@ -18,3 +18,11 @@ STRIP = r"(?U)#|\n|@\S+|https?://\S*|\S*@\S+|[^A-Za-z ]+"
 
 def clean_text(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, DIGITS, "number"), STRIP, "")
+
+
+def text_number(text: Column) -> Column:
+    """A number written in digits, with an optional sign, fraction and exponent; null for any other text.
+
+    A plain cast would also take type suffixes such as ``12d``.
+    """
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))

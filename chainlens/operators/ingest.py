@@ -12,10 +12,12 @@ from typing import Callable, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import text_number
 from ..schemas import ERROR_TOPIC, HEALTH_TOPIC, TABLE_COLUMNS
-from . import keyed
+from ..session import shared_dir
+from . import claims, keyed
 from .keyed import Ingested, error_rows
-from .topics import decode, decode_topic, records, routes_frame
+from .topics import decode_topic, records
 
 ORDER_COLS = ["topic", "partition", "offset", "arrival"]
 
@@ -49,7 +51,7 @@ def node_country_rows(raw: DataFrame) -> DataFrame:
     rows = records(raw, "RAW_G_NODE_DISTRIBUTION")
     exploded = rows.select(*ORDER_COLS, "ts", "coin", F.explode("countries").alias("country", "nodes_text"))
     return exploded.withColumn(
-        "nodes", F.col("nodes_text").try_cast("double").try_cast("bigint")).drop("nodes_text")
+        "nodes", text_number(F.col("nodes_text")).try_cast("bigint")).drop("nodes_text")
 
 
 def _node_total_rows(raw):
@@ -167,17 +169,11 @@ KEYED_WRITERS = {table: _writer(table) for table in FIRST_WINS}
 KEYED_WRITERS["eth_blocks"] = ingest_eth_blocks
 
 
-def invalid_messages(raw: DataFrame, identity: bool = False) -> DataFrame:
-    """Each message that failed its topic's layout, once per target table."""
-    routes = F.broadcast(routes_frame(raw.sparkSession))
-    bad = decode(raw).filter(~F.col("valid")).join(routes, "topic")
-    return error_rows(bad, F.concat(F.lit("record does not match the layout of "), F.col("topic"),
-                                    F.lit(" for table "), F.col("target")), identity)
-
-
 def dead_letters(raw: DataFrame) -> DataFrame:
-    """Error rows for every routed message, or row of one, that no table stored."""
-    out = invalid_messages(raw)
-    for writer in KEYED_WRITERS.values():
-        out = out.unionByName(writer(raw).rejected)
-    return out
+    """Error rows for every routed message, or row of one, that no table stored.
+
+    The log is read once; its claims, which are small, are kept in the shared
+    folder while they are compared.
+    """
+    shared_dir(raw.sparkSession)
+    return claims.error_rows(claims.rejected(claims.claims(raw).checkpoint()))

@@ -1,5 +1,6 @@
 """Landed API responses (source, fetched_at, body) to KPI records and error rows.
 
+Normalisers take ``keep``, names of response columns to put before the record's own.
 Bodies are parsed once into a VARIANT; each source's fields are read by path
 with their JSON type checked, so bad payloads become error rows instead of
 stopping a job.  All work stays in Spark expressions; per-body maps are built
@@ -10,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import json_shape as J
+from ..functions.text import text_number
 from ..functions.timefns import in_time_range
-from ..operators.holders import rank_in_groups
 
 # Topic each source publishes to; error rows carry it as their api.
 SOURCE_TOPIC = {
@@ -106,7 +108,7 @@ def _api() -> Column:
 
 # ---- quotes -------------------------------------------------------------------------------------
 
-def quotes(raw: DataFrame, assets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quotes(raw: DataFrame, assets: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """One price row per tracked asset present in each quote response.
 
     The asset table is a fixed lookup of a handful of rows, broadcast to pair
@@ -119,7 +121,7 @@ def quotes(raw: DataFrame, assets: DataFrame) -> tuple[DataFrame, DataFrame]:
     entry = F.element_at(F.col("data"), F.col("asset_key"))
     usd = F.variant_get(entry, "$.quote.USD", "variant")
     with_entry = pairs.withColumn("usd", usd).withColumn("has_entry", F.map_contains_key(F.col("data"), F.col("asset_key")))
-    rows = with_entry.filter("has_entry").select(
+    rows = with_entry.filter("has_entry").select(*keep,
         F.col("fetched_at").alias("ts"), F.col("short_name").alias("coin"),
         _num(F.col("usd"), "price").alias("price"), _num(F.col("usd"), "market_cap").alias("market_cap"),
         _num(F.col("usd"), "volume_24h").alias("volume_24h"),
@@ -132,7 +134,7 @@ def quotes(raw: DataFrame, assets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---- exchange markets ---------------------------------------------------------------------------
 
-def exchange_prices(raw: DataFrame, markets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def exchange_prices(raw: DataFrame, markets: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """Prices of BTC and ETH on each configured exchange; missing markets are errors."""
     good, bad = _split(responses(raw, "exchange_markets"), "exchange_markets")
     result = F.try_variant_get(F.col("v"), "$.result", "map<string,variant>")
@@ -144,7 +146,7 @@ def exchange_prices(raw: DataFrame, markets: DataFrame) -> tuple[DataFrame, Data
     price = F.when(J.type_of(value).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
                    | J.type_of(value).startswith("DECIMAL"), F.try_variant_get(value, "$", "double"))
     priced = joined.withColumn("price", price).withColumn("key", key)
-    rows = priced.filter(F.col("price").isNotNull()).select(
+    rows = priced.filter(F.col("price").isNotNull()).select(*keep,
         F.col("fetched_at").alias("ts"), "coin", F.col("short_name").alias("stock_market"), "price")
     missing = priced.filter(F.col("price").isNull()).select(
         F.lit(SOURCE_TOPIC["exchange_markets"]).alias("api"), F.col("fetched_at").alias("ts"),
@@ -154,11 +156,11 @@ def exchange_prices(raw: DataFrame, markets: DataFrame) -> tuple[DataFrame, Data
 
 # ---- Bitcoin statistics -------------------------------------------------------------------------
 
-def btc_stats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def btc_stats(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     good, bad = _split(responses(raw, "btc_stats"), "btc_stats")
     v = F.col("v")
     millis = F.floor(F.try_variant_get(v, "$.timestamp", "decimal(38,6)")).cast("bigint")
-    rows = good.select(
+    rows = good.select(*keep,
         F.timestamp_millis(millis).alias("ts"), _num(v, "minutes_between_blocks").alias("block_time"),
         _num(v, "nextretarget").alias("next_retarget"), _num(v, "difficulty").alias("difficulty"),
         _num(v, "estimated_btc_sent").alias("estimated_sent"),
@@ -168,50 +170,57 @@ def btc_stats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---- polls emitted only on change ---------------------------------------------------------------
 
-def emit_on_change(polls: DataFrame, key: str, time_col: str = "fetched_at",
-                   tie: str = "_tie") -> DataFrame:
-    """Drop a poll whose key equals the previous poll's key (null equals null).
+def emit_on_change(polls: DataFrame, key: str, time: str = "fetched_at") -> DataFrame:
+    """Drop a poll whose ``key`` equals the previous poll's (null equals null).
 
-    Polls are numbered in time order with the distributed ranking, then each
-    is joined to its predecessor by number, so the whole history never sits
-    in one task.
+    Polls are compared by ``time``; at equal times null comes first, then the
+    smaller key.  Each hour of polls is compared in a task of its own, and its
+    first one with the last one of the latest hour before that has any.  Only
+    a table with one row per hour is ordered as a whole.
     """
-    ranked = rank_in_groups(polls.withColumn("_all", F.lit(0)), "_all",
-                            [F.asc(time_col), F.asc(tie)], "_seq")
-    prev = ranked.select((F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_prev"))
-    joined = ranked.join(prev, "_seq", "left")
-    keep = (F.col("_seq") == 1) | ~F.col(key).eqNullSafe(F.col("_prev"))
-    return joined.filter(keep).drop("_all", "_prev", "_seq")
-
-
-def eth_blocks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    hour, order = F.date_trunc("hour", time), [F.col(time).asc(), F.col(key).asc_nulls_first()]
+    polls = polls.withColumn("_hour", hour)
+    last = polls.groupBy(F.col("_hour").alias("_of")).agg(F.max_by(F.struct(key), F.struct(time, key)).alias("_last"))
+    before = last.select("_of", F.lag("_last").over(Window.orderBy("_of")).alias("_before"))
+    found = F.coalesce(F.lag(F.struct(key)).over(Window.partitionBy("_hour").orderBy(*order)), F.col("_before"))
+    compared = polls.join(before, F.col("_hour") == F.col("_of")).withColumn("_previous", found)
+    return (compared.filter(F.col("_previous").isNull() | ~F.col(key).eqNullSafe(F.col(f"_previous.{key}")))
+            .drop("_hour", "_of", "_before", "_previous"))
+
+
+def block_polls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every usable poll of the latest block, with its poll time."""
     good, bad = _split(responses(raw, "eth_block"), "eth_block")
     v = F.col("v")
     txs = F.when(J.type_of(v, "transactions").startswith("ARRAY"),
                  F.array_size(F.try_variant_get(v, "$.transactions", "array<variant>")))
-    polls = good.select(
-        "fetched_at", F.xxhash64("body").alias("_tie"), F.col("fetched_at").alias("ts"),
-        _whole(v, "number").alias("identifier"), _whole(v, "size").alias("size"),
+    return good.select(
+        "fetched_at", F.col("fetched_at").alias("ts"), _whole(v, "number").alias("identifier"), _whole(v, "size").alias("size"),
         _num(v, "difficulty").alias("difficulty"), _num(v, "gasLimit").alias("gas_limit"),
-        _num(v, "gasUsed").alias("gas_used"), txs.cast("bigint").alias("no_of_transactions"))
-    rows = emit_on_change(polls, "identifier").select(
-        "ts", "identifier", "size", "difficulty", "gas_limit", "gas_used", "no_of_transactions")
-    return rows, bad
+        _num(v, "gasUsed").alias("gas_used"), txs.cast("bigint").alias("no_of_transactions")), bad
 
 
-def gas_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def gas_polls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every usable poll of the gas station, with its poll time."""
     good, bad = _split(responses(raw, "gas_station"), "gas_station")
     v = F.col("v")
-    polls = good.select(
-        "fetched_at", F.xxhash64("body").alias("_tie"), _num(v, "safeLow").alias("safe_gas_price"),
-        _whole(v, "blockNum").alias("block_number"), _num(v, "block_time").alias("block_time"))
-    rows = emit_on_change(polls, "block_number").select("safe_gas_price", "block_number", "block_time")
-    return rows, bad
+    return good.select("fetched_at", _num(v, "safeLow").alias("safe_gas_price"), _whole(v, "blockNum").alias("block_number"),
+                       _num(v, "block_time").alias("block_time")), bad
+
+
+def eth_blocks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    polls, bad = block_polls(raw)
+    return emit_on_change(polls, "identifier").drop("fetched_at"), bad
+
+
+def gas_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    polls, bad = gas_polls(raw)
+    return emit_on_change(polls, "block_number").drop("fetched_at"), bad
 
 
 # ---- token listing ------------------------------------------------------------------------------
 
-def token_listing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def token_listing(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """One row per listed token whose price is an object.
 
     Entries whose price is false are skipped before anything else is checked;
@@ -235,7 +244,7 @@ def token_listing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         & price_type.startswith("BOOLEAN")).withColumn(
         "lacking", F.coalesce(~J.is_object(t) | lacking | (price_obj & price_lacking), F.lit(True)))
     p = F.col("price")
-    rows = flagged.filter(~F.col("lacking") & price_obj).select(
+    rows = flagged.filter(~F.col("lacking") & price_obj).select(*keep,
         _seconds_to_ts(F.try_variant_get(p, "$.ts", "decimal(38,6)")).alias("ts"),
         J.get(t, "symbol", J.TEXT).alias("token"), J.get(t, "address", J.TEXT).alias("address"),
         J.get(t, "name", J.TEXT).alias("name"), _whole(t, "holdersCount").alias("holders_count"),
@@ -257,21 +266,21 @@ def _count_map(codes: Column) -> Column:
         c.alias("key"), F.size(F.filter(codes, lambda x: x == c)).cast("bigint").alias("value"))))
 
 
-def btc_node_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def btc_node_counts(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """Nodes per country code (array position 7 of each node) plus the reported total."""
     good, bad = _split(responses(raw, "btc_nodes"), "btc_nodes")
     nodes = F.try_variant_get(F.col("v"), "$.nodes", "map<string,array<variant>>")
     codes = F.filter(F.transform(F.map_values(nodes), lambda a: F.when(
         F.schema_of_variant(F.get(a, 7)) == "STRING", F.try_variant_get(F.get(a, 7), "$", "string"))),
         lambda c: c.isNotNull())
-    rows = good.select(
+    rows = good.select(*keep,
         _seconds_to_ts(F.try_variant_get(F.col("v"), "$.timestamp", "decimal(38,6)")).alias("ts"),
         F.lit("BTC").alias("coin"), _whole(F.col("v"), "total_nodes").alias("node_count"),
         _count_map(codes).alias("countries"))
     return rows, bad
 
 
-def eth_node_census(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def eth_node_census(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """Census entries without zero counts: last value per code, total of all kept values."""
     good, bad = _split(responses(raw, "eth_nodes"), "eth_nodes")
     entries = F.transform(F.try_variant_get(F.col("v"), "$", "array<variant>"), lambda e: F.struct(
@@ -282,7 +291,7 @@ def eth_node_census(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.slice(kept, i + 2, F.greatest(F.size(kept), F.lit(1))), lambda y: y["code"] == e["code"]))
     total = F.aggregate(kept, F.lit(0).cast("bigint"),
                         lambda acc, e: acc + F.coalesce(e["value"], F.lit(0).cast("bigint")))
-    rows = good.select(
+    rows = good.select(*keep,
         F.col("fetched_at").alias("ts"), F.lit("ETH").alias("coin"), total.alias("node_count"),
         F.map_from_entries(F.transform(last, lambda e: F.struct(e["code"].alias("key"),
                                                                  e["value"].alias("value")))).alias("countries"))
@@ -309,27 +318,27 @@ def message_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.filter(F.col("msg_id").isNotNull()), bad
 
 
-def messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def messages(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """One row per (coin, message id), from the earliest poll and first array position."""
     keyed, bad = message_items(raw)
     first = keyed.groupBy("coin", "msg_id").agg(F.min_by(
-        F.struct("created_at", "body", "tag"), F.struct("fetched_at", "pos")).alias("w"))
-    rows = first.select("coin", "msg_id", "w.created_at", "w.body", "w.tag")
+        F.struct("created_at", "body", "tag", "fetched_at", "pos"), F.struct("fetched_at", "pos")).alias("w"))
+    rows = first.select(*[f"w.{c}" for c in keep], "coin", "msg_id", "w.created_at", "w.body", "w.tag")
     return rows, bad
 
 
 # ---- rich lists ---------------------------------------------------------------------------------
 
-def rich_list(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rich_list(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """Top account and balance from the first body row of table tblOne."""
     resp = raw.filter(F.col("source").isin("rich_list:BTC", "rich_list:ETH")).withColumn(
         "v", F.lit(None))
     good, bad = _split(resp, "rich_list")
     row = _rich_row(F.col("body"))
-    rows = good.select(
+    rows = good.select(*keep,
         F.col("fetched_at").alias("ts"), F.regexp_extract("source", r"^rich_list:(\w+)$", 1).alias("coin"),
-        F.regexp_extract(row, RICH_LINK, 1).alias("account_address"),
-        F.regexp_extract(row, RICH_VALUE, 1).try_cast("double").alias("balance"))
+        F.regexp_replace(F.regexp_extract(row, RICH_LINK, 1), "<[^>]*>", "").alias("account_address"),
+        text_number(F.regexp_extract(row, RICH_VALUE, 1)).alias("balance"))
     return rows, bad
 
 

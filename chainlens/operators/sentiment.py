@@ -96,3 +96,11 @@ def score_sentiment(messages: DataFrame, lexicon: DataFrame, text_col: str = "cl
 def blend(label: Column, score: Column) -> Column:
     """Mean of the author label and the lexicon score."""
     return (label.cast("double") + score) / 2.0
+
+
+def sentiment_rows(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Messages with ``ts`` (their creation time), ``sentiment``, ``sentiment_score`` and ``weighted_score``."""
+    messages = messages.withColumn("clean_text", clean_text(F.col("body")))
+    scored = (messages.join(score_sentiment(messages, lexicon), KEY).withColumn("sentiment", label_sentiment(F.col("tag")))
+              .withColumnRenamed("created_at", "ts"))
+    return scored.withColumn("weighted_score", blend(F.col("sentiment"), F.col("sentiment_score")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,18 +71,18 @@ FETCH_ERROR = 1
 PARSE_ERROR = 2
 
 
-def error_messages(errors: DataFrame, error_type: int = FETCH_ERROR) -> DataFrame:
+def error_messages(errors: DataFrame, error_type: int = FETCH_ERROR, keep: Sequence[Column] = ()) -> DataFrame:
     """Error rows (api, ts, message) as RAW_FETCH_ERRORS messages."""
     return encode_topic(errors, "RAW_FETCH_ERRORS", {
         "topic": F.col("api"), "timestamp": epoch_seconds(F.col("ts")), "error": F.col("message"),
-        "type": F.lit(error_type)})
+        "type": F.lit(error_type)}, keep)
 
 
-def ping_messages(polls: DataFrame, producer: Column) -> DataFrame:
+def ping_messages(polls: DataFrame, producer: Column, keep: Sequence[Column] = ()) -> DataFrame:
     """One RAW_HEALTH_CHECKS message per poll: the producer's name as a JSON string."""
     listed = F.to_json(F.array(producer))
     return polls.select(F.lit("RAW_HEALTH_CHECKS").alias("topic"),
-                        listed.substr(F.lit(2), F.length(listed) - 2).alias("value"))
+                        listed.substr(F.lit(2), F.length(listed) - 2).alias("value"), *keep)
 
 
 def heartbeat_messages(raw: DataFrame, source: str, producer: str) -> DataFrame:
@@ -156,6 +158,6 @@ WITH pages AS (
     SELECT fetched_at, source, regexp_extract(body, '{_sql_text(N.RICH_ROW)}', 1) AS row_html
     FROM api_responses WHERE source IN ('rich_list:BTC', 'rich_list:ETH'))
 SELECT fetched_at AS ts, regexp_extract(source, '^rich_list:(\\w+)$', 1) AS coin,
-       regexp_extract(row_html, '{_sql_text(N.RICH_LINK)}', 1) AS account_address,
+       regexp_replace(regexp_extract(row_html, '{_sql_text(N.RICH_LINK)}', 1), '<[^>]*>', '', 'g') AS account_address,
        TRY_CAST(regexp_extract(row_html, '{_sql_text(N.RICH_VALUE)}', 1) AS DOUBLE) AS balance
 FROM pages WHERE length(row_html) > 0"""

@@ -128,7 +128,7 @@ def ingest_heartbeats(spark, base_dir):
 
 
 def ingest_dead_letters(spark, base_dir):
-    return I.dead_letters(raw_topics_once(spark, base_dir))
+    return I.dead_letters(feed(spark, base_dir))
 
 
 def _decode_sql() -> str:

@@ -25,9 +25,5 @@ def score_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def message_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment rows (stamped with the message's creation time) with label, score and blend."""
-    msgs = fetch_messages(spark, base_dir).select(
-        "coin", "msg_id", "created_at", "tag", clean_text(F.col("body")).alias("clean_text"))
-    scores = S.score_sentiment(msgs, read_table(spark, base_dir, "lexicon"))
-    out = msgs.join(scores, S.KEY).withColumn("sentiment", S.label_sentiment(F.col("tag")))
-    return out.select(F.col("created_at").alias("ts"), "msg_id", "coin", "sentiment", "sentiment_score",
-                      S.blend(F.col("sentiment"), F.col("sentiment_score")).alias("weighted_score"))
+    rows = S.sentiment_rows(fetch_messages(spark, base_dir), read_table(spark, base_dir, "lexicon"))
+    return rows.select("ts", "msg_id", "coin", "sentiment", "sentiment_score", "weighted_score")

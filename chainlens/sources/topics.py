@@ -8,6 +8,8 @@ classpath the same frames go to ``format('kafka')``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,14 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1000000.0)
 
 
-def encode_topic(df: DataFrame, topic: str, fields: dict[str, Column]) -> DataFrame:
-    """One message per row: ``topic`` and the JSON object of ``fields`` (nulls kept)."""
+def encode_topic(df: DataFrame, topic: str, fields: dict[str, Column], keep: Sequence[Column] = ()) -> DataFrame:
+    """One message per row: ``topic`` and the JSON object of ``fields`` (nulls kept), then the columns to ``keep``."""
     record = F.struct(*[col.alias(name) for name, col in fields.items()])
     return df.select(F.lit(topic).alias("topic"),
-                     F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
+                     F.to_json(record, {"ignoreNullFields": "false"}).alias("value"), *keep)
 
 
-def encode_records(records: DataFrame, topic: str) -> DataFrame:
+def encode_records(records: DataFrame, topic: str, keep: Sequence[Column] = ()) -> DataFrame:
     """One message per record, with the JSON fields of the topic's layout.
 
     Readers of the topics expect times as epoch seconds and counts per country as text.
@@ -39,7 +41,7 @@ def encode_records(records: DataFrame, topic: str) -> DataFrame:
             fields[name] = epoch_seconds(F.col("ts"))
         else:
             fields[name] = F.col(column).cast("map<string,string>") if kind == TEXT_MAP else F.col(column)
-    return encode_topic(records, topic, fields)
+    return encode_topic(records, topic, fields, keep)
 
 
 def write_messages(messages: DataFrame, folder: str, batch_id: int | None = None) -> None:

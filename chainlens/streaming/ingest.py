@@ -2,8 +2,8 @@
 
 One streaming query reads the envelopes and hands each micro-batch to
 ``write_microbatch``.  A batch appends, per table, its candidate rows with
-their delivery identity and arrival order, and logs rows rejected on their
-own (bad layout, null key, unreadable date).  Replayed deliveries and the key
+their delivery identity and arrival order, and the claims that tell which
+rows are rejected (bad layout, null key, unreadable date, repeated key).  Replayed deliveries and the key
 rules that compare rows across batches (first wins, last wins, latest ping,
 first symbol) are resolved when a table is read (see ``store``), so the
 tables equal the batch ingest whatever the micro-batch boundaries, their
@@ -17,35 +17,29 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import claims, keyed
 from ..operators import ingest as I
-from ..operators import keyed
-from ..schemas import RAW_TOPIC_PATTERN, TABLE_COLUMNS
+from ..schemas import RAW_TOPIC_PATTERN, ROUTES, TABLE_COLUMNS
 from ..sources.topics import stream_topics
 from . import store
 
 ORDER_COLS = ["topic", "arrival", "partition", "offset"]
 
 
-def batch_outputs(raw: DataFrame) -> dict[str, DataFrame]:
-    """Per folder, the rows one micro-batch appends (tables plus the reject log)."""
+def batch_outputs(raw: DataFrame, topics: set[str]) -> dict[str, DataFrame]:
+    """Per folder, the rows one micro-batch appends: the tables that its topics feed, and all claims."""
     outputs = {}
-    rejects = I.invalid_messages(raw, identity=True)
-    for table, rule in I.FIRST_WINS.items():
-        rows, null_keyed = keyed.split_null_keys(rule.candidates(raw), rule.keys)
-        rejects = rejects.unionByName(
-            keyed.error_rows(null_keyed, f"null key ({', '.join(rule.keys)}) for {table}", identity=True))
-        if rule.pre_rejects is not None:
-            rejects = rejects.unionByName(
-                keyed.error_rows(rule.pre_rejects(raw), rule.pre_reject_reason, identity=True))
-        outputs[table] = rows.select(*TABLE_COLUMNS[table], *ORDER_COLS)
-    blocks, null_blocks = keyed.split_null_keys(I.eth_block_rows(raw), ["identifier"])
-    rejects = rejects.unionByName(
-        keyed.error_rows(null_blocks, "null key (identifier) for eth_blocks", identity=True))
-    outputs["eth_blocks"] = blocks.select(*TABLE_COLUMNS["eth_blocks"], *ORDER_COLS)
-    outputs["tokens"] = (I.token_rows(raw).select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS)
-                         .filter(F.col("symbol").isNotNull()))
-    outputs["heartbeats"] = I.ingest_heartbeats(raw)
-    outputs["_rejects"] = rejects
+    for table in sorted({target for topic, _, target in ROUTES if topic in topics}):
+        if table == "heartbeats":
+            outputs[table] = I.ingest_heartbeats(raw)
+        elif table == "tokens":
+            rows = I.token_rows(raw).select(F.col("token").alias("symbol"), "address", "name", *ORDER_COLS)
+            outputs[table] = rows.filter(F.col("symbol").isNotNull())
+        else:
+            rows = I.eth_block_rows(raw) if table == "eth_blocks" else I.FIRST_WINS[table].candidates(raw)
+            outputs[table] = keyed.split_null_keys(rows, claims.KEYS[table])[0].select(*TABLE_COLUMNS[table], *ORDER_COLS)
+    if outputs:
+        outputs[store.CLAIMS] = claims.claims(raw)
     return outputs
 
 
@@ -54,17 +48,18 @@ def write_microbatch(batch: DataFrame, batch_id: int, warehouse: str, parallelis
 
     The folders are independent, so their writes run as concurrent Spark
     jobs; the batch's envelopes are persisted once for all of them.  Replays
-    inside or across batches are exact copies and collapse on read.
+    inside or across batches are exact copies, which the key rules drop.
     """
     raw = batch.filter(F.col("topic").rlike("(?i)" + RAW_TOPIC_PATTERN)).select(
         "topic", "partition", "offset", "timestamp", "value").persist()
     try:
-        outputs = batch_outputs(raw)
+        outputs = batch_outputs(raw, {r["topic"] for r in raw.select("topic").distinct().collect()})
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             futures = [pool.submit(store.write_batch, df, warehouse, folder, batch_id)
                        for folder, df in outputs.items()]
             for future in futures:
                 future.result()
+        store.finish_batch(batch.sparkSession, warehouse, batch_id)
     finally:
         raw.unpersist()
 

@@ -112,3 +112,12 @@ def test_times_out_of_range_are_errors_or_null(spark):
     assert rows.count() == 0 and errors.count() == 1
     nodes = '{"timestamp": 1709294400000000, "total_nodes": 1, "nodes": {}}'
     assert [r.ts for r in N.btc_node_counts(responses(spark, [("btc_nodes", 0, nodes)]))[0].collect()] == [None]
+
+
+def test_rich_list_takes_link_text_and_plain_numbers(spark):
+    # Made-up pages: markup inside the link, and texts that only look like numbers.
+    page = '<table id="tblOne"><tbody><tr><td><a><b>addr</b></a></td><td data-val="{}">x</td></tr></tbody></table>'
+    values = ["12.5", "-3e2", "12d", "1f", "NaN", ""]
+    rows = N.rich_list(responses(spark, [("rich_list:BTC", i, page.format(v)) for i, v in enumerate(values)]))[0].orderBy("ts").collect()
+    assert {r.account_address for r in rows} == {"addr"}
+    assert [r.balance for r in rows] == [12.5, -300.0, None, None, None, None]

@@ -1,9 +1,12 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from chainlens.operators import ingest as I
 from chainlens.plans import ingest as P
-from chainlens.schemas import ENVELOPE_SCHEMA
+from chainlens.schemas import ENVELOPE_SCHEMA, TABLE_COLUMNS
 from chainlens.session import fresh_subdir
 from chainlens.sources.tables import read_table
 from chainlens.streaming import ingest as S
@@ -69,3 +72,41 @@ def test_rejected_rows_and_wild_times_are_logged_one_by_one(spark):
     run = fresh_subdir(spark, "reject-test")
     S.write_microbatch(feed.union(feed), 0, f"{run}/wh")
     assert sorted(store.read_errors(spark, f"{run}/wh").collect()) == expected
+
+
+def _content(spark, warehouse):
+    return {table: sorted(map(repr, df.collect())) for table in TABLE_COLUMNS
+            if (df := store.read_table(spark, warehouse, table)) is not None}
+
+
+def test_folding_midway_changes_nothing(spark, odd):
+    """Late and replayed messages come after the fold: the first half of the log is stored last."""
+    feed = read_table(spark, odd, "feed_messages").withColumn("half", F.col("offset") % 2)
+    late, early = feed.filter("half = 0").drop("half"), feed.filter("half = 1").drop("half")
+    run = fresh_subdir(spark, "fold-test")
+    for warehouse in ("plain", "folded"):
+        for i, part in enumerate([early, late, early]):
+            S.write_microbatch(part, i, f"{run}/{warehouse}")
+            if warehouse == "folded" and i == 0:
+                assert store.fold(spark, f"{run}/folded") == 0
+    expected = _content(spark, f"{run}/plain")
+    assert len(expected) == len(TABLE_COLUMNS) and _content(spark, f"{run}/folded") == expected
+    assert store.fold(spark, f"{run}/folded") == store.fold(spark, f"{run}/folded") == 2
+    assert _content(spark, f"{run}/folded") == expected
+    assert len(expected["errors"]) == P.stored(spark, odd, "errors").count() + I.dead_letters(feed).count()
+
+
+def test_a_failed_fold_leaves_the_tables_readable(spark, odd, monkeypatch):
+    warehouse = fresh_subdir(spark, "failed-fold-test")
+    S.write_microbatch(read_table(spark, odd, "feed_messages"), 0, warehouse)
+    count = store.read_table(spark, warehouse, "prices").count()
+
+    def broken(rows, folder):
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_resolved", broken)
+        with pytest.raises(RuntimeError):
+            store.fold(spark, warehouse)
+    assert store.last_fold(spark, warehouse) == -1 and store.read_table(spark, warehouse, "prices").count() == count
+    assert store.fold(spark, warehouse) == 0 and store.read_table(spark, warehouse, "prices").count() == count
