@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.hashing import sample_fraction
 from ..session import shared_dir
 
+#: Bits of a generated row id that count the rows of one task.
+TASK_BITS = 33
+
 
 def large_holders(balances: DataFrame, account: str, min_share: float = 1e-4) -> DataFrame:
     """Accounts holding at least ``min_share`` of the day's total balance.
@@ -34,68 +35,38 @@ def sampled_holders(balances: DataFrame, account: str, floor: float = 1.0,
     return above.join(F.broadcast(counts), "date").filter(keep).select("date", account, "balance")
 
 
-def _numbering_schema(df: DataFrame) -> T.StructType:
-    return T.StructType(df.schema.fields + [T.StructField("_chunk", T.LongType()),
-                                            T.StructField("_local", T.LongType())])
-
-
-def _number_chunks(group: str):
-    """Number rows 1, 2, ... within each group of a sorted partition (one chunk per task)."""
-
-    def run(batches):
-        chunk = TaskContext.get().partitionId()
-        prev_group, prev_count = object(), 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            g = pdf[group]
-            starts = g.ne(g.shift(1))
-            starts.iloc[0] = not (g.iloc[0] == prev_group)
-            block = starts.cumsum()
-            local = pdf.groupby(block, sort=False).cumcount() + 1
-            if not starts.iloc[0]:
-                local = local.where(block != block.iloc[0], local + prev_count)
-            prev_group, prev_count = g.iloc[-1], int(local.iloc[-1])
-            out = pdf.copy()
-            out["_chunk"] = chunk
-            out["_local"] = local.astype("int64")
-            yield out
-
-    return run
-
-
 def numbered_chunks(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
-    """Rows range-partitioned by (group, order), numbered within group and chunk.
+    """Rows range-partitioned by (group, order), with their chunk (one per task) and place in it.
 
     The range exchange spreads one large group over many tasks (adaptive
-    execution may merge neighbouring ranges, which keeps them in order);
-    each task numbers its sorted rows, and the result is checkpointed to the
-    shared folder so chunk ids stay fixed for the prefix-offset step.
+    execution may merge neighbouring ranges, which keeps them in order).  Row
+    ids rise within a task's sorted rows; the result is checkpointed to the
+    shared folder so they stay fixed for the prefix-offset step.
     """
     shared_dir(df.sparkSession)
     ordered = df.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
-    numbered = ordered.mapInPandas(_number_chunks(group), _numbering_schema(df))
-    return numbered.checkpoint()
+    place = F.col("_id").bitwiseAND(F.lit((1 << TASK_BITS) - 1))
+    return (ordered.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+            .select("*", F.shiftright("_id", TASK_BITS).alias("_chunk"), place.alias("_place")).drop("_id"))
 
 
-def chunk_offsets(numbered: DataFrame, group: str) -> DataFrame:
-    """Rows before each chunk within its group.
+def with_offsets(chunks: DataFrame, group: str) -> DataFrame:
+    """Add ``_offset``: what to add to a row's place in its chunk to get its number in the group, from 1.
 
-    One row per (group, chunk) pair: at most chunks + groups rows, so the
-    table is small and broadcast for the join back.
+    ``chunks`` has a row for each group and chunk, with their number of rows
+    ``_n`` and the first one's place ``_first``: at most chunks + groups rows.
     """
-    counts = numbered.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1)
 
 
 def rank_in_groups(df: DataFrame, group: str, order: list[Column], rank_col: str) -> DataFrame:
     """Row number within each group by ``order`` (which must make rows unique)."""
     numbered = numbered_chunks(df, group, order)
-    offsets = F.broadcast(chunk_offsets(numbered, group).select(group, "_chunk", "_offset"))
-    ranked = numbered.join(offsets, [group, "_chunk"])
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_chunk", "_local", "_offset")
+    chunks = numbered.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    offsets = F.broadcast(with_offsets(chunks, group).select(group, "_chunk", "_offset"))
+    return (numbered.join(offsets, [group, "_chunk"]).withColumn(rank_col, F.col("_offset") + F.col("_place"))
+            .drop("_chunk", "_place", "_offset"))
 
 
 def rank_holders(holders: DataFrame, account: str) -> DataFrame:
@@ -112,10 +83,9 @@ def gini_by_day(holders: DataFrame, account: str, coin: str) -> DataFrame:
     """
     numbered = numbered_chunks(holders, "date", [F.desc("balance"), F.asc(account)])
     b = F.col("balance").cast("double")
-    chunk = numbered.groupBy("date", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(b).alias("_sb"), F.sum(b * F.col("_local")).alias("_sbl"))
-    w = Window.partitionBy("date").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk = chunk.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    chunk = with_offsets(numbered.groupBy("date", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"), F.sum(b).alias("_sb"),
+        F.sum(b * F.col("_place")).alias("_sbl")), "date")
     day = chunk.groupBy("date").agg(
         F.sum("_n").alias("n"), F.sum("_sb").alias("sb"),
         F.sum(F.col("_sbl") + F.col("_offset") * F.col("_sb") - 0.5 * F.col("_sb")).alias("sbr"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.timefns import as_of_ts
 
@@ -99,6 +102,29 @@ def daily_balances(ledger: DataFrame, account: str, as_of: str, days: int = 7) -
     return totals.select(account, F.inline(F.filter("balances", lambda d: d["date"] >= F.col("since"))))
 
 
+def balance_spans(flows: DataFrame, account: list[str]) -> DataFrame:
+    """``date, balance, next_date`` for each account and active date.
+
+    ``flows`` has one ``net_flow`` per account and date, so an account has no
+    more rows than the history has days, however busy it is.  ``next_date`` is
+    the account's next active date, null for its last one.
+    """
+    days = Window.partitionBy(*account).orderBy("date")
+    return flows.select(*account, "date", F.sum("net_flow").over(days).cast(WEI).alias("balance"),
+                        F.lead("date").over(days).alias("next_date"))
+
+
+def balances_on_days(spans: DataFrame, first: date, last: date) -> DataFrame:
+    """The balance of every account on each day from ``first`` to ``last``, from its spans.
+
+    A span gives its own days, so the plan is the same for a week and for ten years.
+    """
+    start = F.greatest("date", F.lit(first))
+    stop = F.least(F.date_sub("next_date", 1), F.lit(last))
+    days = F.explode(F.when(start <= stop, F.sequence(start, stop)))
+    return spans.select(*[c for c in spans.columns if c not in ("date", "next_date")], days.alias("date"))
+
+
 def account_balances(ledger: DataFrame, account: str, as_of: str) -> DataFrame:
     """All-time balance per account from entries up to ``as_of``."""
     return (ledger.filter(F.col("ts") <= as_of_ts(as_of)).groupBy(account)

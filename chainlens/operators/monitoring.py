@@ -33,6 +33,16 @@ def last_arrivals(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
+def last_claims(claims: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
+    """One row per (label, table) with the latest time that begins a valid claim's key (null when none does)."""
+    first = F.element_at("key", 1)
+    time = F.coalesce(F.timestamp_micros(first.try_cast("bigint")), first.try_cast("timestamp"))
+    latest = (claims.filter(F.col("problem").isNull() & F.col("target").isin([table for _, table in labels]))
+              .groupBy("target").agg(F.max(time).alias("last_arrival")))
+    return (claims.sparkSession.createDataFrame(labels, "topic string, target string").join(latest, "target", "left")
+            .select("topic", "last_arrival"))
+
+
 def data_freshness(arrivals: DataFrame, topic_settings: DataFrame, as_of: str) -> DataFrame:
     """'late' when the newest row is older than the topic's fetch interval, else 'on-time'."""
     settings = F.broadcast(topic_settings.select("topic", "fetch_interval"))

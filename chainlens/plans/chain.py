@@ -14,22 +14,26 @@ TRACE_COLS = ["trace_id", "block_timestamp", "call_type", "from_address", "to_ad
 TX_COLS = ["from_address", "block_number", "block_timestamp", "receipt_gas_used", "gas_price"]
 
 
-def _eth_inputs(spark: SparkSession, base_dir: str):
+def eth_inputs(spark: SparkSession, base_dir: str):
     return (read_table(spark, base_dir, "chain_traces", TRACE_COLS),
             read_table(spark, base_dir, "chain_txs", TX_COLS),
             read_table(spark, base_dir, "chain_blocks", ["number", "miner"]))
 
 
 def eth_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.eth_ledger(*_eth_inputs(spark, base_dir))
+    return L.eth_ledger(*eth_inputs(spark, base_dir))
+
+
+def btc_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "btc_txs", ["block_timestamp", "inputs", "outputs"])
 
 
 def btc_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.btc_ledger(read_table(spark, base_dir, "btc_txs", ["block_timestamp", "inputs", "outputs"]))
+    return L.btc_ledger(btc_inputs(spark, base_dir))
 
 
 def miner_fees(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, txs, blocks = _eth_inputs(spark, base_dir)
+    _, txs, blocks = eth_inputs(spark, base_dir)
     return L.miner_fees(txs, blocks)
 
 

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ingest as I
 from ..operators import topics as T
-from ..schemas import ENVELOPE_SCHEMA
-from ..session import fresh_subdir
 from ..sources.tables import read_table
 
 
@@ -24,26 +22,13 @@ def raw_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.read_raw_topics(feed(spark, base_dir))
 
 
-def raw_topics_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The deduplicated log staged once in the shared folder, partitioned by topic.
+def stored(spark: SparkSession, base_dir: str, table: str, raw: DataFrame | None = None) -> DataFrame:
+    """Rows a table holds after ingesting the whole topic log (or the given envelopes).
 
-    Jobs that read the log once per table (dead letters, arrivals, serving
-    views) then scan only each topic's partition, instead of repeating the
-    scan and the deduplicating shuffle of the whole log per table.
+    A replayed message repeats its key and its order, so the key rules drop it
+    and message texts need no shuffle of their own.
     """
-    staged = fresh_subdir(spark, "raw-topics")
-    raw_topics(spark, base_dir).write.partitionBy("topic").parquet(staged)
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(staged).select(
-        "topic", "partition", "offset", "timestamp", "value")
-
-
-def decoded(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.decode(raw_topics(spark, base_dir))
-
-
-def stored(spark: SparkSession, base_dir: str, table: str, raw: DataFrame | None = None) -> DataFrame:
-    """Rows a table holds after ingesting the whole topic log (or the given envelopes)."""
-    dec = raw if raw is not None else raw_topics(spark, base_dir)
+    dec = raw if raw is not None else feed(spark, base_dir)
     if table == "tokens":
         return I.ingest_token_dimension(dec)
     if table == "heartbeats":
@@ -60,7 +45,7 @@ def route_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_topic_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.decode_topic_values(decoded(spark, base_dir))
+    return T.decode_topic_values(T.decode(feed(spark, base_dir))).distinct()
 
 
 def ingest_prices(spark, base_dir):

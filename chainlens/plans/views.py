@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..operators import market as M
 from ..operators import monitoring as Mon
+from ..operators.claims import KEYS, claims
 from ..session import fresh_subdir
 from ..sources.tables import read_table
 from ..sources.warehouse import read_current, write_version
-from .ingest import raw_topics, stored
+from .ingest import feed, stored
 
 
 def price_spread(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def stored_range(spark: SparkSession, base_dir: str, table: str = "eth_blocks",
 
 def price_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each daily KPI of a coin moves with the coin's price."""
-    raw = raw_topics(spark, base_dir)
+    raw = feed(spark, base_dir)
     tables = {name: stored(spark, base_dir, name, raw)
               for name in ("sentiment", "node_totals", "gini", "btc_stats", "eth_blocks", "gas_quotes")}
     tables["blocks_with_gas"] = M.blocks_with_gas(tables["eth_blocks"], tables["gas_quotes"])
@@ -95,25 +96,15 @@ def topic_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                read_table(spark, base_dir, "topic_settings"))
 
 
-def _time_source(spark: SparkSession, base_dir: str, table: str, col: str, raw: DataFrame) -> DataFrame:
-    """Rows whose latest ``col`` equals the stored table's.
+def last_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest stored time of each KPI table.
 
-    When the time column is part of the table's key, every candidate key is
-    stored with its own time, so the latest time needs no first-wins pass.
+    Where the time is part of the key, every valid claim is stored with its
+    own time, and one pass over the log gives all of them.
     """
-    from ..operators import ingest as I
-    from ..operators.keyed import split_null_keys
-    rule = I.FIRST_WINS.get(table)
-    if rule is not None and col in rule.keys:
-        return split_null_keys(rule.candidates(raw), rule.keys)[0]
-    return stored(spark, base_dir, table, raw)
-
-
-def last_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .ingest import raw_topics
-    raw = raw_topics(spark, base_dir)
-    tables = {label: (_time_source(spark, base_dir, table, col, raw), col) for label, table, col in ARRIVAL_TABLES}
-    return Mon.last_arrivals(tables)
+    timed = [(label, table) for label, table, col in ARRIVAL_TABLES if KEYS[table][0] == col]
+    others = {label: (stored(spark, base_dir, table), col) for label, table, col in ARRIVAL_TABLES if KEYS[table][0] != col}
+    return Mon.last_claims(claims(feed(spark, base_dir)), timed).unionByName(Mon.last_arrivals(others))
 
 
 def data_freshness(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -147,9 +138,8 @@ def register_serving_views(spark: SparkSession, base_dir: str) -> dict[str, Data
     and limit as they need; nothing is materialised.
     """
     from ..operators import ingest as I
-    from .ingest import raw_topics_once
 
-    raw = raw_topics_once(spark, base_dir)
+    raw = feed(spark, base_dir)
     views = {table: stored(spark, base_dir, table, raw) for table in
              ["prices", "exchange_prices", "eth_blocks", "btc_stats", "gas_quotes", "token_metrics",
               "tokens", "node_countries", "node_totals", "sentiment", "gini", "richest_accounts",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators import claims, keyed
 from ..schemas import TABLE_COLUMNS
+from ..sources.files import children, mark
 
 ORDER = ["arrival", "partition", "offset"]
 CLAIMS = "_claims"
@@ -30,38 +31,23 @@ KEYS = claims.KEYS | {"tokens": ["symbol"]}
 DONE, FOLDS = "_done", "_folds"
 
 
-def _path(spark: SparkSession, path: str):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _children(spark: SparkSession, path: str) -> set[str]:
-    fs, hpath = _path(spark, path)
-    return {s.getPath().getName() for s in fs.listStatus(hpath)} if fs.exists(hpath) else set()
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, hpath = _path(spark, path)
-    fs.create(hpath, True).close()
-
-
 def finish_batch(spark: SparkSession, warehouse: str, batch_id: int) -> None:
     """Note that all folders of a batch are written; only such batches are folded."""
-    _mark(spark, f"{warehouse}/{DONE}/{batch_id}")
+    mark(spark, f"{warehouse}/{DONE}/{batch_id}")
 
 
 def last_fold(spark: SparkSession, warehouse: str) -> int:
     """The last batch that is folded, or -1."""
-    return max(map(int, _children(spark, f"{warehouse}/{FOLDS}")), default=-1)
+    return max(map(int, children(spark, f"{warehouse}/{FOLDS}")), default=-1)
 
 
 def batches(spark: SparkSession, warehouse: str, folder: str, upto: int | None = None) -> DataFrame | None:
     """The rows of a folder: its folded version and all later batches (None if nothing was written)."""
     folded = last_fold(spark, warehouse)
-    names = {int(n.split("=")[1]) for n in _children(spark, f"{warehouse}/{folder}") if n.startswith("batch=")}
+    names = {int(n.split("=")[1]) for n in children(spark, f"{warehouse}/{folder}") if n.startswith("batch=")}
     new = [f"{warehouse}/{folder}/batch={n}" for n in sorted(names) if n > folded and (upto is None or n <= upto)]
     parts = [_read(spark, f"{warehouse}/{folder}", new)] if new else []
-    if folder in _children(spark, f"{warehouse}/_folded/{folded}"):
+    if folder in children(spark, f"{warehouse}/_folded/{folded}"):
         path = f"{warehouse}/_folded/{folded}/{folder}"
         parts.append(_read(spark, path, [path]))
     parts = [p for p in parts if p is not None]
@@ -126,12 +112,12 @@ def fold(spark: SparkSession, warehouse: str) -> int:
     fold's marker exists, all at once.  A failed fold changes nothing for
     readers or the stream, and without new batches there is nothing to do.
     """
-    upto, folded = max(map(int, _children(spark, f"{warehouse}/{DONE}")), default=-1), last_fold(spark, warehouse)
+    upto, folded = max(map(int, children(spark, f"{warehouse}/{DONE}")), default=-1), last_fold(spark, warehouse)
     if upto <= folded:
         return folded
     for folder in [*TABLE_COLUMNS, CLAIMS]:
         rows = batches(spark, warehouse, folder, upto)
         if rows is not None:
             _write(_resolved(rows, folder), f"{warehouse}/_folded/{upto}/{folder}")
-    _mark(spark, f"{warehouse}/{FOLDS}/{upto}")
+    mark(spark, f"{warehouse}/{FOLDS}/{upto}")
     return upto
