@@ -31,6 +31,7 @@ DISCOUNT = 0.8
 SPELLING_ORDER = 5
 DOCUMENT_DISCOUNT, DOCUMENT_STRENGTH = 0.8, 200.0
 BURN_IN, SAMPLES = 2, 3
+CONTEXT_SWEEPS = 3
 #: Words with contexts of their own; with one digit for all others, at most 1024 ** 2 pairs.
 FREQUENT = 1023
 #: Byte grams that go to every task at most; beyond it, spelling contexts get a byte shorter.
@@ -130,32 +131,58 @@ def split_chunks(docs: DataFrame, frequent: list[str]) -> DataFrame:
     return docs.mapInArrow(split, CHUNKS)
 
 
+class Level:
+    """Restaurants of all contexts of one length: their grams' customers and tables."""
+
+    def __init__(self, grams: np.ndarray, base: int, size: int):
+        self.grams = grams
+        self.places, self.at = np.unique(grams // base, return_inverse=True)
+        self.shorter, self.up = np.unique(grams % base ** (size - 1), return_inverse=True)
+        self.opened = np.zeros(len(self.places))
+
+    def seat(self, customers: np.ndarray, parent: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """Reseat all customers given the parents' probabilities; returns the parents' customers."""
+        tables = seat(customers, (STRENGTH + DISCOUNT * self.opened[self.at]) * parent[self.up], DISCOUNT, rng)
+        self.sure, self.total = customers - DISCOUNT * tables, np.bincount(self.at, weights=customers)
+        self.opened = np.bincount(self.at, weights=tables)
+        return np.bincount(self.up, weights=tables).astype(np.int64)
+
+    def predictive(self, parent: np.ndarray) -> np.ndarray:
+        """The probability of each gram's dish in its context."""
+        return (self.sure + (STRENGTH + DISCOUNT * self.opened[self.at]) * parent[self.up]) / (STRENGTH + self.total[self.at])
+
+
 class Restaurants:
     """Restaurants of all contexts, sharing the next shorter context's restaurant as parent.
 
     A gram packs a context and a dish, each a digit in ``base``; ``counts`` are
-    the customers of the longest contexts.  Every level is seated in turn, and
-    its tables are the customers of the level above.
+    the customers of the longest contexts, and the tables of every level are
+    the customers of the next.  Seats are sampled by Gibbs: each sweep reseats
+    all levels, where a new table weighs by its dish's probability in the
+    parent restaurant; the first one knows no parents and takes all dishes
+    as equally likely.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, base: int, rng: np.random.Generator):
         self.levels, self.base = [], base
         for size in range(order, 0, -1):
-            tables = seat(counts, np.full(len(grams), STRENGTH / base), DISCOUNT, rng)
-            places, at = np.unique(grams // base, return_inverse=True)
-            total = np.bincount(at, weights=counts)
-            opened = np.bincount(at, weights=tables)
-            self.levels.append((grams, counts - DISCOUNT * tables, places, total, opened))
-            grams, at = np.unique(grams % base ** (size - 1), return_inverse=True)
-            counts = np.bincount(at, weights=tables).astype(np.int64)
+            self.levels.append(Level(grams, base, size))
+            grams = self.levels[-1].shorter
+        parents = [np.full(len(level.shorter), 1 / base) for level in self.levels]
+        for _ in range(CONTEXT_SWEEPS):
+            customers = counts
+            for level, parent in zip(self.levels, parents):
+                customers = level.seat(customers, parent, rng)
+            for k in reversed(range(1, order)):
+                parents[k - 1] = self.levels[k].predictive(parents[k])
 
     def probability(self, grams: np.ndarray) -> np.ndarray:
         """The predictive probability of each gram's dish in its context."""
         p = np.full(len(grams), 1 / self.base)
-        for size, (known, sure, places, total, opened) in enumerate(reversed(self.levels), 1):
+        for size, level in enumerate(reversed(self.levels), 1):
             own = grams % self.base ** size
-            spare = STRENGTH + DISCOUNT * looked_up(places, opened, own // self.base)
-            p = (looked_up(known, sure, own) + spare * p) / (STRENGTH + looked_up(places, total, own // self.base))
+            spare = STRENGTH + DISCOUNT * looked_up(level.places, level.opened, own // self.base)
+            p = (looked_up(level.grams, level.sure, own) + spare * p) / (STRENGTH + looked_up(level.places, level.total, own // self.base))
         return p
 
 
