@@ -259,11 +259,21 @@ def token_listing(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFram
 
 # ---- node counts --------------------------------------------------------------------------------
 
-def _count_map(codes: Column) -> Column:
-    """Map from each distinct code to its number of occurrences in the array."""
-    distinct = F.array_distinct(codes)
-    return F.map_from_entries(F.transform(distinct, lambda c: F.struct(
-        c.alias("key"), F.size(F.filter(codes, lambda x: x == c)).cast("bigint").alias("value"))))
+def _with_counts(df: DataFrame, codes: Column, name: str) -> DataFrame:
+    """Add a map from each distinct code of an array to its number of occurrences.
+
+    The codes are sorted, and each run of equal ones ends where the next
+    begins.  Generators keep the sorted array and the starts of its runs from
+    being worked out anew for every element.
+    """
+    df = df.select("*", F.inline(F.array(F.struct(F.array_sort(codes).alias("_codes")))))
+    starts = F.filter(F.sequence(F.lit(0), F.size("_codes") - 1),
+                      lambda i: (i == 0) | (F.get("_codes", i) != F.get("_codes", i - 1)))
+    starts = F.when(F.size("_codes") > 0, starts).otherwise(F.array().cast("array<int>"))
+    df = df.select("*", F.inline(F.array(F.struct(starts.alias("_starts")))))
+    counts = F.transform("_starts", lambda at, k: F.struct(
+        F.get("_codes", at).alias("key"), (F.coalesce(F.get("_starts", k + 1), F.size("_codes")) - at).cast("bigint").alias("value")))
+    return df.withColumn(name, F.map_from_entries(counts)).drop("_codes", "_starts")
 
 
 def btc_node_counts(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
@@ -273,10 +283,9 @@ def btc_node_counts(raw: DataFrame, keep: tuple = ()) -> tuple[DataFrame, DataFr
     codes = F.filter(F.transform(F.map_values(nodes), lambda a: F.when(
         F.schema_of_variant(F.get(a, 7)) == "STRING", F.try_variant_get(F.get(a, 7), "$", "string"))),
         lambda c: c.isNotNull())
-    rows = good.select(*keep,
+    rows = _with_counts(good, codes, "countries").select(*keep,
         _seconds_to_ts(F.try_variant_get(F.col("v"), "$.timestamp", "decimal(38,6)")).alias("ts"),
-        F.lit("BTC").alias("coin"), _whole(F.col("v"), "total_nodes").alias("node_count"),
-        _count_map(codes).alias("countries"))
+        F.lit("BTC").alias("coin"), _whole(F.col("v"), "total_nodes").alias("node_count"), "countries")
     return rows, bad
 
 

@@ -7,6 +7,8 @@ its compacted form at one cutoff and reports what changed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +63,10 @@ def run_compaction(spark: SparkSession, warehouse: str, topic_settings: DataFram
                    app_settings: DataFrame, as_of: str, tables: list[str] | None = None) -> DataFrame:
     """Replace each stored table by its compacted form at one cutoff; return a report.
 
-    For each table the new content is written as a new version before it is
-    committed, so a failure leaves the previous version current and no row
-    is lost.  Date partitions that lose all their rows are simply absent from
-    the new version.  A run that would change nothing writes nothing, so a
+    For each table the dates with old rows are written as a new version before
+    it is committed, so a failure leaves the previous version current and no
+    row is lost.  Recent dates are neither read nor written.  Date partitions
+    that lose all their rows are simply absent from the new version.  A run that would change nothing writes nothing, so a
     rerun at the same ``as_of`` is a no-op.  Tables whose topic has no row in
     ``topic_settings``, a fixed lookup, are left alone and not reported.
     """
@@ -75,8 +77,11 @@ def run_compaction(spark: SparkSession, warehouse: str, topic_settings: DataFram
         if rule.topic not in configured:
             continue
         params = C.compaction_params(topic_settings, app_settings, rule.topic)
-        current = W.read_current(spark, warehouse, table).select(*rule.columns)
-        recent, old = C.split_by_age(current, params, as_of)
+        current = W.read_current(spark, warehouse, table)
+        oldest_kept = dt.datetime.fromisoformat(as_of) - dt.timedelta(seconds=params.first()["_delay"])
+        day_after = oldest_kept.date() + dt.timedelta(days=1)
+        aged = W.read_current(spark, warehouse, table, end=str(day_after)).select(*rule.columns)
+        recent, old = C.split_by_age(aged, params, as_of)
         buckets = C.bucket_rows(old, rule)
         stats = (current.agg(F.count(F.lit(1)).alias("n")).crossJoin(
             old.agg(F.count(F.lit(1)).alias("old"))).crossJoin(
@@ -84,7 +89,7 @@ def run_compaction(spark: SparkSession, warehouse: str, topic_settings: DataFram
         before, compacted, created = int(stats["n"]), int(stats["old"]), int(stats["new"])
         unchanged = compacted == created and old.drop("_bucket").exceptAll(buckets).isEmpty()
         if compacted and not unchanged:
-            W.write_version(recent.unionByName(buckets), warehouse, table)
+            W.write_version(recent.unionByName(buckets), warehouse, table, before=day_after)
         report.append((table, before, before - compacted + created, compacted, created))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

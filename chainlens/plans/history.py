@@ -74,6 +74,19 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     return spans.select(*KEY, "date", "balance", F.coalesce("next_date", F.lit(done[-1])).alias("next_date"))
 
 
+def daily_balances(spark: SparkSession, folder: str, coin: str, days: int = 7) -> DataFrame:
+    """``holder, balance, date`` at the end of the ``days`` days before the last run, without reading the chain."""
+    last = runs(spark, folder)[-1]
+    spans = read_history(spark, folder).filter(F.col("coin") == coin).drop("coin")
+    return L.balances_on_days(spans, last - dt.timedelta(days=days), last - dt.timedelta(days=1))
+
+
+def richest_accounts(spark: SparkSession, folder: str, coin: str, k: int = 1) -> DataFrame:
+    """``holder, balance``: the ``k`` largest balances at the last run, ties to the smaller name."""
+    latest = daily_balances(spark, folder, coin, days=1)
+    return latest.orderBy(F.desc("balance"), "holder").limit(k).select("holder", "balance")
+
+
 def balance_history(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The history after two runs: one a week before ``as_of``, and one that adds the last week."""
     folder = fresh_subdir(spark, "balances")

@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlens.operators import compaction as C
 from chainlens.plans import compaction as PC
 from chainlens.session import fresh_subdir
 from chainlens.sources import warehouse as W
+from chainlens.sources.files import children
 
 AS_OF = "2024-05-01 00:00:00"
 BASE = dt.datetime(2024, 5, 1)
@@ -89,6 +91,28 @@ def test_emptied_date_partitions_are_gone(spark):
     assert [r[0] for r in dates] == ["2024-04-27"]
 
 
+def test_recent_dates_are_left_alone_and_a_failed_run_can_be_repeated(spark, monkeypatch):
+    warehouse = fresh_subdir(spark, "test-warehouse")
+    df = blocks(spark, [(3600 * i, i, 1) for i in range(100)])
+    W.write_version(df, warehouse, "eth_blocks")
+    topics, app = settings(spark, interval=7200)
+    before = sorted(W.read_current(spark, warehouse, "eth_blocks").collect())
+    with monkeypatch.context() as patch:
+        patch.setattr(W, "mark", lambda *_: (_ for _ in ()).throw(RuntimeError("made-up failure")))
+        with pytest.raises(RuntimeError):
+            PC.run_compaction(spark, warehouse, topics, app, AS_OF, ["eth_blocks"])
+    assert sorted(W.read_current(spark, warehouse, "eth_blocks").collect()) == before
+    PC.run_compaction(spark, warehouse, topics, app, AS_OF, ["eth_blocks"])
+    dates = children(spark, f"{warehouse}/eth_blocks/v=2")
+    assert max(d for d in dates if d.startswith("date=")) == "date=2024-04-30"
+    assert "date=2024-05-01" in children(spark, f"{warehouse}/eth_blocks/v=1")
+    params = C.compaction_params(topics, app, "RAW_E_BLOCK")
+    expected = C.compact(df, C.RULES["eth_blocks"], params, AS_OF)
+    assert sorted(W.read_current(spark, warehouse, "eth_blocks").select(*expected.columns).collect()) == sorted(expected.collect())
+    PC.run_compaction(spark, warehouse, topics, app, "2024-05-03 00:00:00", ["eth_blocks"])
+    assert W.read_current(spark, warehouse, "eth_blocks").count() < len(before) / 2 + 2
+
+
 def test_compaction_query_counts(spark, sf001):
     report = {r.table_name: r for r in PC.history_compaction_run(spark, sf001).collect()}
     assert set(report) == {"exchange_prices", "prices", "eth_blocks", "btc_stats", "node_countries"}

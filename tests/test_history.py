@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.operators import ledger as L
+from chainlens.plans import chain as C
 from chainlens.plans import history as H
 from chainlens.session import fresh_subdir
 
@@ -40,3 +42,14 @@ def test_daily_balances_of_any_number_of_days_have_one_plan(spark):
     plans = [L.balances_on_days(spans, dt.date(y, 1, 1), day(9))._jdf.queryExecution().optimizedPlan().numberedTreeString().count("\n")
              for y in (2024, 1990)]
     assert plans[0] == plans[1]
+
+
+def test_stored_balances_equal_a_full_run_to_the_last_unit(spark, odd):
+    folder = fresh_subdir(spark, "stored")
+    for as_of in ("2024-04-10 00:00:00", "2024-04-28 00:00:00", C.DEFAULT_AS_OF, C.DEFAULT_AS_OF):
+        H.extend(spark, odd, folder, as_of)
+    found = H.daily_balances(spark, folder, "ETH").select("date", F.col("holder").alias("address"), "balance")
+    assert sorted(found.collect()) == sorted(C.eth_daily_balances(spark, odd).collect())
+    top = H.richest_accounts(spark, folder, "ETH").first()
+    full = L.richest_accounts(C.eth_ledger(spark, odd).filter("ts < '2024-05-01'"), C.DEFAULT_AS_OF).first()
+    assert (top.holder, top.balance) == (full.account_address, full.balance)
