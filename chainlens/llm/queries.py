@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlens.llm import decontaminate, language, lines, mixing, neardup, quality, ranking, scoring, sharding, tokens, topk
+from chainlens.llm import chat, decontaminate, language, lines, mixing, neardup, quality, ranking, scoring, sharding, tokens, topk
 
 SIMHASH_WORDS = 3
 
@@ -87,3 +87,13 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item's words best."""
     return ranking.rank(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation and of what is learned from it, read back from its formatted text."""
+    found = chat.read_back(chat.format_conversations(turns))
+    line = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(line, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
