@@ -2,12 +2,12 @@
 
 Words are drawn in a hierarchy of Chinese restaurants.  A document is a
 restaurant of its own.  Its tables ask for a word in the restaurant of their
-context, the last frequent word before them; all contexts share one parent.
-There a frequent word is served by name, and any other comes from the corpus
-restaurant.  A table opened in the corpus restaurant asks for a new word,
-which is spelled byte by byte in restaurants whose contexts are the bytes
-before, each sharing the next shorter context's restaurant as its parent.  So
-any word has a probability, known or not, and all of them add up to one.
+context, the word before them, and every word of the corpus has one.  All
+contexts share the corpus restaurant as their parent.  A table opened there
+asks for a new word, which is spelled byte by byte in restaurants whose
+contexts are the bytes before, each sharing the next shorter context's
+restaurant as its parent.  So any word has a probability, known or not, and
+all of them add up to one.
 """
 
 from __future__ import annotations
@@ -28,17 +28,18 @@ from chainlens.session import fresh_subdir
 CHUNK_TOKENS = 1 << 22
 STRENGTH = 1.0
 DISCOUNT = 0.8
-SPELLING_ORDER = 5
+#: Spelling contexts are two bytes long, so at most 256 ** 3 grams go to every task.
+SPELLING_ORDER = 3
 DOCUMENT_DISCOUNT, DOCUMENT_STRENGTH = 0.8, 200.0
 BURN_IN, SAMPLES = 2, 3
-CONTEXT_SWEEPS = 3
-#: Words with contexts of their own; with one digit for all others, at most 1024 ** 2 pairs.
-FREQUENT = 1023
-#: Byte grams that go to every task at most; beyond it, spelling contexts get a byte shorter.
-MOST_GRAMS = 1 << 20
+SPELLING_SWEEPS = 3
+#: Tokens whose contexts are seated in one task, about; more common contexts are split over several.
+BUCKET_TOKENS = 1 << 22
 #: Ends a spelled word; words hold no space.
 SPACE = 32
-CHUNKS = "chunk long, doc_id long, held_out boolean, ids array<int>, word string, id int, gram long, n long"
+CHUNKS = "chunk long, doc_id long, held_out boolean, ids array<int>, word string, id int"
+REQUESTS = "chunk long, bucket long, before array<long>, after array<long>, n array<int>, p array<float>"
+SEATS = "chunk long, bucket long, sure array<float>, tables array<float>, context long, opened double"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -90,21 +91,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
-def dishes_of(words: pa.Array, frequent: list[str]) -> np.ndarray:
-    """The number of each frequent word from 1, and 0 for others."""
-    return pc.index_in(words, pa.array(frequent, pa.string())).fill_null(-1).to_numpy() + 1
-
-
-def context_grams(dishes: np.ndarray) -> np.ndarray:
-    """Each dish of a document after the last frequent word before it."""
-    frequent = np.flatnonzero(dishes)
-    before = np.searchsorted(frequent, np.arange(len(dishes)))
-    last = np.append(0, dishes[frequent])[before]
-    return last.astype(np.int64) * (FREQUENT + 1) + dishes
-
-
-def split_chunks(docs: DataFrame, frequent: list[str]) -> DataFrame:
-    """Documents as word numbers, the words of each chunk, and its counts of frequent words in context."""
+def split_chunks(docs: DataFrame) -> DataFrame:
+    """Documents as word numbers, and the words of each chunk."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in Chunk.read(batches):
@@ -115,16 +103,9 @@ def split_chunks(docs: DataFrame, frequent: list[str]) -> DataFrame:
                 yield rows(len(batch), chunk.number, doc_id=batch["doc_id"], held_out=batch["held_out"], ids=lists)
                 start += len(batch)
             yield rows(len(chunk.words), chunk.number, word=chunk.words, id=np.arange(len(chunk.words), dtype=np.int32))
-            dishes, n = dishes_of(chunk.words, frequent), np.zeros((FREQUENT + 1) ** 2, np.int64)
-            for a, b in zip(chunk.offsets, chunk.offsets[1:]):
-                if chunk.learned[a]:
-                    np.add.at(n, context_grams(dishes[chunk.ids[a:b]]), 1)
-            grams = np.flatnonzero(n)
-            yield rows(len(grams), chunk.number, gram=grams, n=n[grams])
 
     def rows(size: int, chunk: int, **columns) -> pa.RecordBatch:
-        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "ids": pa.list_(pa.int32()), "word": pa.string(),
-                 "id": pa.int32(), "gram": pa.int64(), "n": pa.int64()}
+        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "ids": pa.list_(pa.int32()), "word": pa.string(), "id": pa.int32()}
         return pa.record_batch({"chunk": np.full(size, chunk), **{
             c: columns[c] if c in columns else pa.nulls(size, kind) for c, kind in kinds.items()}})
 
@@ -132,7 +113,13 @@ def split_chunks(docs: DataFrame, frequent: list[str]) -> DataFrame:
 
 
 class Level:
-    """Restaurants of all contexts of one length: their grams' customers and tables."""
+    """Restaurants of all contexts of one length: their grams' customers and tables.
+
+    Where only a part of a restaurant is here, ``parts`` says how many times
+    its customers the whole has; its tables are taken to be as many times more.
+    """
+
+    parts: np.ndarray | float = 1.0
 
     def __init__(self, grams: np.ndarray, base: int, size: int):
         self.grams = grams
@@ -142,7 +129,7 @@ class Level:
 
     def seat(self, customers: np.ndarray, parent: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Reseat all customers given the parents' probabilities; returns the parents' customers."""
-        tables = seat(customers, (STRENGTH + DISCOUNT * self.opened[self.at]) * parent[self.up], DISCOUNT, rng)
+        tables = seat(customers, (STRENGTH + DISCOUNT * (self.opened * self.parts)[self.at]) * parent[self.up], DISCOUNT, rng)
         self.sure, self.total = customers - DISCOUNT * tables, np.bincount(self.at, weights=customers)
         self.opened = np.bincount(self.at, weights=tables)
         return np.bincount(self.up, weights=tables).astype(np.int64)
@@ -169,7 +156,7 @@ class Restaurants:
             self.levels.append(Level(grams, base, size))
             grams = self.levels[-1].shorter
         parents = [np.full(len(level.shorter), 1 / base) for level in self.levels]
-        for _ in range(CONTEXT_SWEEPS):
+        for _ in range(SPELLING_SWEEPS):
             customers = counts
             for level, parent in zip(self.levels, parents):
                 customers = level.seat(customers, parent, rng)
@@ -267,20 +254,22 @@ def gibbs_sweep(vocabulary: DataFrame, state: Sample) -> Sample:
             n = np.bincount(ids, weights=tables[owner], minlength=len(grams)).astype(np.int64)
             yield pa.record_batch({"gram": np.append(grams, -1), "n": np.append(n, tables.sum())})
 
-    counts, order = vocabulary.mapInArrow(sweep, "gram long, n long"), SPELLING_ORDER
-    counts = counts.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
-    while order > 1 and counts.count() > MOST_GRAMS:
-        order -= 1
-        shorter = F.when(F.col("gram") < 0, F.col("gram")).otherwise(F.col("gram") % 256 ** order)
-        counts = counts.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))
+    counts = vocabulary.mapInArrow(sweep, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0")
     grams, n = sorted_pairs(counts)
     rng = np.random.default_rng(state.seed)
-    spelling = Restaurants(grams[grams >= 0], n[grams >= 0], order, 256, rng)
+    spelling = Restaurants(grams[grams >= 0], n[grams >= 0], SPELLING_ORDER, 256, rng)
     return Sample(state.seed + 1, state.customers, int(n[grams < 0].sum()), state.discount, spelling)
 
 
-def averaged(vocabulary: DataFrame, samples: list[Sample], frequent: list[str]) -> DataFrame:
-    """``word, c, log_p, dish``: the log of each word's predictive probability, averaged over the samples."""
+def word_probabilities(vocabulary: DataFrame) -> DataFrame:
+    """``word, c, log_p``: the log of each word's predictive probability in the corpus restaurant, averaged over samples."""
+    total, types, once, twice = vocabulary.agg(
+        F.coalesce(F.sum("c"), F.lit(0)), *[F.count_if(F.expr(e)) for e in ("c > 0", "c = 1", "c = 2")]).first()
+    state = Sample(1, total, types, min(0.95, max(0.05, once / max(1, once + 2 * twice))), None)
+    samples = []
+    for _ in range(BURN_IN + SAMPLES):
+        state = gibbs_sweep(vocabulary, state)
+        samples = (samples + [state])[-SAMPLES:]
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 20
@@ -289,9 +278,57 @@ def averaged(vocabulary: DataFrame, samples: list[Sample], frequent: list[str])
             for state in samples:
                 tables, base, _ = state.reseat(words, counts, part + k)
                 logs = np.logaddexp(logs, state.predictive(counts, tables, base) - np.log(len(samples)))
-            yield pa.record_batch({"word": batch["word"], "c": counts, "log_p": logs, "dish": dishes_of(batch["word"], frequent)})
+            yield pa.record_batch({"word": batch["word"], "c": counts, "log_p": logs})
+
+    return vocabulary.mapInArrow(average, "word string, c long, log_p double")
+
 
-    return vocabulary.mapInArrow(average, "word string, c long, log_p double, dish int")
+class Contexts:
+    """The restaurants of all contexts, dealt over ``buckets`` tasks.
+
+    ``common`` holds the customers of each context with more than
+    ``bucket_tokens``: at most one for every so many tokens of the corpus.
+    These are split by the words they serve.  Words are known by 64-bit keys.
+    """
+
+    def __init__(self, total: int, common: dict[int, int], bucket_tokens: int):
+        self.buckets, self.bucket_tokens = 1 + total // bucket_tokens, bucket_tokens
+        self.common = np.array(sorted(common), np.int64)
+        self.customers = np.array([common[k] for k in sorted(common)], np.float64)
+
+    def pairs(self, ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct words before and after in a chunk, the bucket of each such pair, and each token's pair.
+
+        Every document ends with the same token, which is also the context of the next one's first word.
+        """
+        codes, at = np.unique(np.roll(ids, 1).astype(np.int64) * len(keys) + ids, return_inverse=True)
+        before, after = np.divmod(codes, len(keys))
+        parts = 1 + looked_up(self.common, self.customers, keys[before]).astype(np.int64) // self.bucket_tokens
+        return before, after, (keys[before] % self.buckets + keys[after] % parts) % self.buckets, at
+
+    def seated(self, asked: pd.DataFrame) -> pd.DataFrame:
+        """Seat the customers of one bucket's contexts by Gibbs and answer every chunk in its own order."""
+        asked = asked.sort_values("chunk")
+        before, after, n, p = (np.concatenate(asked[k].to_numpy()) for k in ("before", "after", "n", "p"))
+        contexts, before = np.unique(before, return_inverse=True)
+        words, first, after = np.unique(after, return_index=True, return_inverse=True)
+        grams, at = np.unique(before * len(words) + after, return_inverse=True)
+        customers, parent = np.bincount(at, weights=n).astype(np.int64), p[first].astype(np.float64)
+        level = Level(grams, len(words), 2)
+        whole = looked_up(self.common, self.customers, contexts)
+        level.parts = np.maximum(whole / np.maximum(np.bincount(level.at, weights=customers), 1), 1)
+        rng, sure, opened = np.random.default_rng(int(asked["bucket"].iloc[0])), 0.0, 0.0
+        for sweep in range(BURN_IN + SAMPLES):
+            level.seat(customers, parent, rng)
+            if sweep >= BURN_IN:
+                sure, opened = sure + level.sure / SAMPLES, opened + level.opened / SAMPLES
+        ends = np.cumsum(asked["n"].map(len))[:-1]
+        answers = pd.DataFrame({"chunk": asked["chunk"].to_numpy(), "bucket": asked["bucket"].to_numpy(),
+                                "sure": np.split(sure[at].astype(np.float32), ends),
+                                "tables": np.split(opened[before].astype(np.float32), ends)})
+        split = whole > 0
+        shares = pd.DataFrame({"context": contexts[split], "opened": opened[split]})
+        return pd.concat([answers.assign(context=0, opened=0.0), shares.assign(chunk=-1, bucket=-1, sure=None, tables=None)])
 
 
 def document_score(ids: np.ndarray, logs: np.ndarray) -> float:
@@ -311,7 +348,8 @@ def document_score(ids: np.ndarray, logs: np.ndarray) -> float:
     return float(found.sum() / np.log(10))
 
 
-def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id: str = "doc_id",
+                    bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
     """Score every document with a model learned from those that aren't ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -319,7 +357,7 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
     and one end per document; a null text has the end alone.  ``n_known``
     counts tokens seen in training, ``base_score`` is a smoothed unigram
     model's log10 probability and ``score`` this model's.  Chunks, words and
-    counts are written to the cluster's shared folder.
+    seats are written to the cluster's shared folder.
     """
     spark, folder = docs.sparkSession, fresh_subdir(docs.sparkSession, "scoring")
 
@@ -330,38 +368,54 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
     vocabulary = stored(word_counts(docs), "vocabulary")
-    total, types, once, twice = vocabulary.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), *[F.count_if(F.expr(e)) for e in ("c > 0", "c = 1", "c = 2")]).first()
-    frequent = [r["word"] for r in vocabulary.where("c > 0").orderBy(F.desc("c"), "word").limit(FREQUENT).collect()]
-    state = Sample(1, total, types, min(0.95, max(0.05, once / max(1, once + 2 * twice))), None)
-    samples = []
-    for _ in range(BURN_IN + SAMPLES):
-        state = gibbs_sweep(vocabulary, state)
-        samples = (samples + [state])[-SAMPLES:]
-    known = stored(averaged(vocabulary, samples, frequent), "known")
-    rest = 1 - known.where("dish > 0").agg(F.coalesce(F.sum(F.exp("log_p")), F.lit(0.0))).first()[0]
-
-    chunks = stored(split_chunks(docs, frequent), "chunks")
-    pairs = sorted_pairs(chunks.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")))
-    every = np.arange((FREQUENT + 1) ** 2)
-    served = np.mean([Restaurants(*pairs, 2, FREQUENT + 1, np.random.default_rng(s.seed)).probability(every)
-                      for s in samples], axis=0)
-    served = np.log(served).astype(np.float32)
+    total, types = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    known = stored(word_probabilities(vocabulary).withColumn("key", F.xxhash64("word")), "known")
+    common = known.where(F.col("c") > bucket_tokens).select("key", "c").collect()
+    contexts = Contexts(total, {r["key"]: r["c"] for r in common}, bucket_tokens)
+
+    chunks = stored(split_chunks(docs), "chunks")
+    texts = chunks.where("ids is not null").select("chunk", "doc_id", "held_out", "ids")
     answers = (chunks.where("word is not null").select("chunk", "id", "word")
                .join(known.withColumnRenamed("word", "known_word"), F.col("word") == F.col("known_word"))
-               .select(F.col("chunk").alias("to_chunk"), "id", "c", "log_p", "dish"))
+               .select(F.col("chunk").alias("to_chunk"), "id", "c", "log_p", "key"))
 
-    def score(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    def ask(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("id")
-        c, logs, dish = (answers[k].to_numpy() for k in ("c", "log_p", "dish"))
+        keys, p = answers["key"].to_numpy(), np.exp(answers["log_p"].to_numpy()).astype(np.float32)
+        before, after, bucket, at = contexts.pairs(np.concatenate(own["ids"].to_numpy()), keys)
+        learned = np.repeat(~own["held_out"].to_numpy(bool), own["ids"].map(len))
+        n, order = np.bincount(at, weights=learned, minlength=len(before)).astype(np.int32), np.argsort(bucket, kind="stable")
+        asked, starts = np.unique(bucket[order], return_index=True)
+        return pd.DataFrame({"chunk": own["chunk"].iloc[0], "bucket": asked, **{
+            name: np.split(values[order], starts[1:])
+            for name, values in {"before": keys[before], "after": keys[after], "n": n, "p": p[after]}.items()}})
+
+    requests = texts.groupBy("chunk").cogroup(answers.groupBy("to_chunk")).applyInPandas(ask, REQUESTS)
+    seats = stored(requests.groupBy("bucket").applyInPandas(lambda asked: contexts.seated(asked), SEATS), "seats")
+    shares = seats.where("chunk < 0").groupBy("context").agg(F.sum("opened").alias("opened")).orderBy("context").toPandas()
+    split, opened = shares["context"].to_numpy(np.int64), shares["opened"].to_numpy(np.float64)
+
+    def score(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        seats = answers[answers["id"] < 0].sort_values("bucket")
+        answers = answers[answers["id"] >= 0].sort_values("id")
+        c, logs, keys = (answers[k].to_numpy() for k in ("c", "log_p", "key"))
+        before, after, bucket, at = contexts.pairs(np.concatenate(own["ids"].to_numpy()), keys)
+        sure, tables = np.empty(len(before)), np.empty(len(before))
+        order = np.argsort(bucket, kind="stable")
+        sure[order], tables[order] = np.concatenate(seats["sure"].to_numpy()), np.concatenate(seats["tables"].to_numpy())
+        tables = np.where(np.isin(keys[before], split), looked_up(split, opened, keys[before]), tables)
+        found = log_sum(sure, STRENGTH + DISCOUNT * tables, logs[after]) - np.log(STRENGTH + c[before])
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
-        other = np.where(dish > 0, 0.0, logs - np.log(rest))
+        ends = np.cumsum(own["ids"].map(len))[:-1]
         return pd.DataFrame({
             "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": own["ids"].map(len),
             "n_known": [int((c[i] > 0).sum()) for i in own["ids"]], "train_tokens": total,
             "base_score": [float(base[i].sum()) for i in own["ids"]],
-            "score": [document_score(i, served[context_grams(dish[i])] + other[i]) for i in own["ids"]]})
+            "score": [document_score(i, x) for i, x in zip(own["ids"], np.split(found[at], ends))]})
 
-    texts = chunks.where("ids is not null").select("chunk", "doc_id", "held_out", "ids")
-    return texts.groupBy("chunk").cogroup(answers.groupBy("to_chunk")).applyInPandas(
+    none = F.lit(None).cast("array<float>")
+    told = answers.select("*", F.lit(-1).cast("long").alias("bucket"), none.alias("sure"), none.alias("tables")).unionByName(
+        seats.where("chunk >= 0").select(F.col("chunk").alias("to_chunk"), F.lit(-1).alias("id"), F.lit(0).cast("long").alias("c"),
+                                         F.lit(0.0).alias("log_p"), F.lit(0).cast("long").alias("key"), "bucket", "sure", "tables"))
+    return texts.groupBy("chunk").cogroup(told.groupBy("to_chunk")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

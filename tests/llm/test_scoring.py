@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chainlens.llm.scoring import Restaurants, document_score, score_documents, seat
+from chainlens.llm.scoring import Restaurants, document_score, score_documents, seat, word_counts, word_probabilities
 
 SCHEMA = "doc_id long, text string, later boolean, word string"
 
@@ -32,6 +32,35 @@ def test_scores(spark):
     assert sum(r.score for r in later) > sum(r.base_score for r in later) + len(later)
 
 
+@pytest.mark.parametrize("bucket_tokens", [1 << 22, 60])
+def test_scores_equal_a_plain_version(spark, bucket_tokens):
+    # Made-up texts in which no word follows another one twice, so that every customer has a table; one word is in every fourth place.
+    rng, rows = random.Random(5), []
+    for i in range(60):
+        text = [w for k in range(4) for w in (f"new{i}.{k}", "hub", f"w{4 * i + k}", rng.choice("abcdef"))]
+        rows.append((i, " ".join([*text, f"last{i}"]), False, "clash"))
+    rows += [(100, "hub w1 hub w1 hub unseen hub", True, None), (101, None, True, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    known = word_probabilities(word_counts(docs.selectExpr("doc_id", "text", "later held_out")).coalesce(1)).collect()
+    p = {r.word: math.exp(r.log_p) for r in known}
+    follows, seen = Counter(), Counter()
+    for _, text, later, _ in rows:
+        tokens = ["", *(text or "").split(), ""]
+        if not later:
+            follows.update(zip(tokens, tokens[1:]))
+    for before, _ in follows.elements():
+        seen[before] += 1
+    assert max(follows.values()) == 1
+    for r in score_documents(docs, "later", bucket_tokens=bucket_tokens).collect():
+        tokens, own, expected = ["", *(dict((i, t) for i, t, _, _ in rows)[r.doc_id] or "").split(), ""], Counter(), 0.0
+        for before, word in zip(tokens, tokens[1:]):
+            chance = (0.2 * follows[before, word] + (1 + 0.8 * seen[before]) * p[word]) / (1 + seen[before])
+            chance = (max(own[word] - 0.8, 0) + (200 + 0.8 * len(own)) * chance) / (200 + own.total())
+            expected += math.log10(chance)
+            own[word] += 1
+        assert r.score == pytest.approx(expected, rel=0.01)
+
+
 def test_probabilities_add_up():
     rng = np.random.default_rng(0)
     grams, counts = np.unique(rng.integers(0, 10 ** 3, 400), return_counts=True)
