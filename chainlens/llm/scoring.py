@@ -25,7 +25,7 @@ from chainlens.llm.chat import Bytes
 from chainlens.llm.grams import gram_ids
 from chainlens.session import fresh_subdir
 
-CHUNK_TOKENS = 1 << 22
+CHUNK_TOKENS = 1 << 21
 STRENGTH = 1.0
 DISCOUNT = 0.8
 #: Spelling contexts are two bytes long, so at most 256 ** 3 grams go to every task.
@@ -37,9 +37,10 @@ SPELLING_SWEEPS = 3
 BUCKET_TOKENS = 1 << 22
 #: Ends a spelled word; words hold no space.
 SPACE = 32
-CHUNKS = "chunk long, doc_id long, held_out boolean, ids array<int>, word string, id int"
-REQUESTS = "chunk long, bucket long, before array<long>, after array<long>, n array<int>, p array<float>"
-SEATS = "chunk long, bucket long, sure array<float>, tables array<float>, context long, opened double"
+#: Numbers travel as the bytes of numpy arrays, which the JVM passes on in one piece.
+CHUNKS = "chunk long, doc_id long, held_out boolean, ids binary, word string, id int"
+REQUESTS = "chunk long, bucket long, before binary, after binary, n binary, p binary"
+SEATS = "chunk long, bucket long, sure binary, tables binary, context long, opened double"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -99,13 +100,14 @@ def split_chunks(docs: DataFrame) -> DataFrame:
             start = 0
             for batch in chunk.batches:
                 own = chunk.offsets[start:start + len(batch) + 1]
-                lists = pa.ListArray.from_arrays((own - own[0]).astype(np.int32), chunk.ids[own[0]:own[-1]].astype(np.int32))
+                lists = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer((4 * (own - own[0])).astype(np.int32)),
+                                                                        pa.py_buffer(chunk.ids[own[0]:own[-1]].astype(np.int32))])
                 yield rows(len(batch), chunk.number, doc_id=batch["doc_id"], held_out=batch["held_out"], ids=lists)
                 start += len(batch)
             yield rows(len(chunk.words), chunk.number, word=chunk.words, id=np.arange(len(chunk.words), dtype=np.int32))
 
     def rows(size: int, chunk: int, **columns) -> pa.RecordBatch:
-        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "ids": pa.list_(pa.int32()), "word": pa.string(), "id": pa.int32()}
+        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "ids": pa.binary(), "word": pa.string(), "id": pa.int32()}
         return pa.record_batch({"chunk": np.full(size, chunk), **{
             c: columns[c] if c in columns else pa.nulls(size, kind) for c, kind in kinds.items()}})
 
@@ -283,6 +285,15 @@ def word_probabilities(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.mapInArrow(average, "word string, c long, log_p double")
 
 
+def packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The bytes of each part of ``values``."""
+    return [part.tobytes() for part in np.split(values, starts[1:])]
+
+
+def unpacked(parts: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), kind)
+
+
 class Contexts:
     """The restaurants of all contexts, dealt over ``buckets`` tasks.
 
@@ -309,7 +320,8 @@ class Contexts:
     def seated(self, asked: pd.DataFrame) -> pd.DataFrame:
         """Seat the customers of one bucket's contexts by Gibbs and answer every chunk in its own order."""
         asked = asked.sort_values("chunk")
-        before, after, n, p = (np.concatenate(asked[k].to_numpy()) for k in ("before", "after", "n", "p"))
+        before, after = (unpacked(asked[k], np.int64) for k in ("before", "after"))
+        n, p = unpacked(asked["n"], np.int32), unpacked(asked["p"], np.float32)
         contexts, before = np.unique(before, return_inverse=True)
         words, first, after = np.unique(after, return_index=True, return_inverse=True)
         grams, at = np.unique(before * len(words) + after, return_inverse=True)
@@ -322,10 +334,10 @@ class Contexts:
             level.seat(customers, parent, rng)
             if sweep >= BURN_IN:
                 sure, opened = sure + level.sure / SAMPLES, opened + level.opened / SAMPLES
-        ends = np.cumsum(asked["n"].map(len))[:-1]
+        starts = np.cumsum([0, *asked["p"].map(len)])[:-1] // 4
         answers = pd.DataFrame({"chunk": asked["chunk"].to_numpy(), "bucket": asked["bucket"].to_numpy(),
-                                "sure": np.split(sure[at].astype(np.float32), ends),
-                                "tables": np.split(opened[before].astype(np.float32), ends)})
+                                "sure": packed(sure[at].astype(np.float32), starts),
+                                "tables": packed(opened[before].astype(np.float32), starts)})
         split = whole > 0
         shares = pd.DataFrame({"context": contexts[split], "opened": opened[split]})
         return pd.concat([answers.assign(context=0, opened=0.0), shares.assign(chunk=-1, bucket=-1, sure=None, tables=None)])
@@ -381,13 +393,14 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
 
     def ask(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("id")
+        ids = own["ids"].map(lambda data: np.frombuffer(data, np.int32))
         keys, p = answers["key"].to_numpy(), np.exp(answers["log_p"].to_numpy()).astype(np.float32)
-        before, after, bucket, at = contexts.pairs(np.concatenate(own["ids"].to_numpy()), keys)
-        learned = np.repeat(~own["held_out"].to_numpy(bool), own["ids"].map(len))
+        before, after, bucket, at = contexts.pairs(np.concatenate(ids.to_numpy()), keys)
+        learned = np.repeat(~own["held_out"].to_numpy(bool), ids.map(len))
         n, order = np.bincount(at, weights=learned, minlength=len(before)).astype(np.int32), np.argsort(bucket, kind="stable")
         asked, starts = np.unique(bucket[order], return_index=True)
         return pd.DataFrame({"chunk": own["chunk"].iloc[0], "bucket": asked, **{
-            name: np.split(values[order], starts[1:])
+            name: packed(values[order], starts)
             for name, values in {"before": keys[before], "after": keys[after], "n": n, "p": p[after]}.items()}})
 
     requests = texts.groupBy("chunk").cogroup(answers.groupBy("to_chunk")).applyInPandas(ask, REQUESTS)
@@ -396,24 +409,25 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
     split, opened = shares["context"].to_numpy(np.int64), shares["opened"].to_numpy(np.float64)
 
     def score(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        ids = own["ids"].map(lambda data: np.frombuffer(data, np.int32))
         seats = answers[answers["id"] < 0].sort_values("bucket")
         answers = answers[answers["id"] >= 0].sort_values("id")
         c, logs, keys = (answers[k].to_numpy() for k in ("c", "log_p", "key"))
-        before, after, bucket, at = contexts.pairs(np.concatenate(own["ids"].to_numpy()), keys)
+        before, after, bucket, at = contexts.pairs(np.concatenate(ids.to_numpy()), keys)
         sure, tables = np.empty(len(before)), np.empty(len(before))
         order = np.argsort(bucket, kind="stable")
-        sure[order], tables[order] = np.concatenate(seats["sure"].to_numpy()), np.concatenate(seats["tables"].to_numpy())
+        sure[order], tables[order] = unpacked(seats["sure"], np.float32), unpacked(seats["tables"], np.float32)
         tables = np.where(np.isin(keys[before], split), looked_up(split, opened, keys[before]), tables)
         found = log_sum(sure, STRENGTH + DISCOUNT * tables, logs[after]) - np.log(STRENGTH + c[before])
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
-        ends = np.cumsum(own["ids"].map(len))[:-1]
+        ends = np.cumsum(ids.map(len))[:-1]
         return pd.DataFrame({
-            "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": own["ids"].map(len),
-            "n_known": [int((c[i] > 0).sum()) for i in own["ids"]], "train_tokens": total,
-            "base_score": [float(base[i].sum()) for i in own["ids"]],
-            "score": [document_score(i, x) for i, x in zip(own["ids"], np.split(found[at], ends))]})
+            "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": ids.map(len),
+            "n_known": [int((c[i] > 0).sum()) for i in ids], "train_tokens": total,
+            "base_score": [float(base[i].sum()) for i in ids],
+            "score": [document_score(i, x) for i, x in zip(ids, np.split(found[at], ends))]})
 
-    none = F.lit(None).cast("array<float>")
+    none = F.lit(None).cast("binary")
     told = answers.select("*", F.lit(-1).cast("long").alias("bucket"), none.alias("sure"), none.alias("tables")).unionByName(
         seats.where("chunk >= 0").select(F.col("chunk").alias("to_chunk"), F.lit(-1).alias("id"), F.lit(0).cast("long").alias("c"),
                                          F.lit(0.0).alias("log_p"), F.lit(0).cast("long").alias("key"), "bucket", "sure", "tables"))
