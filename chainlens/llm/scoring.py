@@ -34,7 +34,7 @@ DOCUMENT_DISCOUNT, DOCUMENT_STRENGTH = 0.8, 200.0
 BURN_IN, SAMPLES = 2, 3
 SPELLING_SWEEPS = 3
 #: Tokens whose contexts are seated in one task, about; more common contexts are split over several.
-BUCKET_TOKENS = 1 << 22
+BUCKET_TOKENS = 1 << 20
 #: Ends a spelled word; words hold no space.
 SPACE = 32
 #: Numbers travel as the bytes of numpy arrays, which the JVM passes on in one piece.
