@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
+from ..functions.timefns import as_of_ts
 from ..operators import holders as H
 from ..operators import ledger as L
+from ..operators import owners as O
+from ..session import fresh_subdir
 from ..sources.tables import read_table
 
 TRACE_COLS = ["trace_id", "block_timestamp", "call_type", "from_address", "to_address", "value", "status"]
@@ -32,6 +35,13 @@ def btc_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.btc_ledger(btc_inputs(spark, base_dir))
 
 
+def btc_owner_wealth(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Bitcoin wealth by owner; the owner of each holder is written to a table of its own."""
+    txs, folder = btc_inputs(spark, base_dir).filter(F.col("block_timestamp") <= as_of_ts(as_of)), fresh_subdir(spark, "owners")
+    O.holder_owners(L.account_balances(L.btc_ledger(txs), "holder", as_of), O.spending_links(txs)).write.parquet(folder)
+    return O.owner_wealth(spark.read.parquet(folder))
+
+
 def miner_fees(spark: SparkSession, base_dir: str) -> DataFrame:
     _, txs, blocks = eth_inputs(spark, base_dir)
     return L.miner_fees(txs, blocks)

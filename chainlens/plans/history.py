@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
 from ..operators import ledger as L
+from ..operators.wealth import wealth_by_day
 from ..session import fresh_subdir
 from ..sources.files import children, mark
 from . import chain
 
 SPANS = "coin string, holder string, date date, balance decimal(38,0), next_date date"
+WEALTH = "coin string, date date, holders bigint, wealth decimal(38,0), gini double"
 KEY = ["coin", "holder"]
 
 
@@ -95,6 +97,22 @@ def balance_history(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
     return read_history(spark, folder)
 
 
+def wealth_history(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Holders, total wealth and Gini of both chains for each day since their first transaction, over all holders."""
+    folder = fresh_subdir(spark, "balances")
+    extend(spark, base_dir, folder, as_of)
+    return stored_wealth(spark, folder)
+
+
+def stored_wealth(spark: SparkSession, folder: str) -> DataFrame:
+    """``coin, date, holders, wealth, gini`` from a stored history, without reading the chains."""
+    spans, found = read_history(spark, folder), spark.createDataFrame([], WEALTH)
+    for coin, first in spans.groupBy("coin").agg(F.min("date")).collect():
+        one = wealth_by_day(spans.filter(F.col("coin") == coin), first, runs(spark, folder)[-1])
+        found = found.unionByName(one.withColumn("coin", F.lit(coin)))
+    return found
+
+
 # Reference SQL (DuckDB) of the history at the default as_of.
 BALANCE_HISTORY_SQL = f"""
 WITH book AS (
@@ -107,3 +125,15 @@ flows AS (
 SELECT coin, holder, date, CAST(SUM(flow) OVER w AS DECIMAL(38,0)) AS balance,
        coalesce(lead(date) OVER w, DATE '2024-05-01') AS next_date
 FROM flows WINDOW w AS (PARTITION BY coin, holder ORDER BY date)"""
+
+
+WEALTH_HISTORY_SQL = f"""
+WITH spans AS ({BALANCE_HISTORY_SQL}),
+days AS (SELECT coin, CAST(unnest(range(MIN(date), DATE '2024-05-01', INTERVAL 1 DAY)) AS DATE) AS date FROM spans GROUP BY coin),
+held AS (
+    SELECT d.coin, d.date, CAST(balance AS HUGEINT) AS b,
+           row_number() OVER (PARTITION BY d.coin, d.date ORDER BY balance DESC) AS r
+    FROM days d JOIN spans s ON s.coin = d.coin AND s.date <= d.date AND d.date < s.next_date WHERE balance > 0)
+SELECT d.coin, d.date, COUNT(b) AS holders, CAST(coalesce(SUM(b), 0) AS DECIMAL(38,0)) AS wealth,
+       1 - 2 * SUM(CAST(b AS DOUBLE) * (r - 0.5)) / (COUNT(b) * SUM(CAST(b AS DOUBLE))) AS gini
+FROM days d LEFT JOIN held h ON h.coin = d.coin AND h.date = d.date GROUP BY d.coin, d.date"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..operators import market as M
 from ..operators import monitoring as Mon
+from ..operators import series as S
 from ..operators.claims import KEYS, claims
 from ..session import fresh_subdir
 from ..sources.tables import read_table
@@ -90,6 +91,17 @@ def price_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.price_regression(M.daily_avg_price(stored(spark, base_dir, "prices", raw)), tables)
 
 
+def sentiment_price_reaction(spark: SparkSession, base_dir: str, horizon: int = 86400) -> DataFrame:
+    """How the price changed in the ``horizon`` seconds after each message, per coin and author label."""
+    return S.price_reaction(stored(spark, base_dir, "sentiment"), stored(spark, base_dir, "prices"), horizon)
+
+
+def kpi_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI values that leave the notification thresholds of their topic."""
+    return S.alerts({topic: stored(spark, base_dir, table) for topic, (table, _) in S.WATCHED.items()},
+                    read_table(spark, base_dir, "topic_settings"))
+
+
 def topic_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume, replays, lost offsets, unreadable and late messages per topic and day."""
     return Mon.delivery_report(read_table(spark, base_dir, "feed_messages"),
@@ -422,3 +434,45 @@ SELECT ts, country, coin, nodes FROM aged WHERE age <= delay
 UNION ALL
 SELECT min(ts), country, coin, CAST(ceil(avg(nodes)) AS BIGINT) FROM aged WHERE age > delay
 GROUP BY ceil(age / step), country, coin"""
+
+SENTIMENT_PRICE_REACTION_SQL = f"""
+WITH m AS ({INGEST_SENTIMENT_SQL}), p AS (SELECT * FROM ({INGEST_PRICES_SQL}) WHERE price IS NOT NULL),
+starts AS (SELECT m.coin, m.sentiment, m.ts + INTERVAL 86400 SECOND AS later, p.price
+           FROM m ASOF JOIN p ON m.coin = p.coin AND m.ts >= p.ts WHERE p.price > 0),
+ends AS (SELECT s.coin, s.sentiment, p.price / s.price - 1 AS change
+         FROM starts s ASOF JOIN p ON s.coin = p.coin AND s.later >= p.ts
+         JOIN (SELECT coin, max(ts) AS last FROM p GROUP BY coin) q ON q.coin = s.coin AND s.later <= q.last)
+SELECT coin, sentiment, count(*) AS messages, count(*) FILTER (change > 0) AS rises, avg(change) AS mean_change
+FROM ends GROUP BY coin, sentiment"""
+
+
+def _measures_sql() -> str:
+    """Every watched measure as ``topic, series, measure, ts, place, value``."""
+    tables = [
+        ("RAW_G_PRICES", INGEST_PRICES_SQL, "coin", ["price", "market_cap", "volume_24h", "change_24h"]),
+        ("RAW_G_PRICE_VOLA", INGEST_EXCHANGE_PRICES_SQL, "coin || '/' || stock_market", ["price"]),
+        ("RAW_E_BLOCK", INGEST_ETH_BLOCKS_SQL, "'ETH'", ["size", "difficulty", "gas_limit", "gas_used", "no_of_transactions"]),
+        ("RAW_B_BLOCK", INGEST_BTC_STATS_SQL, "'BTC'",
+         ["block_time", "next_retarget", "difficulty", "estimated_sent", "miners_revenue", "block_size"]),
+        ("RAW_E_TOKEN", INGEST_TOKEN_METRICS_SQL, "token",
+         ["holders_count", "issuances_count", "txs_count", "market_cap_usd", "available_supply", "rate", "volume_24h"]),
+        ("RAW_G_N_PER_TIME", INGEST_NODE_TOTALS_SQL, "coin", ["num_of_nodes"]),
+        ("RAW_G_RICH_ACC", INGEST_RICH_ACCOUNTS_SQL, "coin", ["balance"])]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{topic}' AS topic, {series} AS series, '{column}' AS measure, ts, "
+        f"{'identifier' if topic == 'RAW_E_BLOCK' else 0} AS place, CAST({column} AS DOUBLE) AS value FROM ({sql})"
+        for topic, sql, series, columns in tables for column in columns)
+
+
+KPI_ALERTS_SQL = f"""
+WITH v AS (SELECT * FROM ({_measures_sql()}) WHERE value IS NOT NULL),
+scored AS (
+    SELECT v.*, notification_lower AS low, notification_upper AS high,
+           CASE notification_type
+               WHEN 'CHANGE' THEN value - lag(value) OVER w
+               WHEN 'DIST' THEN CASE WHEN min(value) OVER earlier < max(value) OVER earlier
+                                     THEN (value - avg(value) OVER earlier) / stddev_pop(value) OVER earlier END END AS score
+    FROM v JOIN topic_settings USING (topic)
+    WINDOW w AS (PARTITION BY topic, series, measure ORDER BY ts, place),
+           earlier AS (PARTITION BY topic, series, measure ORDER BY ts, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT topic, series, measure, ts, value, score FROM scored WHERE score < low OR score > high"""
