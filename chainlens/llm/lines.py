@@ -9,7 +9,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
-from chainlens.llm.components import connected_components
+from chainlens.operators.components import connected_components
 
 #: Bytes in a shingle; shorter lines are one shingle.
 WIDTH = 8

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from chainlens.llm.components import connected_components
+from chainlens.operators.components import connected_components
 from chainlens.llm.shingles import majority, shingle_hashes, words_of
 
 SEGMENTS, SEGMENT_BITS = 16, 4

@@ -5,7 +5,7 @@ import random
 import pytest
 import xxhash
 
-from chainlens.llm.components import connected_components
+from chainlens.operators.components import connected_components
 from chainlens.llm.neardup import keep_first_copies, near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
