@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,44 +65,82 @@ def text_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
             .withColumn("line", F.trim("line")).where("line != ''").withColumn("hash", F.xxhash64("line")))
 
 
-def candidate_pairs(docs: DataFrame, text: str) -> DataFrame:
-    """Pairs ``a, b`` of line hashes that share a band.
+def distinct_lines(docs: DataFrame, text: str, schema: str, described: Callable[[list[bytes], np.ndarray], pd.DataFrame]) -> DataFrame:
+    """What ``described`` gives for the lines of each batch of texts and their hashes.
 
-    In each band's bucket a line is paired with the smallest hash and with the
-    one before it, so pairs grow with the lines and not with their square.
+    A line comes once in a batch, so a very common one stays rare.
     """
 
-    def bands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            lines = {line for t in frame["text"] for part in t.split(b"\n") if (line := part.strip(b" "))}
+            lines = list({line for t in frame["text"] for part in t.split(b"\n") if (line := part.strip(b" "))})
             hashes = np.fromiter((xxhash.xxh64_intdigest(x, 42) for x in lines), np.uint64, len(lines)).view(np.int64)
-            keys = signatures(list(lines)).view(np.int64)
-            yield pd.DataFrame({"key": keys.ravel(), "hash": np.repeat(hashes, BANDS)})
+            yield described(lines, hashes)
+
+    return docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")).mapInPandas(batches, schema)
+
+
+def shared_buckets(docs: DataFrame, text: str) -> DataFrame:
+    """``key, hash, last, low`` of every line that shares a band with another one.
+
+    ``last`` and ``low`` are the hash before it and the smallest one in the band's bucket.
+    """
+
+    def bands(lines: list[bytes], hashes: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"key": signatures(lines).view(np.int64).ravel(), "hash": np.repeat(hashes, BANDS)})
 
     bucket = Window.partitionBy("key").orderBy("hash")
-    found = (docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-             .mapInPandas(bands, "key long, hash long")
-             .select("hash", F.lag("hash").over(bucket).alias("last"),
-                     F.first("hash").over(bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("low")))
-    return (found.where("last != hash").select(F.col("hash").alias("a"), F.explode(F.array("last", "low")).alias("b"))
-            .where("a != b").distinct())
-
-
-def similar_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Verified links between hashes of different lines."""
-    pairs = candidate_pairs(docs, text).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    texts = (text_lines(docs, text, doc_id).select("hash", "line").join(wanted, F.col("hash") == F.col("wanted"), "left_semi")
-             .groupBy("hash").agg(F.first("line").alias("line")).checkpoint())
-    both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b"))
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (distinct_lines(docs, text, "key long, hash long", bands)
+            .select("key", "hash", F.lag("hash").over(bucket).alias("last"), F.first("hash").over(whole).alias("low"),
+                    F.last("hash").over(whole).alias("high"))
+            .where("low < high AND (last IS NULL OR last != hash)").drop("high"))
+
+
+def unlinked_pairs(buckets: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that share a bucket but no component yet, unless their numbers of shingles rule a link out."""
+    bucket = Window.partitionBy("key")
+    placed = (buckets.join(texts.select("hash", "size"), "hash").join(groups, F.col("hash") == F.col("node"), "left")
+              .select("key", "hash", "size", F.coalesce("component", "hash").alias("component"))
+              .withColumn("mixed", F.min("component").over(bucket) < F.max("component").over(bucket))
+              .where("mixed").drop("mixed").checkpoint())
+    close = F.least("x.size", "y.size") >= LEAST_SIMILARITY * F.greatest("x.size", "y.size")
+    return (placed.alias("x").join(placed.alias("y"), "key").where((F.col("x.component") < F.col("y.component")) & close)
+            .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose lines are similar."""
 
     @F.pandas_udf("double")
     def compared(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype=float)
 
-    return (both.where(compared(F.col("line_a").cast("binary"), F.col("line_b").cast("binary")) >= LEAST_SIMILARITY)
-            .select("a", "b"))
+    both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b"))
+    return both.where(compared("line_a", "line_b") >= LEAST_SIMILARITY).select("a", "b")
+
+
+def similar_lines(docs: DataFrame, text: str) -> DataFrame:
+    """``node, component`` of the hashes of lines that are linked to others.
+
+    At first a line is compared with the smallest one in its bucket and with
+    the one before it, which joins most copies of a line without pairing them
+    all.  Then the lines of a bucket that are still apart are compared with
+    each other, so no link between lines that share a band is lost.
+    """
+    buckets = shared_buckets(docs, text).checkpoint()
+
+    @F.pandas_udf("long")
+    def size(lines: pd.Series) -> pd.Series:
+        return pd.Series([len(np.unique(shingles(x))) for x in lines], dtype=int)
+
+    texts = (distinct_lines(docs, text, "hash long, line binary", lambda lines, hashes: pd.DataFrame({"hash": hashes, "line": lines}))
+             .join(buckets.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+             .withColumn("size", size("line")).checkpoint())
+    near = (buckets.select(F.col("hash").alias("a"), F.explode(F.array("last", "low")).alias("b")).where("a != b").distinct())
+    groups = connected_components(verified(near, texts))
+    return connected_components(groups.union(verified(unlinked_pairs(buckets, texts, groups), texts)))
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -113,7 +151,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     component stays, by document and line number.  Line numbers count from 0
     between newlines; blank lines are left alone, and null texts have none.
     """
-    groups = connected_components(similar_lines(docs, text, doc_id))
+    groups = similar_lines(docs, text)
     lines = (text_lines(docs, text, doc_id).select("doc_id", "line_no", "hash")
              .join(groups, F.col("hash") == F.col("node"), "left")
              .select("doc_id", "line_no", F.coalesce("component", "hash").alias("family"))).checkpoint()

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from chainlens.llm import lines as L
 from chainlens.llm.lines import repeated_lines, similarity, without_lines
 
 SCHEMA = "doc_id long, text string, line string"
@@ -32,3 +35,30 @@ def test_near_copies_of_lines_go(spark):
 
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
+    def one_bucket(lines):
+        return np.zeros((len(lines), 12), np.uint64)
+
+    # Made-up lines from one template; all of them share every band.
+    monkeypatch.setattr(L, "signatures", one_bucket)
+    rng = random.Random(8)
+    template = ["%08x" % rng.getrandbits(32) for _ in range(20)]
+    texts = []
+    for _ in range(150):
+        words = template.copy()
+        for place in rng.sample(range(20), rng.randint(1, 5)):
+            words[place] = f"other{rng.randrange(4)}xx"
+        texts.append(" ".join(words))
+    texts += ["short", "short", "x", texts[0] + " and a tail that makes it longer " * 3]
+    family = list(range(len(texts)))
+    for i, x in enumerate(texts):
+        for j, y in enumerate(texts[:i]):
+            if family[i] != family[j] and similarity(x.encode(), y.encode()) >= 0.8:
+                low, high = sorted((family[i], family[j]))
+                family = [low if f == high else f for f in family]
+    expected = {(i, f) for i, f in enumerate(family) if i != f}
+    assert 10 < len({f for f in family}) < 140
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {(r.doc_id, r.kept_doc_id) for r in repeated_lines(docs).collect()} == expected
