@@ -102,3 +102,16 @@ def test_owners_link_over_transactions(spark):
     balances = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("a,b", 4)], "holder string, balance long")
     found = O.owner_wealth(O.holder_owners(balances, O.spending_links(txs))).collect()
     assert {tuple(r) for r in found} == {("a", 3, 6), ("a,b", 1, 4)}
+
+
+def test_empty_tables_give_no_rows(spark):
+    empty = lambda schema: spark.createDataFrame([], schema)
+    prices = empty("coin string, ts timestamp, price double")
+    assert S.price_reaction(empty("coin string, ts timestamp, sentiment int"), prices).count() == 0
+    settings = empty("topic string, notification_type string, notification_lower double, notification_upper double")
+    assert S.alerts({"RAW_G_PRICES": prices}, settings).count() == 0
+    txs = empty("inputs array<struct<addresses: array<string>, value: bigint>>")
+    assert O.holder_owners(empty("holder string, balance long"), O.spending_links(txs)).count() == 0
+    day = dt.date(2024, 1, 1)
+    found = wealth_by_day(empty("date date, balance decimal(38,0), next_date date"), day, day + dt.timedelta(days=2)).collect()
+    assert [(r.holders, r.wealth, r.gini) for r in found] == [(0, 0, None)] * 2
