@@ -17,6 +17,8 @@ LEAST_SIMILARITY = 0.8
 #: A pair at similarity 0.8 shares a band with probability 0.992, at 0.9 with 0.99997.
 BANDS, ROWS = 12, 5
 BATCH_BYTES = 1 << 16
+#: Shingles are ordered by their number in about so many lines, and so many of the most frequent ones are told apart.
+ORDER_LINES, ORDER_SHINGLES = 1 << 17, 1 << 21
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,11 +54,17 @@ def signatures(lines: list[bytes]) -> np.ndarray:
     return out
 
 
+def shingle_set(line: bytes) -> np.ndarray:
+    """The distinct shingles of a line in order."""
+    found = np.sort(shingles(line))
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
 def similarity(a: bytes, b: bytes) -> float:
     """Jaccard similarity of the lines' sets of shingles."""
-    a, b = np.unique(shingles(a)), np.unique(shingles(b))
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / (len(a) + len(b) - shared)
+    both = np.sort(np.concatenate((shingle_set(a), shingle_set(b))))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / (len(both) - shared)
 
 
 def text_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -97,15 +105,71 @@ def shared_buckets(docs: DataFrame, text: str) -> DataFrame:
             .where("low < high AND (last IS NULL OR last != hash)").drop("high"))
 
 
+def few_lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The frames in parts that are small enough to hold all shingles of."""
+    for frame in frames:
+        for start in range(0, len(frame), 500):
+            yield frame.iloc[start:start + 500]
+
+
+def frequent_shingles(lines: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in order and how many lines have them, counted in a bounded share of the lines."""
+
+    def every(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in few_lines(frames):
+            yield pd.DataFrame({"shingle": np.concatenate([shingle_set(line) for line in frame["line"]]).view(np.int64)})
+
+    share = 1 + lines.count() // ORDER_LINES
+    table = (lines.where(F.pmod(F.xxhash64("hash"), F.lit(share)) == 0).select("line").mapInPandas(every, "shingle long")
+             .groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(ORDER_SHINGLES).toArrow())
+    found, n = table["shingle"].to_numpy().view(np.uint64), table["count"].to_numpy()
+    order = np.argsort(found)
+    return found[order], n[order]
+
+
+def rarest_shingles(lines: DataFrame) -> DataFrame:
+    """``shingle, place, size, hash, component``: so many of each line's rarest shingles that similar lines share one.
+
+    ``place`` counts them from the rarest.  The order is the same for all
+    lines; how well it is known matters for the number of rows that meet, and
+    not for the links.
+    """
+    frequent, n = frequent_shingles(lines)
+
+    def rarest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in few_lines(frames):
+            sets = [shingle_set(line) for line in frame["line"]]
+            sizes = np.array([len(x) for x in sets])
+            kept = sizes - np.ceil(LEAST_SIMILARITY * sizes - 1e-6).astype(int) + 1
+            values = np.concatenate(sets)
+            order = mixed(values) >> np.uint64(24)
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+                order |= np.where(frequent[at] == values, np.minimum(n[at], (1 << 24) - 1), 0).astype(np.uint64) << np.uint64(40)
+            ends = np.cumsum(sizes)
+            first = [values[end - size:end][np.argsort(order[end - size:end], kind="stable")[:k]] for end, size, k in zip(ends, sizes, kept)]
+            yield pd.DataFrame({
+                "shingle": np.concatenate(first).view(np.int64), "place": np.concatenate([np.arange(k) for k in kept]),
+                "size": np.repeat(sizes, kept), **{c: np.repeat(frame[c].to_numpy(), kept) for c in ("hash", "component")}})
+
+    return lines.mapInPandas(rarest, "shingle long, place int, size int, hash long, component long")
+
+
 def unlinked_pairs(buckets: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that share a bucket but no component yet, unless their numbers of shingles rule a link out."""
+    """Pairs ``a, b`` of lines that may be similar and share no component yet, among those whose buckets hold several components.
+
+    Similar lines share one of their rarest shingles, and the shingles from there on suffice for the similarity.
+    So lines around one common passage don't meet.
+    """
     bucket = Window.partitionBy("key")
-    placed = (buckets.join(texts.select("hash", "size"), "hash").join(groups, F.col("hash") == F.col("node"), "left")
-              .select("key", "hash", "size", F.coalesce("component", "hash").alias("component"))
-              .withColumn("mixed", F.min("component").over(bucket) < F.max("component").over(bucket))
-              .where("mixed").drop("mixed").checkpoint())
-    close = F.least("x.size", "y.size") >= LEAST_SIMILARITY * F.greatest("x.size", "y.size")
-    return (placed.alias("x").join(placed.alias("y"), "key").where((F.col("x.component") < F.col("y.component")) & close)
+    apart = (buckets.join(groups, F.col("hash") == F.col("node"), "left")
+             .select("key", "hash", F.coalesce("component", "hash").alias("component"))
+             .withColumn("mixed", F.min("component").over(bucket) < F.max("component").over(bucket))
+             .where("mixed").select("hash", "component").distinct().join(texts, "hash").checkpoint())
+    rare = rarest_shingles(apart)
+    shared = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    enough = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= shared
+    return (rare.alias("x").join(rare.alias("y"), "shingle").where((F.col("x.component") < F.col("y.component")) & enough)
             .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
 
 
@@ -126,18 +190,13 @@ def similar_lines(docs: DataFrame, text: str) -> DataFrame:
 
     At first a line is compared with the smallest one in its bucket and with
     the one before it, which joins most copies of a line without pairing them
-    all.  Then the lines of a bucket that are still apart are compared with
-    each other, so no link between lines that share a band is lost.
+    all.  Then the lines of buckets that are still apart are compared where
+    they share rare shingles, so no link between lines that share a band is lost.
     """
     buckets = shared_buckets(docs, text).checkpoint()
 
-    @F.pandas_udf("long")
-    def size(lines: pd.Series) -> pd.Series:
-        return pd.Series([len(np.unique(shingles(x))) for x in lines], dtype=int)
-
     texts = (distinct_lines(docs, text, "hash long, line binary", lambda lines, hashes: pd.DataFrame({"hash": hashes, "line": lines}))
-             .join(buckets.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
-             .withColumn("size", size("line")).checkpoint())
+             .join(buckets.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line")).checkpoint())
     near = (buckets.select(F.col("hash").alias("a"), F.explode(F.array("last", "low")).alias("b")).where("a != b").distinct())
     groups = connected_components(verified(near, texts))
     return connected_components(groups.union(verified(unlinked_pairs(buckets, texts, groups), texts)))

@@ -62,3 +62,21 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     assert 10 < len({f for f in family}) < 140
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     assert {(r.doc_id, r.kept_doc_id) for r in repeated_lines(docs).collect()} == expected
+
+
+def test_lines_around_one_passage_are_not_paired(spark, monkeypatch):
+    compared, verified = [], L.verified
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return verified(pairs, texts)
+
+    # Made-up lines of random digits; all hold the same passage, and one line is a near copy of another.
+    monkeypatch.setattr(L, "verified", counted)
+    rng = random.Random(4)
+    passage = "%0300x" % rng.getrandbits(1200)
+    texts = [f"{passage} {rng.getrandbits(560):0140x}" for _ in range(300)]
+    texts.append(texts[7] + " again")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.doc_id, r.kept_doc_id) for r in repeated_lines(docs).collect()] == [(300, 7)]
+    assert compared[-1] < len(texts)
