@@ -45,11 +45,14 @@ def signatures(lines: list[bytes]) -> np.ndarray:
             size += len(parts[-1])
             stop += 1
         values, begins = mixed(np.concatenate(parts)), np.cumsum([0, *map(len, parts[:-1])])
-        for band in range(BANDS):
-            key = np.full(stop - start, band, np.uint64)
-            for a, b in factors[band * ROWS:(band + 1) * ROWS]:
-                key = mixed(key ^ np.minimum.reduceat(values * a ^ b, begins))
-            out[start:stop, band] = key
+        hashed, least = np.empty_like(values), np.empty((BANDS * ROWS, stop - start), np.uint64)
+        for (a, b), low in zip(factors, least):
+            np.multiply(values, a, out=hashed)
+            np.minimum.reduceat(np.bitwise_xor(hashed, b, out=hashed), begins, out=low)
+        keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], stop - start, axis=1)
+        for row in range(ROWS):
+            keys = mixed(keys ^ least[row::ROWS])
+        out[start:stop] = keys.T
         start = stop
     return out
 
