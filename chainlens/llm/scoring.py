@@ -12,20 +12,22 @@ all of them add up to one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from chainlens.llm.chat import Bytes
 from chainlens.llm.grams import gram_ids
-from chainlens.session import fresh_subdir
+from chainlens.session import fresh_subdir, shuffles_removed
 
 CHUNK_TOKENS = 1 << 21
+#: So few documents are split into words at once, so that a chunk doesn't grow far beyond its tokens.
+BATCH_ROWS = 256
 STRENGTH = 1.0
 DISCOUNT = 0.8
 #: Spelling contexts are two bytes long, so at most 256 ** 3 grams go to every task.
@@ -35,12 +37,14 @@ BURN_IN, SAMPLES = 2, 3
 SPELLING_SWEEPS = 3
 #: Tokens whose contexts are seated in one task, about; more common contexts are split over several.
 BUCKET_TOKENS = 1 << 20
+#: Words with more than this share of all tokens have their probabilities sent to every task; others' travel with their pairs.
+FREQUENT = 1 << 18
 #: Ends a spelled word; words hold no space.
 SPACE = 32
-#: Numbers travel as the bytes of numpy arrays, which the JVM passes on in one piece.
+#: Numbers travel as packed numpy arrays, which the JVM passes on in one piece.
 CHUNKS = "chunk long, doc_id long, held_out boolean, ids binary, word string, id int"
 REQUESTS = "chunk long, bucket long, before binary, after binary, n binary, p binary"
-SEATS = "chunk long, bucket long, sure binary, tables binary, context long, opened double"
+SEATS = "chunk long, bucket long, customers binary, tables binary, opened binary, context long, share double"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -71,7 +75,7 @@ class Chunk:
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in batches:
+        for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, len(b), BATCH_ROWS)):
             held.append((batch, *tokens_of(batch["text"])))
             size += len(held[-1][2])
             if size >= CHUNK_TOKENS:
@@ -100,8 +104,7 @@ def split_chunks(docs: DataFrame) -> DataFrame:
             start = 0
             for batch in chunk.batches:
                 own = chunk.offsets[start:start + len(batch) + 1]
-                lists = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer((4 * (own - own[0])).astype(np.int32)),
-                                                                        pa.py_buffer(chunk.ids[own[0]:own[-1]].astype(np.int32))])
+                lists = pa.array(packed(chunk.ids[own[0]:own[-1]].astype(np.int32), own[:-1] - own[0]), pa.binary())
                 yield rows(len(batch), chunk.number, doc_id=batch["doc_id"], held_out=batch["held_out"], ids=lists)
                 start += len(batch)
             yield rows(len(chunk.words), chunk.number, word=chunk.words, id=np.arange(len(chunk.words), dtype=np.int32))
@@ -132,7 +135,7 @@ class Level:
     def seat(self, customers: np.ndarray, parent: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Reseat all customers given the parents' probabilities; returns the parents' customers."""
         tables = seat(customers, (STRENGTH + DISCOUNT * (self.opened * self.parts)[self.at]) * parent[self.up], DISCOUNT, rng)
-        self.sure, self.total = customers - DISCOUNT * tables, np.bincount(self.at, weights=customers)
+        self.tables, self.sure, self.total = tables, customers - DISCOUNT * tables, np.bincount(self.at, weights=customers)
         self.opened = np.bincount(self.at, weights=tables)
         return np.bincount(self.up, weights=tables).astype(np.int64)
 
@@ -286,61 +289,123 @@ def word_probabilities(vocabulary: DataFrame) -> DataFrame:
 
 
 def packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    """The bytes of each part of ``values``."""
-    return [part.tobytes() for part in np.split(values, starts[1:])]
+    """Each part of ``values`` compressed, after its length: first the lowest byte of every number, then the next.
+
+    Most numbers are small, so most of their higher bytes are zero and take next to no space.
+    """
+    return [len(part).to_bytes(4, "little") + pa.compress(part.view(np.uint8).reshape(len(part), -1).T.tobytes(), "zstd", asbytes=True)
+            if len(part) else b"" for part in np.split(values, starts[1:])]
+
+
+def unpacked(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    size, found = np.dtype(kind).itemsize, [np.empty(0, kind)]
+    for part in filter(None, parts):
+        data = pa.decompress(part[4:], size * int.from_bytes(part[:4], "little"), "zstd")
+        found.append(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel())
+    return np.concatenate(found)
 
 
-def unpacked(parts: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), kind)
+def numbered(words: DataFrame) -> DataFrame:
+    """Add ``row``, from which ``word_number`` makes a word's number: the more frequent, the smaller, about."""
+    return words.sortWithinPartitions(F.desc("c")).withColumn("row", F.monotonically_increasing_id())
+
+
+def word_number(parts: int) -> Column:
+    """Takes the first words of all ``parts`` in turn, then the second ones, and so on."""
+    return F.expr(f"(row & {(1 << 33) - 1}) * {parts} + shiftright(row, 33)")
 
 
 class Contexts:
     """The restaurants of all contexts, dealt over ``buckets`` tasks.
 
-    ``common`` holds the customers of each context with more than
-    ``bucket_tokens``: at most one for every so many tokens of the corpus.
-    These are split by the words they serve.  Words are known by 64-bit keys.
+    ``frequent`` holds the number, customers and probability of frequent words.
+    Contexts with more than ``bucket_tokens`` customers, at most one for every
+    so many tokens of the corpus, are split by the words they serve.
     """
 
-    def __init__(self, total: int, common: dict[int, int], bucket_tokens: int):
+    def __init__(self, total: int, frequent: pd.DataFrame, bucket_tokens: int):
         self.buckets, self.bucket_tokens = 1 + total // bucket_tokens, bucket_tokens
-        self.common = np.array(sorted(common), np.int64)
-        self.customers = np.array([common[k] for k in sorted(common)], np.float64)
+        frequent = frequent.sort_values("key")
+        self.keys, self.p = frequent["key"].to_numpy(np.int64), frequent["p"].to_numpy(np.float64)
+        common = frequent[frequent["c"] > bucket_tokens]
+        self.common, self.customers = common["key"].to_numpy(np.int64), common["c"].to_numpy(np.float64)
 
     def pairs(self, ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct words before and after in a chunk, the bucket of each such pair, and each token's pair.
+        """The distinct words before and after in a chunk, by bucket and number, their buckets, and each token's pair.
 
         Every document ends with the same token, which is also the context of the next one's first word.
         """
-        codes, at = np.unique(np.roll(ids, 1).astype(np.int64) * len(keys) + ids, return_inverse=True)
-        before, after = np.divmod(codes, len(keys))
-        parts = 1 + looked_up(self.common, self.customers, keys[before]).astype(np.int64) // self.bucket_tokens
-        return before, after, (keys[before] % self.buckets + keys[after] % parts) % self.buckets, at
+        order, place = ranks(keys)
+        ids = place[ids]
+        codes, at = distinct(np.roll(ids, 1).astype(np.int64) * len(keys) + ids)
+        before, after = (order[k] for k in np.divmod(codes, len(keys)))
+        parts = 1 + looked_up(self.common, self.customers, keys).astype(np.int64)[before] // self.bucket_tokens
+        bucket = (keys[before] % self.buckets + keys[after] % parts) % self.buckets
+        order, place = ranks(bucket)
+        return before[order], after[order], bucket[order], place[at]
+
+    def request(self, ids: np.ndarray, learned: np.ndarray, keys: np.ndarray, p: np.ndarray) -> dict[str, list]:
+        """What a chunk asks of each bucket: its pairs, their customers, and the probabilities of words that aren't frequent."""
+        before, after, bucket, at = self.pairs(ids, keys)
+        asked, starts = np.unique(bucket, return_index=True)
+        n = np.bincount(at, weights=learned, minlength=len(before)).astype(np.int32)
+        p = np.where(np.isin(keys, self.keys), 0, p).astype(np.float32)
+        gaps = np.diff(keys[before], prepend=0)
+        gaps[starts] = keys[before[starts]]
+        return {"bucket": asked, **{name: packed(values, starts) for name, values in {
+            "before": gaps, "after": keys[after], "n": n, "p": p[after]}.items()}}
 
     def seated(self, asked: pd.DataFrame) -> pd.DataFrame:
         """Seat the customers of one bucket's contexts by Gibbs and answer every chunk in its own order."""
         asked = asked.sort_values("chunk")
-        before, after = (unpacked(asked[k], np.int64) for k in ("before", "after"))
-        n, p = unpacked(asked["n"], np.int32), unpacked(asked["p"], np.float32)
+        before = np.concatenate([np.cumsum(unpacked([part], np.int64)) for part in asked["before"]])
+        after, n, p = (unpacked(asked[k], kind) for k, kind in (("after", np.int64), ("n", np.int32), ("p", np.float32)))
+        starts = np.cumsum([0, *asked["n"].map(lambda part: int.from_bytes(part[:4], "little"))])[:-1]
+        begins = run_starts(before, starts)
         contexts, before = np.unique(before, return_inverse=True)
         words, first, after = np.unique(after, return_index=True, return_inverse=True)
         grams, at = np.unique(before * len(words) + after, return_inverse=True)
-        customers, parent = np.bincount(at, weights=n).astype(np.int64), p[first].astype(np.float64)
+        customers, parent = np.bincount(at, weights=n).astype(np.int64), p[first] + looked_up(self.keys, self.p, words)
         level = Level(grams, len(words), 2)
         whole = looked_up(self.common, self.customers, contexts)
         level.parts = np.maximum(whole / np.maximum(np.bincount(level.at, weights=customers), 1), 1)
-        rng, sure, opened = np.random.default_rng(int(asked["bucket"].iloc[0])), 0.0, 0.0
+        rng, tables, opened = np.random.default_rng(int(asked["bucket"].iloc[0])), 0, 0
         for sweep in range(BURN_IN + SAMPLES):
             level.seat(customers, parent, rng)
             if sweep >= BURN_IN:
-                sure, opened = sure + level.sure / SAMPLES, opened + level.opened / SAMPLES
-        starts = np.cumsum([0, *asked["p"].map(len)])[:-1] // 4
+                tables, opened = tables + level.tables, opened + level.opened.astype(np.int64)
         answers = pd.DataFrame({"chunk": asked["chunk"].to_numpy(), "bucket": asked["bucket"].to_numpy(),
-                                "sure": packed(sure[at].astype(np.float32), starts),
-                                "tables": packed(opened[before].astype(np.float32), starts)})
+                                "customers": packed(customers[at], starts), "tables": packed(tables[at], starts),
+                                "opened": packed(opened[before[begins]], np.searchsorted(begins, starts))})
         split = whole > 0
-        shares = pd.DataFrame({"context": contexts[split], "opened": opened[split]})
-        return pd.concat([answers.assign(context=0, opened=0.0), shares.assign(chunk=-1, bucket=-1, sure=None, tables=None)])
+        shares = pd.DataFrame({"context": contexts[split], "share": opened[split] / SAMPLES})
+        return pd.concat([answers.assign(context=0, share=0.0),
+                          shares.assign(chunk=-1, bucket=-1, customers=None, tables=None, opened=None)])
+
+
+def ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the values, and each one's place in it."""
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return order, place
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and each value's place among them, in half the memory that ``np.unique`` takes."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.append(True, values[1:] != values[:-1])
+    at = np.empty(len(values), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], at
+
+
+def run_starts(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where a run of equal values begins; none goes on over the given ``starts``."""
+    new = np.diff(values, prepend=0) != 0
+    new[starts] = True
+    return np.flatnonzero(new)
 
 
 def document_score(ids: np.ndarray, logs: np.ndarray) -> float:
@@ -374,50 +439,48 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
     spark, folder = docs.sparkSession, fresh_subdir(docs.sparkSession, "scoring")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        with shuffles_removed(spark):
+            df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
     vocabulary = stored(word_counts(docs), "vocabulary")
     total, types = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    known = stored(word_probabilities(vocabulary).withColumn("key", F.xxhash64("word")), "known")
-    common = known.where(F.col("c") > bucket_tokens).select("key", "c").collect()
-    contexts = Contexts(total, {r["key"]: r["c"] for r in common}, bucket_tokens)
+    known = stored(numbered(word_probabilities(vocabulary)), "known")
+    parts = known.agg(F.coalesce(F.max(F.shiftright("row", 33)), F.lit(0)) + 1).first()[0]
+    known = known.select(F.col("word").alias("known_word"), "c", "log_p", word_number(parts).alias("key"))
+    frequent = known.where(F.col("c") > min(bucket_tokens, total // FREQUENT)).select("key", "c", F.exp("log_p").alias("p"))
+    contexts = Contexts(total, frequent.toPandas(), bucket_tokens)
 
     chunks = stored(split_chunks(docs), "chunks")
     texts = chunks.where("ids is not null").select("chunk", "doc_id", "held_out", "ids")
-    answers = (chunks.where("word is not null").select("chunk", "id", "word")
-               .join(known.withColumnRenamed("word", "known_word"), F.col("word") == F.col("known_word"))
-               .select(F.col("chunk").alias("to_chunk"), "id", "c", "log_p", "key"))
+    answers = stored(chunks.where("word is not null").select(F.col("chunk").alias("to_chunk"), "id", "word")
+                     .join(known, F.col("word") == F.col("known_word")).select("to_chunk", "id", "c", "log_p", "key"), "answers")
 
     def ask(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("id")
-        ids = own["ids"].map(lambda data: np.frombuffer(data, np.int32))
-        keys, p = answers["key"].to_numpy(), np.exp(answers["log_p"].to_numpy()).astype(np.float32)
-        before, after, bucket, at = contexts.pairs(np.concatenate(ids.to_numpy()), keys)
+        ids = own["ids"].map(lambda data: unpacked([data], np.int32))
         learned = np.repeat(~own["held_out"].to_numpy(bool), ids.map(len))
-        n, order = np.bincount(at, weights=learned, minlength=len(before)).astype(np.int32), np.argsort(bucket, kind="stable")
-        asked, starts = np.unique(bucket[order], return_index=True)
-        return pd.DataFrame({"chunk": own["chunk"].iloc[0], "bucket": asked, **{
-            name: packed(values[order], starts)
-            for name, values in {"before": keys[before], "after": keys[after], "n": n, "p": p[after]}.items()}})
+        asked = contexts.request(np.concatenate(ids.to_numpy()), learned, answers["key"].to_numpy(), np.exp(answers["log_p"].to_numpy()))
+        return pd.DataFrame({"chunk": own["chunk"].iloc[0], **asked})
 
     requests = texts.groupBy("chunk").cogroup(answers.groupBy("to_chunk")).applyInPandas(ask, REQUESTS)
     seats = stored(requests.groupBy("bucket").applyInPandas(lambda asked: contexts.seated(asked), SEATS), "seats")
-    shares = seats.where("chunk < 0").groupBy("context").agg(F.sum("opened").alias("opened")).orderBy("context").toPandas()
+    shares = seats.where("chunk < 0").groupBy("context").agg(F.sum("share").alias("opened")).orderBy("context").toPandas()
     split, opened = shares["context"].to_numpy(np.int64), shares["opened"].to_numpy(np.float64)
 
     def score(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        ids = own["ids"].map(lambda data: np.frombuffer(data, np.int32))
+        ids = own["ids"].map(lambda data: unpacked([data], np.int32))
         seats = answers[answers["id"] < 0].sort_values("bucket")
         answers = answers[answers["id"] >= 0].sort_values("id")
         c, logs, keys = (answers[k].to_numpy() for k in ("c", "log_p", "key"))
         before, after, bucket, at = contexts.pairs(np.concatenate(ids.to_numpy()), keys)
-        sure, tables = np.empty(len(before)), np.empty(len(before))
-        order = np.argsort(bucket, kind="stable")
-        sure[order], tables[order] = unpacked(seats["sure"], np.float32), unpacked(seats["tables"], np.float32)
-        tables = np.where(np.isin(keys[before], split), looked_up(split, opened, keys[before]), tables)
+        customers, tables, seen = (unpacked(seats[k], np.int64) for k in ("customers", "tables", "opened"))
+        sure = customers - DISCOUNT * tables / SAMPLES
+        begins = run_starts(before, np.unique(bucket, return_index=True)[1])
+        tables = np.repeat(seen / SAMPLES, np.diff(begins, append=len(before)))
+        tables = np.where(np.isin(keys, split)[before], looked_up(split, opened, keys)[before], tables)
         found = log_sum(sure, STRENGTH + DISCOUNT * tables, logs[after]) - np.log(STRENGTH + c[before])
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
         ends = np.cumsum(ids.map(len))[:-1]
@@ -427,9 +490,8 @@ def score_documents(docs: DataFrame, held_out: str, text: str = "text", doc_id:
             "base_score": [float(base[i].sum()) for i in ids],
             "score": [document_score(i, x) for i, x in zip(ids, np.split(found[at], ends))]})
 
-    none = F.lit(None).cast("binary")
-    told = answers.select("*", F.lit(-1).cast("long").alias("bucket"), none.alias("sure"), none.alias("tables")).unionByName(
-        seats.where("chunk >= 0").select(F.col("chunk").alias("to_chunk"), F.lit(-1).alias("id"), F.lit(0).cast("long").alias("c"),
-                                         F.lit(0.0).alias("log_p"), F.lit(0).cast("long").alias("key"), "bucket", "sure", "tables"))
+    told = answers.unionByName(
+        seats.where("chunk >= 0").select(F.col("chunk").alias("to_chunk"), F.lit(-1).alias("id"), "bucket", "customers", "tables", "opened"),
+        allowMissingColumns=True)
     return texts.groupBy("chunk").cogroup(told.groupBy("to_chunk")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

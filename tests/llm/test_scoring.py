@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from chainlens.llm.scoring import Restaurants, document_score, score_documents, seat, word_counts, word_probabilities
+from chainlens.llm.scoring import Contexts, Restaurants, document_score, score_documents, seat, unpacked, word_counts, word_probabilities
 
 SCHEMA = "doc_id long, text string, later boolean, word string"
 
@@ -79,3 +80,23 @@ def test_seating_is_between_one_table_and_one_each():
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA), "later").count() == 0
+
+
+def test_pairs_travel_small_and_whole():
+    # Made-up words, the first ones far more frequent, in a chunk of 200,000 tokens.
+    rng = np.random.default_rng(3)
+    ids = (rng.pareto(0.7, 200_000) * 20).astype(np.int64) % 30_000
+    words, ids, c = np.unique(ids, return_inverse=True, return_counts=True)
+    keys, p, answers = rng.permutation(len(words)), 0.5 ** rng.integers(1, 20, len(words)), []
+    for frequent in (c > 0, c > 50, c < 0):
+        contexts = Contexts(len(ids), pd.DataFrame({"key": keys, "c": c, "p": p})[frequent], 1 << 17)
+        request = pd.DataFrame({"chunk": 0, **contexts.request(ids, np.ones(len(ids)), keys, p)})
+        answers.append(pd.concat([contexts.seated(asked) for _, asked in request.groupby("bucket")]))
+        before, _, _, at = contexts.pairs(ids, keys)
+        customers = unpacked(answers[-1]["customers"], np.int64)
+        assert (customers == np.bincount(at)).all() and len(request) == 2
+        sent = sum(map(len, request[["before", "after", "n", "p"]].to_numpy().ravel()))
+        back = sum(map(len, answers[-1][["customers", "tables", "opened"]].to_numpy().ravel()))
+        assert sent < 9 * len(before) and back < 3 * len(before)
+    for other in answers[1:]:
+        pd.testing.assert_frame_equal(answers[0], other)
